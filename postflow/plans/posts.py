@@ -13,7 +13,8 @@ from postflow.plans.lake import CLEANED_LAKE_SCHEMA, clean_lake_from
 from postflow.session import run_folder
 from postflow.sources.tables import read_table
 
-BY_FOLLOWERS = (F.col("follower_count").desc(), F.col("unique_id").asc_nulls_last(), F.col("object_key").asc())
+def _by_followers() -> list[F.Column]:
+    return [F.col("follower_count").desc(), F.col("unique_id").asc_nulls_last(), F.col("object_key").asc()]
 
 
 def cleaned_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +36,7 @@ def category_post_counts(spark: SparkSession, root: str) -> DataFrame:
 def top_followed_posts(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The ``n`` current posts with the most followers, ranked."""
     posts = cleaned_posts(spark, root).where(F.col("follower_count").isNotNull())
-    top = preview_rows(posts, list(BY_FOLLOWERS), n)
+    top = preview_rows(posts, _by_followers(), n)
     return top.select("rank", "object_key", "unique_id", "category", "title", "follower_count")
 
 
@@ -44,7 +45,7 @@ def top_posts_per_category(spark: SparkSession, root: str, n: int = 3) -> DataFr
     posts = cleaned_posts(spark, root).where(F.col("category").isNotNull() & F.col("follower_count").isNotNull())
     # A rank filter over a window becomes a per-task group limit before the shuffle.
     ranked = posts.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("category").orderBy(*BY_FOLLOWERS)).cast("int")
+        "rank", F.row_number().over(Window.partitionBy("category").orderBy(*_by_followers())).cast("int")
     )
     return ranked.where(F.col("rank") <= n).select("category", "rank", "object_key", "unique_id", "follower_count")
 

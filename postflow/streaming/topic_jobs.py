@@ -287,14 +287,16 @@ def landed_as_lake_objects(spark: SparkSession, landed: str, landed_at: F.Column
     )
 
 
-def drain_then_clean_from(spark: SparkSession, stream: DataFrame, lake_objects: DataFrame, folder: str) -> DataFrame:
+def drain_then_clean_from(
+    spark: SparkSession, stream: DataFrame, lake_objects: DataFrame, folder: str, count_mode: str = "exact"
+) -> DataFrame:
     """Land everything the topic holds now, then clean the lake extended by the landed documents."""
     land_valid_stream(stream, f"{folder}/landed", f"{folder}/quarantine", f"{folder}/checkpoint")
     newest = lake_objects.agg(F.max("last_modified").alias("m")).first()["m"]
     landed_at = F.greatest(F.current_timestamp(), F.lit(newest) + F.expr("INTERVAL 1 SECOND")) if newest else F.current_timestamp()
     landed = landed_as_lake_objects(spark, f"{folder}/landed", landed_at)
     extended = lake_objects.select(*[f.name for f in LAKE_OBJECT_SCHEMA.fields]).unionByName(landed)
-    return clean_lake_from(extended, "exact")
+    return clean_lake_from(extended, count_mode)
 
 
 def drain_then_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -303,3 +305,36 @@ def drain_then_clean(spark: SparkSession, root: str) -> DataFrame:
     return drain_then_clean_from(
         spark, file_topic_stream(spark, topic_glob(root)), read_table(spark, root, "lake_objects"), folder
     )
+
+
+def agreement_from(spark: SparkSession, topic: str, folder: str) -> DataFrame:
+    """Cells where the batch path and the stream path disagree on the posts of a topic.
+
+    Batch side: the topic drained into an empty lake and cleaned with the
+    count kept as text. Stream side: the cleaned serving rows of each post
+    id's latest message. One row per (unique_id, column) whose values differ,
+    NULL equal to NULL; valid input gives no rows.
+    """
+    empty_lake = spark.createDataFrame([], LAKE_OBJECT_SCHEMA)
+    batch = drain_then_clean_from(spark, file_topic_stream(spark, topic), empty_lake, f"{folder}/batch", "raw")
+    clean_to_serving_stream(file_topic_stream(spark, topic), f"{folder}/serving", f"{folder}/checkpoint-serving")
+    served = read_serving(spark, f"{folder}/serving")
+    times = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic).select("partition", "offset", "timestamp").distinct()
+    timed = served.join(times, ["partition", "offset"]).where(F.col("unique_id").isNotNull())
+    stream = latest_by_key(timed, ["unique_id"], list(MESSAGE_ORDER)).drop(*MESSAGE_ORDER)
+    columns = [c for c in SERVING_ROW_SCHEMA.fieldNames() if c not in ("partition", "offset", "unique_id")]
+    b = batch.select("unique_id", *[F.col(c).cast("string").alias(f"b_{c}") for c in columns])
+    s = stream.select("unique_id", *[F.col(c).cast("string").alias(f"s_{c}") for c in columns])
+    both = b.join(s, "unique_id", "full_outer")
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"b_{c}").alias("batch_value"),
+                F.col(f"s_{c}").alias("stream_value"),
+            )
+            for c in columns
+        ]
+    )
+    exploded = both.select("unique_id", F.inline(cells))
+    return exploded.where(~F.col("batch_value").eqNullSafe(F.col("stream_value")))
