@@ -58,6 +58,11 @@ def json_kind(f: Column) -> Column:
     )
 
 
+def is_integer_schema(schema: Column) -> Column:
+    """True for the VARIANT schema of a JSON integer literal (BIGINT, or a scale-0 DECIMAL when too large)."""
+    return schema.rlike(r"^(BIGINT|DECIMAL\([0-9]+,0\))$")
+
+
 def is_object(v: Column) -> Column:
     """True when the parsed payload is a JSON object (NULL payloads give false)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -71,7 +76,7 @@ def object_entries(v: Column) -> Column:
 def _decoded_field(v: Column, name: str) -> Column:
     f = field(v, name)
     if name in INT_FIELDS:
-        return F.when(json_kind(f) == "integer", F.try_variant_get(f, "$", "int"))
+        return F.when(is_integer_schema(F.schema_of_variant(f)), F.try_variant_get(f, "$", "int"))
     return F.try_variant_get(f, "$", "string")
 
 
@@ -124,7 +129,7 @@ def validate_post(v: Column) -> Column:
     'malformed', any other non-object is 'not_object'.
     """
     checks = {name: _field_check(v, name) for name in POST_FIELDS}
-    field_reasons = F.filter(F.array(*[r for r, _ in checks.values()]), lambda x: x.isNotNull())
+    field_reasons = F.array_compact(F.array(*[r for r, _ in checks.values()]))
     reasons = (
         F.when(v.isNull(), F.array(F.lit("malformed")))
         .when(~is_object(v), F.array(F.lit("not_object")))

@@ -1,34 +1,104 @@
-"""Split payloads into accepted typed posts and a quarantine with reasons."""
+"""Split payloads into accepted typed posts and a quarantine with reasons.
+
+Validation is laid out as successive projections: parse once, take each
+field's VARIANT once, classify each field once, then derive reasons and typed
+values from those columns. Spark keeps a projection separate when collapsing
+it would repeat a costly expression, so nothing is parsed or classified twice
+per row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.payload import parse_payload, validate_post
-from postflow.schema import POST_FIELDS
+from postflow.functions.payload import field, is_integer_schema, parse_payload
+from postflow.schema import INT_FIELDS, POST_FIELDS
+
+_DIGITS = r"^-?[0-9]+$"
+
+
+def _reason_and_value(name: str) -> tuple[Column, Column]:
+    f, s = F.col(f"_f_{name}"), F.col(f"_s_{name}")
+    absent = f.isNull()
+    null = s == "VOID"
+    if name in INT_FIELDS:
+        integer = is_integer_schema(s)
+        as_int = F.try_variant_get(f, "$", "int")
+        text = F.try_variant_get(f, "$", "string")
+        from_text = text.try_cast("int")
+        reason = (
+            F.when(absent, F.lit(f"missing:{name}"))
+            .when(null, F.lit(f"null:{name}"))
+            .when(integer, F.when(as_int.isNull(), F.lit(f"range:{name}")))
+            .when(s == "STRING", F.when(~text.rlike(_DIGITS), F.lit(f"type:{name}")).when(from_text.isNull(), F.lit(f"range:{name}")))
+            .otherwise(F.lit(f"type:{name}"))
+        )
+        value = F.when(integer, as_int).when(s == "STRING", from_text)
+        return reason, value
+    reason = (
+        F.when(absent, F.lit(f"missing:{name}"))
+        .when(null, F.lit(f"null:{name}"))
+        .when(s != "STRING", F.lit(f"type:{name}"))
+    )
+    return reason, F.try_variant_get(f, "$", "string")
 
 
 def with_validation(df: DataFrame, payload_col: str, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns, then accepted, reasons and the 11 typed fields (NULL when rejected)."""
-    checked = df.select(*keep, validate_post(parse_payload(F.col(payload_col))).alias("_check"))
-    return checked.select(
+    """``keep`` columns, then accepted, reasons and the 11 typed fields (NULL when rejected).
+
+    reasons is sorted and empty exactly when accepted: 'malformed' (NULL,
+    empty or invalid JSON), 'not_object', else per failing field
+    'missing:F', 'null:F', 'type:F' or 'range:F'.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, parse_payload(F.col(payload_col)).alias("_v"))
+    fields = parsed.select(
+        *keep,
+        "_v",
+        F.schema_of_variant("_v").startswith("OBJECT").alias("_object"),
+        *[field(F.col("_v"), n).alias(f"_f_{n}") for n in POST_FIELDS],
+    )
+    kinds = fields.select(
+        *keep,
+        F.col("_v").isNull().alias("_malformed"),
+        "_object",
+        *[F.col(f"_f_{n}") for n in POST_FIELDS],
+        *[F.schema_of_variant(f"_f_{n}").alias(f"_s_{n}") for n in POST_FIELDS],
+    )
+    checks = {n: _reason_and_value(n) for n in POST_FIELDS}
+    checked = kinds.select(
+        *keep,
+        "_malformed",
+        "_object",
+        *[r.alias(f"_r_{n}") for n, (r, _) in checks.items()],
+        *[v.alias(f"_t_{n}") for n, (_, v) in checks.items()],
+    )
+    reasons = (
+        F.when(F.col("_malformed"), F.array(F.lit("malformed")))
+        .when(~F.col("_object"), F.array(F.lit("not_object")))
+        .otherwise(F.array_sort(F.array_compact(F.array(*[F.col(f"_r_{n}") for n in POST_FIELDS]))))
+    )
+    with_reasons = checked.select(*keep, reasons.alias("reasons"), *[F.col(f"_t_{n}") for n in POST_FIELDS])
+    accepted = F.size("reasons") == 0
+    return with_reasons.select(
         *keep,
-        F.col("_check.accepted").alias("accepted"),
-        F.col("_check.reasons").alias("reasons"),
-        *[F.col("_check.post")[f].alias(f) for f in POST_FIELDS],
+        accepted.alias("accepted"),
+        "reasons",
+        *[F.when(accepted, F.col(f"_t_{n}")).alias(n) for n in POST_FIELDS],
     )
 
 
 def split_valid(df: DataFrame, payload_col: str, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with typed fields, rejected rows with reasons and the payload unchanged).
 
-    Both sides come from one validated projection; persist or write the input
-    first when both are consumed, so the payload is parsed once.
+    Both come from one validated projection; persist or write the input first
+    when both are consumed, so the payload is parsed once.
     """
-    checked = with_validation(df, payload_col, [*keep, payload_col] if payload_col not in keep else keep)
-    accepted = checked.where("accepted").select(*keep, *POST_FIELDS)
-    rejected = checked.where("NOT accepted").select(*keep, "reasons", payload_col)
+    cols = [c for c in keep if c != payload_col]
+    checked = with_validation(df, payload_col, [*cols, payload_col])
+    accepted = checked.where("accepted").select(*cols, *POST_FIELDS)
+    rejected = checked.where("NOT accepted").select(*cols, "reasons", payload_col)
     return accepted, rejected
