@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.session import checkpointed
@@ -85,3 +85,16 @@ def sample_with_replacement(df: DataFrame, order: Sequence[str], seed: int, draw
     numbered = with_positions(df, order)
     # The draw table is bounded by ``draws``; it is the side that is broadcast.
     return numbered.join(F.broadcast(picks), on="position").select("draw", "position", *df.columns)
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, testing it on the already computed columns.
+
+    A plain ``where`` on a column derived by an expensive projection (JSON
+    parsing, validation) is pushed below that projection with the expression
+    inlined, so every row is parsed once for the filter and again for the
+    output. Emitting each kept row from a zero-or-one element array through
+    a generator keeps the test above the projection and the work single.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))

@@ -54,31 +54,37 @@ def change_versions(
     and at every row whose content differs from the previous row's (NULL
     fields compare equal). ``chunk`` must be non-decreasing along ``order``
     (for example the time bucket of the first order column).
+
+    Rows are scanned per (key, chunk); each chunk is summarised by its first
+    and last content and its inner changes; the summaries of a key are scanned
+    to decide whether each chunk's first row starts a version and how many
+    versions start in earlier chunks.
     """
     base = df.withColumn("_content", content).withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order)
     local = base.withColumn("_prev", F.lag("_content").over(in_chunk)).withColumn(
-        "_first_in_chunk", F.row_number().over(in_chunk) == 1
+        "_pos", F.row_number().over(in_chunk)
+    )
+    local = local.withColumn(
+        "_inner_new",
+        F.when((F.col("_pos") > 1) & ~F.col("_prev").eqNullSafe(F.col("_content")), 1).otherwise(0),
+    ).withColumn("_inner_running", F.sum("_inner_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    ordering = F.struct(*order)
+    summary = local.groupBy(key, "_chunk").agg(
+        F.min_by("_content", ordering).alias("_first"),
+        F.max_by("_content", ordering).alias("_last"),
+        F.sum("_inner_new").alias("_inner"),
     )
-    # The last content of every chunk, carried into the next chunk of the same key.
-    last = base.groupBy(key, "_chunk").agg(F.max_by("_content", F.struct(*order)).alias("_last"))
     chunks = Window.partitionBy(key).orderBy("_chunk")
-    carry = last.select(key, "_chunk", F.lag("_last").over(chunks).alias("_carry_prev"))
-    marked = local.join(carry, on=[key, "_chunk"], how="left")
-    prev = F.when(F.col("_first_in_chunk"), F.col("_carry_prev")).otherwise(F.col("_prev"))
-    marked = marked.withColumn("_new", F.when(prev.isNull() | ~prev.eqNullSafe(F.col("_content")), 1).otherwise(0))
-    # Version = running count of new-version marks: a chunk-local sum plus the sum of earlier chunks.
-    running = marked.withColumn(
-        "_local_versions", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    prev_last = F.lag("_last").over(chunks)
+    summary = summary.withColumn(
+        "_first_new", F.when(prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first")), 1).otherwise(0)
+    )
+    summary = summary.withColumn("_marks", F.col("_first_new") + F.col("_inner")).withColumn(
+        "_before", F.coalesce(F.sum("_marks").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    per_chunk = marked.groupBy(key, "_chunk").agg(F.sum("_new").alias("_chunk_new"))
-    before = per_chunk.select(
-        key,
-        "_chunk",
-        F.coalesce(
-            F.sum("_chunk_new").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_earlier"),
+    out = local.join(summary.select(key, "_chunk", "_first_new", "_before"), on=[key, "_chunk"])
+    version = F.col("_before") + F.col("_first_new") + F.col("_inner_running")
+    return out.withColumn("version", version.cast("bigint")).drop(
+        "_content", "_chunk", "_prev", "_pos", "_inner_new", "_inner_running", "_first_new", "_before"
     )
-    out = running.join(before, on=[key, "_chunk"], how="left")
-    out = out.withColumn("version", (F.col("_local_versions") + F.col("_earlier")).cast("bigint"))
-    return out.drop("_content", "_chunk", "_prev", "_first_in_chunk", "_carry_prev", "_new", "_local_versions", "_earlier")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.clean import clean_posts
 from postflow.operators.latest import latest_by_key
+from postflow.operators.rows import where_computed
 from postflow.schema import CLEANED_FIELDS, SERVING_SCHEMA
 from postflow.session import run_folder
 from postflow.sources.tables import read_table
@@ -52,7 +53,9 @@ def append_serving_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_latest_from(serving: DataFrame, messages: DataFrame) -> DataFrame:
     """Merge by unique_id: ids touched by the topic keep exactly their latest cleaned row."""
-    decoded = decode_messages(distinct_messages(messages), keep=MESSAGE_ORDER).where(F.col("unique_id").isNotNull())
+    decoded = where_computed(
+        decode_messages(distinct_messages(messages), keep=MESSAGE_ORDER), F.col("unique_id").isNotNull()
+    )
     # Cleaning is row by row, so the winner can be picked before it is cleaned.
     winners = clean_posts(latest_by_key(decoded, ["unique_id"], list(MESSAGE_ORDER)), "raw")
     untouched = serving.join(winners.select("unique_id"), on="unique_id", how="left_anti")

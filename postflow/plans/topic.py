@@ -9,7 +9,7 @@ from postflow.functions.counts import parse_count_exact
 from postflow.functions.payload import is_object, object_entries, parse_payload
 from postflow.functions.timeparts import utc_date, utc_hour
 from postflow.operators.latest import earliest_by_key, latest_by_key
-from postflow.operators.rows import bernoulli_sample
+from postflow.operators.rows import bernoulli_sample, where_computed
 from postflow.operators.sequences import change_versions, prior_running_max
 from postflow.operators.validate import with_validation
 from postflow.schema import ENVELOPE_COLUMNS, MESSAGE_ID, POST_FIELDS
@@ -29,6 +29,11 @@ def decoded_distinct(messages: DataFrame) -> DataFrame:
     return decode_messages(distinct_messages(messages))
 
 
+def decoded_posts(messages: DataFrame) -> DataFrame:
+    """Distinct decoded messages that carry a post id (each payload parsed once)."""
+    return where_computed(decoded_distinct(messages), F.col("unique_id").isNotNull())
+
+
 def decode_message_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every message (copies kept) with partition, offset, timestamp and the 11 decoded fields."""
     return decode_messages(_messages(spark, root))
@@ -47,8 +52,10 @@ def derive_lake_object_key_from(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.when(F.schema_of_variant(uid) == "STRING", F.variant_get(uid, "$", "string")).alias("unique_id"),
-    ).where(F.col("unique_id").isNotNull())
-    return with_id.withColumn("object_key", object_key_for(F.col("unique_id")))
+    )
+    return where_computed(with_id, F.col("unique_id").isNotNull()).withColumn(
+        "object_key", object_key_for(F.col("unique_id"))
+    )
 
 
 def derive_lake_object_key(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +64,7 @@ def derive_lake_object_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_post_by_id_from(messages: DataFrame) -> DataFrame:
-    posts = decoded_distinct(messages).where(F.col("unique_id").isNotNull())
+    posts = decoded_posts(messages)
     latest = latest_by_key(
         posts.select("unique_id", "timestamp", "partition", "offset", "title", "follower_count"),
         ["unique_id"],
@@ -94,7 +101,7 @@ def hourly_message_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_new_posts_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and category of the first message, the posts first seen that day."""
-    posts = decoded_distinct(_messages(spark, root)).where(F.col("unique_id").isNotNull())
+    posts = decoded_posts(_messages(spark, root))
     first = earliest_by_key(
         posts.select("unique_id", "timestamp", "partition", "offset", "category"), ["unique_id"], list(MESSAGE_ORDER)
     )
@@ -105,7 +112,7 @@ def daily_new_posts_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
     """Change of the parsed follower count between each post's first and last parseable message."""
-    posts = decoded_distinct(_messages(spark, root)).where(F.col("unique_id").isNotNull())
+    posts = decoded_posts(_messages(spark, root))
     counted = posts.select(
         "unique_id", *MESSAGE_ORDER, parse_count_exact(F.col("follower_count")).alias("count")
     ).where(F.col("count").isNotNull())
@@ -125,7 +132,7 @@ def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_change_history_from(messages: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    posts = decoded_distinct(messages).where(F.col("unique_id").isNotNull())
+    posts = decoded_posts(messages)
     content = F.struct(*[F.col(f) for f in POST_FIELDS if f != "unique_id"])
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
     versioned = change_versions(posts, "unique_id", list(MESSAGE_ORDER), content, chunk)
@@ -244,7 +251,8 @@ def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_from(messages: DataFrame) -> DataFrame:
     msgs = distinct_messages(messages.select(*MESSAGE_ID, "timestamp", "value"))
     checked = with_validation(msgs, "value", ["partition", "offset", "timestamp", "value"])
-    return checked.where(~F.col("accepted")).select("partition", "offset", "timestamp", "reasons", "value")
+    rejected = where_computed(checked, ~F.col("accepted"))
+    return rejected.select("partition", "offset", "timestamp", "reasons", "value")
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +264,7 @@ def valid_messages_from(messages: DataFrame) -> DataFrame:
     """The other side of the quarantine: distinct valid messages with typed post fields."""
     msgs = distinct_messages(messages.select(*MESSAGE_ID, "timestamp", "value"))
     checked = with_validation(msgs, "value", ["partition", "offset", "timestamp"])
-    return checked.where(F.col("accepted")).drop("accepted", "reasons")
+    return where_computed(checked, F.col("accepted")).drop("accepted", "reasons")
 
 
 def bernoulli_sample_messages(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -277,7 +285,8 @@ def approx_heavy_posts(
     spark: SparkSession, root: str, report_share: float = 0.01, max_items_tracked: int = 10_000
 ) -> DataFrame:
     """Heavy post ids from a bounded-memory frequent-items sketch, with estimated message counts."""
-    posts = decoded_distinct(_messages(spark, root)).select("unique_id").where(F.col("unique_id").isNotNull())
+    ids = decoded_distinct(_messages(spark, root)).select("unique_id")
+    posts = where_computed(ids, F.col("unique_id").isNotNull())
     k = max(1, int(round(1.0 / report_share)))
     top = posts.agg(
         F.call_function("approx_top_k", F.col("unique_id"), F.lit(k), F.lit(max_items_tracked)).alias("top"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.payload import is_object, parse_payload
 from postflow.operators.latest import latest_by_key
+from postflow.operators.rows import where_computed
 from postflow.schema import LAKE_KEY_PREFIX, LAKE_KEY_SUFFIX
 
 
@@ -39,7 +40,8 @@ def with_parsed_body(objects: DataFrame) -> DataFrame:
 
 def post_documents(objects: DataFrame) -> DataFrame:
     """Versions that are readable post documents, with their parsed body in ``doc``."""
-    return with_parsed_body(objects.where(is_post_key(F.col("object_key")))).where("is_document")
+    parsed = with_parsed_body(objects.where(is_post_key(F.col("object_key"))))
+    return where_computed(parsed, F.col("is_document"))
 
 
 def stray_objects(objects: DataFrame) -> DataFrame:
