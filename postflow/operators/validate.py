@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.functions.payload import field, is_integer_schema, parse_payload
 from postflow.schema import INT_FIELDS, POST_FIELDS
@@ -102,3 +103,16 @@ def split_valid(df: DataFrame, payload_col: str, keep: Sequence[str]) -> tuple[D
     accepted = checked.where("accepted").select(*cols, *POST_FIELDS)
     rejected = checked.where("NOT accepted").select(*cols, "reasons", payload_col)
     return accepted, rejected
+
+
+def write_validated(checked: DataFrame, path: str) -> DataFrame:
+    """Write validated rows once, split by ``accepted`` into two folders, and return the written table.
+
+    ``<path>/accepted=false`` is the quarantine (rejected rows with their
+    reasons); ``<path>/accepted=true`` holds the typed accepted rows. A filter
+    on ``accepted`` over the returned table reads only the matching folder.
+    """
+    checked.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    fields = [f for f in checked.schema.fields if f.name != "accepted"]
+    schema = T.StructType([*fields, T.StructField("accepted", T.BooleanType())])
+    return checked.sparkSession.read.schema(schema).parquet(path).select(*checked.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.encode import ascii_json
-from postflow.operators.validate import with_validation
+from postflow.operators.rows import where_computed
+from postflow.operators.validate import with_validation, write_validated
 from postflow.schema import POST_FIELDS
 from postflow.session import run_folder
 from postflow.sources.tables import read_table
@@ -24,13 +25,18 @@ def validate_requests_from(requests: DataFrame) -> DataFrame:
 
 
 def validate_post_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each routed request: accepted or not, sorted rejection reasons, typed fields when accepted."""
-    return validate_requests_from(read_table(spark, root, "api_requests"))
+    """Each routed request: accepted or not, sorted rejection reasons, typed fields when accepted.
+
+    The rejected requests land in the quarantine folder ``accepted=false``.
+    """
+    checked = validate_requests_from(read_table(spark, root, "api_requests"))
+    return write_validated(checked, f"{run_folder(spark, 'validate_post_requests')}/requests")
 
 
 def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many routed requests carry each rejection reason."""
-    checked = validate_post_requests(spark, root).where(~F.col("accepted"))
+    checked = validate_requests_from(read_table(spark, root, "api_requests"))
+    checked = where_computed(checked, ~F.col("accepted"))
     reasons = checked.select(F.explode("reasons").alias("reason"))
     return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -48,8 +54,7 @@ def accepted_messages_from(checked: DataFrame) -> DataFrame:
 def api_validate_and_publish(spark: SparkSession, root: str) -> DataFrame:
     """Ingest: validate routed requests, quarantine rejections, publish accepted posts; returns the published messages."""
     folder = run_folder(spark, "api_validate_and_publish")
-    checked = validate_requests_from(read_table(spark, root, "api_requests")).persist()
-    checked.where(~F.col("accepted")).select("request_id", "reasons").write.parquet(f"{folder}/quarantine")
-    accepted_messages_from(checked).write.parquet(f"{folder}/topic")
-    checked.unpersist()
+    checked = validate_requests_from(read_table(spark, root, "api_requests"))
+    validated = write_validated(checked, f"{folder}/requests")
+    accepted_messages_from(validated.where(F.col("accepted"))).write.parquet(f"{folder}/topic")
     return spark.read.parquet(f"{folder}/topic")

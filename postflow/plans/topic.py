@@ -11,7 +11,8 @@ from postflow.functions.timeparts import utc_date, utc_hour
 from postflow.operators.latest import earliest_by_key, latest_by_key
 from postflow.operators.rows import bernoulli_sample, where_computed
 from postflow.operators.sequences import change_versions, prior_running_max
-from postflow.operators.validate import with_validation
+from postflow.operators.validate import with_validation, write_validated
+from postflow.session import run_folder
 from postflow.schema import ENVELOPE_COLUMNS, MESSAGE_ID, POST_FIELDS
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table
@@ -216,12 +217,13 @@ def consumer_lag_per_partition(spark: SparkSession, root: str) -> DataFrame:
     msgs = _messages(spark, root)
     commits = read_table(spark, root, "offset_commits")
     ends = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    groups = commits.select("consumer_group").distinct()
     latest = commits.groupBy("consumer_group", "partition").agg(
         F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")
     )
-    # Groups x partitions: both sides are small (consumer groups, topic partitions).
-    pairs = groups.join(ends, how="cross")
+    # Every group is reported on every partition: the (small) set of group names
+    # is a scalar subquery exploded next to each partition's end.
+    groups = commits.select(F.array_sort(F.collect_set("consumer_group"))).scalar()
+    pairs = ends.select("partition", "end_offset", F.explode(groups).alias("consumer_group"))
     out = pairs.join(latest, on=["consumer_group", "partition"], how="left")
     committed = F.coalesce(F.col("committed_offset"), F.lit(0).cast("bigint"))
     return out.select(
@@ -256,8 +258,16 @@ def quarantine_from(messages: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct messages that fail validation, with their sorted reasons and the payload unchanged."""
-    return quarantine_from(_messages(spark, root))
+    """Distinct messages that fail validation, with their sorted reasons and the payload unchanged.
+
+    Every distinct message is validated once and written split by outcome:
+    ``accepted=false`` is the quarantine, ``accepted=true`` the typed valid
+    posts passed on to later jobs.
+    """
+    msgs = distinct_messages(_messages(spark, root).select(*MESSAGE_ID, "timestamp", "value"))
+    checked = with_validation(msgs, "value", ["partition", "offset", "timestamp", "value"])
+    written = write_validated(checked, f"{run_folder(spark, 'quarantine_bad_messages')}/messages")
+    return written.where(~F.col("accepted")).select("partition", "offset", "timestamp", "reasons", "value")
 
 
 def valid_messages_from(messages: DataFrame) -> DataFrame:

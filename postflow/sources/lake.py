@@ -9,6 +9,8 @@ JSON object; anything else is a stray object.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,21 +57,24 @@ def stray_objects(objects: DataFrame) -> DataFrame:
     )
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+def read_document_files(spark: SparkSession, root: str, pattern: str = "events/*") -> DataFrame:
     """Read a lake stored as files, one (multi-line) JSON document per file, as a versioned listing.
 
-    Each file is read whole, never split into lines, and becomes one row with
-    its path as ``object_key`` relative to nothing (the full path) and its
-    modification time as ``last_modified``.
+    Each file under ``root`` matching ``pattern`` is read whole, never split
+    into lines, and becomes one row: its path below ``root`` is the
+    ``object_key``, its full path the version, its modification time
+    ``last_modified``.
     """
-    raw = spark.read.option("wholetext", "true").text(path)
-    meta = F.col("_metadata")
+    base = root.rstrip("/")
+    # The binary-file source yields exactly one row per file with its path, time and length.
+    raw = spark.read.format("binaryFile").load(f"{base}/{pattern}")
+    key = F.regexp_extract("path", "^.*?" + re.escape(base.split("://")[-1]) + "/(.*)$", 1)
     return raw.select(
-        meta["file_path"].alias("version_id"),
-        meta["file_path"].alias("object_key"),
-        meta["file_modification_time"].alias("last_modified"),
-        meta["file_size"].alias("size_bytes"),
-        F.col("value").alias("body"),
+        F.col("path").alias("version_id"),
+        key.alias("object_key"),
+        F.col("modificationTime").alias("last_modified"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
