@@ -22,7 +22,7 @@ def with_positions(df: DataFrame, order: Sequence[str], out: str = "position", p
     has one row per partition. The numbered rows are checkpointed so the count
     and the numbering see the same partitioning.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = checkpointed(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_task", F.shiftright("_mid", _LOCAL_BITS)).withColumn(

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.payload import field, json_kind, object_entries
-from postflow.functions.payload import decode_fields
+from postflow.functions.payload import decode_fields, field, json_kind, object_entries
 from postflow.operators.clean import clean_posts
-from postflow.schema import INT_FIELDS, POST_FIELDS
+from postflow.schema import INT_FIELDS
 from postflow.sources.lake import current_versions, post_documents, stray_objects, with_parsed_body
 from postflow.sources.tables import read_table
 
@@ -141,16 +140,3 @@ CLEANED_LAKE_SCHEMA = T.StructType(
         T.StructField("save_location", T.StringType()),
     ]
 )
-
-__all__ = [
-    "CLEANED_LAKE_SCHEMA",
-    "POST_FIELDS",
-    "batch_clean_lake",
-    "batch_clean_lake_compat",
-    "cast_int_fields",
-    "clean_lake_from",
-    "infer_lake_schema",
-    "latest_lake_versions",
-    "scan_lake_documents",
-    "stray_lake_objects",
-]

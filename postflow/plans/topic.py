@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count_exact
-from postflow.functions.payload import is_object, object_entries, parse_payload
+from postflow.functions.payload import object_entries, parse_payload
 from postflow.functions.timeparts import utc_date, utc_hour
 from postflow.operators.latest import earliest_by_key, latest_by_key
 from postflow.operators.rows import bernoulli_sample, where_computed
@@ -26,8 +26,15 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_distinct(messages: DataFrame) -> DataFrame:
-    """Distinct messages with partition, offset, timestamp and the decoded post fields."""
-    return decode_messages(distinct_messages(messages))
+    """Distinct messages with partition, offset, timestamp and the decoded post fields.
+
+    Copies of a message are identical rows, so payloads are decoded first and
+    copies dropped afterwards: the shuffle that drops copies then carries
+    only the decoded columns a job uses (column pruning removes the rest),
+    never the raw payload bytes.
+    """
+    decoded = decode_messages(messages, keep=("topic", "partition", "offset", "timestamp"))
+    return decoded.dropDuplicates(list(MESSAGE_ID)).drop("topic")
 
 
 def decoded_posts(messages: DataFrame) -> DataFrame:
@@ -46,14 +53,13 @@ def flatten_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_lake_object_key_from(messages: DataFrame) -> DataFrame:
-    msgs = distinct_messages(messages.select(*MESSAGE_ID, "value"))
     v = parse_payload(F.col("value"))
     uid = F.variant_get(v, "$['unique_id']", "variant")
-    with_id = msgs.select(
-        "partition",
-        "offset",
+    with_id = messages.select(
+        *MESSAGE_ID,
         F.when(F.schema_of_variant(uid) == "STRING", F.variant_get(uid, "$", "string")).alias("unique_id"),
     )
+    with_id = distinct_messages(with_id).drop("topic")
     return where_computed(with_id, F.col("unique_id").isNotNull()).withColumn(
         "object_key", object_key_for(F.col("unique_id"))
     )
@@ -92,11 +98,13 @@ def hot_post_detection(spark: SparkSession, root: str, min_share: float = 0.01)
 
 def hourly_message_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour: messages, distinct post ids and undecodable payloads."""
-    decoded = decoded_distinct(_messages(spark, root))
-    return decoded.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
+    decoded = decode_messages(_messages(spark, root), keep=(*MESSAGE_ID, "timestamp"))
+    flagged = decoded.select(*MESSAGE_ID, "timestamp", "unique_id", all_null().alias("_undecodable"))
+    distinct = flagged.dropDuplicates(list(MESSAGE_ID))
+    return distinct.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("unique_id").alias("posts"),
-        F.count_if(all_null()).alias("undecodable"),
+        F.count_if("_undecodable").alias("undecodable"),
     )
 
 
@@ -132,7 +140,7 @@ def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def post_change_history_from(messages: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def post_change_history_from(messages: DataFrame, chunk_seconds: int = 600) -> DataFrame:
     posts = decoded_posts(messages)
     content = F.struct(*[F.col(f) for f in POST_FIELDS if f != "unique_id"])
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
@@ -237,12 +245,9 @@ def consumer_lag_per_partition(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
     """Top-level payload keys outside the post contract: how often and when they were seen."""
-    msgs = distinct_messages(_messages(spark, root).select(*MESSAGE_ID, "timestamp", "value"))
-    parsed = msgs.select("timestamp", parse_payload(F.col("value")).alias("v"))
-    keys = parsed.where(is_object(F.col("v"))).select(
-        "timestamp", F.explode(F.map_keys(object_entries(F.col("v")))).alias("field")
-    )
-    extra = keys.where(~F.col("field").isin(*POST_FIELDS))
+    parsed = _messages(spark, root).select(*MESSAGE_ID, "timestamp", parse_payload(F.col("value")).alias("v"))
+    keys = parsed.select(*MESSAGE_ID, "timestamp", F.explode(F.map_keys(object_entries(F.col("v")))).alias("field"))
+    extra = keys.where(~F.col("field").isin(*POST_FIELDS)).dropDuplicates([*MESSAGE_ID, "field"])
     return extra.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),

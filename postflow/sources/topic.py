@@ -106,7 +106,7 @@ def write_file_topic(messages: DataFrame, path: str, offsets_per_file: int, file
     bounded number of offsets per micro-batch, the file counterpart of
     Kafka's ``maxOffsetsPerTrigger``.
     """
-    n = files or messages.sparkSession.sparkContext.defaultParallelism
+    n = files or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         messages.repartitionByRange(n, "partition", "offset")
         .sortWithinPartitions("partition", "offset")

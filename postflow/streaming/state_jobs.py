@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 
 from postflow.functions.timeparts import utc_date, utc_hour
 from postflow.operators.validate import with_validation
-from postflow.plans.api import routed_requests
-from postflow.schema import ENVELOPE_SCHEMA
 from postflow.session import run_folder
 from postflow.sources.tables import table_path
 from postflow.sources.topic import decode_messages, file_topic_stream
@@ -173,14 +171,3 @@ def stream_api_acceptance_per_minute(spark: SparkSession, root: str) -> DataFram
     requests = spark.readStream.schema(API_SCHEMA).parquet(path)
     _upsert(acceptance_per_minute_stream(requests), f"{folder}/state", f"{folder}/checkpoint")
     return read_keyed(spark, f"{folder}/state", ["minute"], MINUTE_SCHEMA)
-
-
-__all__ = [
-    "ENVELOPE_SCHEMA",
-    "routed_requests",
-    "stream_api_acceptance_per_minute",
-    "stream_burst_reposts",
-    "stream_category_running_totals",
-    "stream_first_seen_posts",
-    "stream_latest_post_state",
-]

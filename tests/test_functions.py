@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count_compat, parse_count_exact
