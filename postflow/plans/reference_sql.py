@@ -95,14 +95,19 @@ _CURRENT_LAKE = (
 _IS_POST_KEY = "starts_with(object_key, 'events/event-') AND ends_with(object_key, '.json')"
 
 
-def _cleaned_lake(count_rule) -> str:
+def _current_documents() -> str:
+    """(object_key, 11 fields) of every current post document of the lake."""
     docs = _objects(f"(SELECT object_key, body FROM {_CURRENT_LAKE} WHERE {_IS_POST_KEY})", "body")
     fields = ", ".join(
         f"{_lenient_int(f) if f in INT_FIELDS else _decoded(f)} AS {_q(f)}" for f in POST_FIELDS
     )
-    decoded = f"(SELECT object_key, {fields} FROM {docs} WHERE o IS NOT NULL)"
+    return f"(SELECT object_key, {fields} FROM {docs} WHERE o IS NOT NULL)"
+
+
+def _cleaned_rows(relation: str, count_rule) -> str:
+    """Placeholders nulled, count parsed, index renamed, columns in serving order (object_key first)."""
     nulled = ", ".join(f"{_nullified(f)} AS {_q(f)}" for f in POST_FIELDS)
-    base = f"(SELECT object_key, {nulled} FROM {decoded})"
+    base = f"(SELECT object_key, {nulled} FROM {relation})"
     return (
         f'(SELECT object_key, unique_id, "index" AS index_id, title, category, description, '
         f"{count_rule('follower_count')} AS follower_count, tag_list, is_image_or_video, image_src, downloaded, save_location "
@@ -110,6 +115,10 @@ def _cleaned_lake(count_rule) -> str:
     )
 
 
+def _cleaned_lake(count_rule) -> str:
+    return _cleaned_rows(_current_documents(), count_rule)
+
+
 CLEANED_LAKE_SQL = f"SELECT * FROM {_cleaned_lake(_count_exact)}"
 CLEANED_LAKE_COMPAT_SQL = f"SELECT * FROM {_cleaned_lake(_count_compat)}"
 _CLEANED = _cleaned_lake(_count_exact)
@@ -352,6 +361,107 @@ RECONCILIATION_SQL = (
 )
 
 
+def _check(field: str, obj: str = "o") -> tuple[str, str]:
+    """(rejection reason or NULL, typed value) of one field under the strict post contract."""
+    path = f"'$.\"{field}\"'"
+    t = f"json_type({obj}, {path})"
+    text = f"json_extract_string({obj}, {path})"
+    if field in INT_FIELDS:
+        reason = (
+            f"CASE WHEN {t} IS NULL THEN 'missing:{field}' WHEN {t} = 'NULL' THEN 'null:{field}' "
+            f"WHEN {t} IN ('UBIGINT', 'BIGINT') THEN CASE WHEN TRY_CAST({text} AS INTEGER) IS NULL THEN 'range:{field}' END "
+            f"WHEN {t} = 'VARCHAR' THEN CASE WHEN NOT regexp_matches({text}, '^-?[0-9]+$') THEN 'type:{field}' "
+            f"WHEN TRY_CAST({text} AS INTEGER) IS NULL THEN 'range:{field}' END "
+            f"ELSE 'type:{field}' END"
+        )
+        value = f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'VARCHAR') THEN TRY_CAST({text} AS INTEGER) END"
+        return reason, value
+    reason = (
+        f"CASE WHEN {t} IS NULL THEN 'missing:{field}' WHEN {t} = 'NULL' THEN 'null:{field}' "
+        f"WHEN {t} <> 'VARCHAR' THEN 'type:{field}' END"
+    )
+    return reason, text
+
+
+def _validated(relation: str, text: str, keep: str) -> str:
+    """``keep`` columns, accepted, sorted reasons and the typed fields (NULL unless accepted)."""
+    checks = {f: _check(f) for f in POST_FIELDS}
+    reasons = (
+        "CASE WHEN j IS NULL THEN ['malformed'] WHEN o IS NULL THEN ['not_object'] "
+        "ELSE list_sort(list_filter([" + ", ".join(r for r, _ in checks.values()) + "], lambda x: x IS NOT NULL)) END"
+    )
+    inner = f"(SELECT {keep}, {reasons} AS reasons, " + ", ".join(
+        f"{v} AS _t_{f}" for f, (_, v) in checks.items()
+    ) + f" FROM {_objects(relation, text)})"
+    return (
+        f"(SELECT {keep}, len(reasons) = 0 AS accepted, reasons, "
+        + ", ".join(f"CASE WHEN len(reasons) = 0 THEN _t_{f} END AS {_q(f)}" for f in POST_FIELDS)
+        + f" FROM {inner})"
+    )
+
+
+_ROUTED = "(SELECT * FROM api_requests WHERE method = 'POST' AND path = '/pin/')"
+VALIDATED_REQUESTS_SQL = f"SELECT * FROM {_validated(_ROUTED, 'body', 'request_id')}"
+REJECTION_REASONS_SQL = (
+    f"SELECT reason, count(*) AS requests FROM (SELECT unnest(reasons) AS reason FROM {_validated(_ROUTED, 'body', 'request_id')} "
+    "WHERE NOT accepted) GROUP BY reason"
+)
+_VALIDATED_MESSAGES = _validated(_DISTINCT_MESSAGES, "decode(value)", '"partition", "offset", "timestamp", value')
+QUARANTINED_MESSAGES_SQL = (
+    f'SELECT "partition", "offset", "timestamp", reasons, value FROM {_VALIDATED_MESSAGES} WHERE NOT accepted'
+)
+_LANDED = (
+    "(SELECT 'events/event-' || unique_id || '.json' AS object_key, "
+    + ", ".join(_q(f) for f in POST_FIELDS)
+    + ' FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS _rn '
+    + f"FROM {_VALIDATED_MESSAGES} WHERE accepted) WHERE _rn = 1)"
+)
+_EXTENDED_LAKE = (
+    f"(SELECT * FROM {_current_documents()} WHERE object_key NOT IN (SELECT object_key FROM {_LANDED}) "
+    f"UNION ALL SELECT * FROM {_LANDED})"
+)
+DRAINED_LAKE_SQL = f"SELECT * FROM {_cleaned_rows(_EXTENDED_LAKE, _count_exact)}"
+_MINUTE_CHECKS = _validated("api_requests", "body", "received_at, method, path")
+API_MINUTES_SQL = (
+    "SELECT to_timestamp(floor(epoch(received_at) / 60) * 60) AS minute, count(*) AS requests, "
+    "count(*) FILTER (WHERE method = 'POST' AND path = '/pin/') AS routed, "
+    "count(*) FILTER (WHERE method = 'POST' AND path = '/pin/' AND accepted) AS accepted, "
+    "count(*) FILTER (WHERE method = 'POST' AND path = '/pin/' AND NOT accepted) AS rejected "
+    f"FROM {_MINUTE_CHECKS} GROUP BY 1"
+)
+_SERVING_COLUMNS = (
+    "unique_id, index_id, title, category, description, follower_count, tag_list, is_image_or_video, "
+    "image_src, downloaded, save_location"
+)
+APPENDED_SERVING_SQL = (
+    f"SELECT {_SERVING_COLUMNS} FROM serving_posts UNION ALL SELECT {_SERVING_COLUMNS} FROM ({SERVING_STREAM_SQL})"
+)
+_SERVING_WINNERS = (
+    f"(SELECT {_SERVING_COLUMNS} FROM (SELECT s.*, row_number() OVER (PARTITION BY s.unique_id "
+    'ORDER BY m."timestamp" DESC, m."partition" DESC, m."offset" DESC) AS _rn '
+    f"FROM ({SERVING_STREAM_SQL}) s JOIN {_DISTINCT_MESSAGES} m "
+    'ON s."partition" = m."partition" AND s."offset" = m."offset" WHERE s.unique_id IS NOT NULL) WHERE _rn = 1)'
+)
+UPSERTED_SERVING_SQL = (
+    f"SELECT {_SERVING_COLUMNS} FROM serving_posts p WHERE p.unique_id IS NULL OR NOT EXISTS "
+    f"(SELECT 1 FROM {_SERVING_WINNERS} w WHERE w.unique_id = p.unique_id) "
+    f"UNION ALL SELECT {_SERVING_COLUMNS} FROM {_SERVING_WINNERS}"
+)
+_KEY_TYPES = (
+    "(SELECT key AS field, CASE json_type(o, '$.\"' || replace(key, '\"', '\\\"') || '\"') "
+    "WHEN 'NULL' THEN 'null' WHEN 'UBIGINT' THEN 'int' WHEN 'BIGINT' THEN 'int' WHEN 'DOUBLE' THEN 'num' "
+    "WHEN 'BOOLEAN' THEN 'bool' ELSE 'other' END AS kind "
+    f"FROM (SELECT o, unnest(json_keys(o)) AS key FROM {_objects('lake_objects', 'body')} WHERE o IS NOT NULL))"
+)
+LAKE_FIELD_TYPES_SQL = (
+    "SELECT field, count(*) AS docs, CASE WHEN count(*) FILTER (WHERE kind <> 'null') = 0 THEN 'null' "
+    "WHEN count(*) FILTER (WHERE kind = 'int') = count(*) FILTER (WHERE kind <> 'null') THEN 'bigint' "
+    "WHEN count(*) FILTER (WHERE kind IN ('int', 'num')) = count(*) FILTER (WHERE kind <> 'null') THEN 'double' "
+    "WHEN count(*) FILTER (WHERE kind = 'bool') = count(*) FILTER (WHERE kind <> 'null') THEN 'boolean' "
+    f"ELSE 'string' END AS json_type FROM {_KEY_TYPES} GROUP BY field"
+)
+
+
 REFERENCE_SQL: dict[str, str] = dict(
     {
         "batch_clean_lake": CLEANED_LAKE_SQL,
@@ -407,5 +517,13 @@ REFERENCE_SQL: dict[str, str] = dict(
         "follower_count_parse_failures": COUNT_PARSE_FAILURES_SQL,
         "query_serving_titles": SERVING_TITLES_SQL,
         "serving_distinct_rows": SERVING_DISTINCT_SQL,
+        "validate_post_requests": VALIDATED_REQUESTS_SQL,
+        "rejection_reason_counts": REJECTION_REASONS_SQL,
+        "quarantine_bad_messages": QUARANTINED_MESSAGES_SQL,
+        "drain_then_clean": DRAINED_LAKE_SQL,
+        "stream_api_acceptance_per_minute": API_MINUTES_SQL,
+        "append_serving_rows": APPENDED_SERVING_SQL,
+        "upsert_serving_latest": UPSERTED_SERVING_SQL,
+        "infer_lake_schema": LAKE_FIELD_TYPES_SQL,
     }
 )
