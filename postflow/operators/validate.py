@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postflow.functions.payload import field, is_integer_schema, parse_payload
+from postflow.operators.rows import where_computed
 from postflow.schema import INT_FIELDS, POST_FIELDS
 
 _DIGITS = r"^-?[0-9]+$"
@@ -53,6 +54,10 @@ def with_validation(df: DataFrame, payload_col: str, keep: Sequence[str]) -> Dat
     reasons is sorted and empty exactly when accepted: 'malformed' (NULL,
     empty or invalid JSON), 'not_object', else per failing field
     'missing:F', 'null:F', 'type:F' or 'range:F'.
+
+    Filter the result with ``rows.where_computed`` (or write it first, see
+    ``write_validated``): a plain ``where`` on ``accepted`` is pushed below
+    these projections and re-validates every row inside the filter.
     """
     keep = list(keep)
     parsed = df.select(*keep, parse_payload(F.col(payload_col)).alias("_v"))
@@ -100,8 +105,8 @@ def split_valid(df: DataFrame, payload_col: str, keep: Sequence[str]) -> tuple[D
     """
     cols = [c for c in keep if c != payload_col]
     checked = with_validation(df, payload_col, [*cols, payload_col])
-    accepted = checked.where("accepted").select(*cols, *POST_FIELDS)
-    rejected = checked.where("NOT accepted").select(*cols, "reasons", payload_col)
+    accepted = where_computed(checked, F.col("accepted")).select(*cols, *POST_FIELDS)
+    rejected = where_computed(checked, ~F.col("accepted")).select(*cols, "reasons", payload_col)
     return accepted, rejected
 
 

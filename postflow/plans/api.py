@@ -43,7 +43,7 @@ def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def accepted_messages_from(checked: DataFrame) -> DataFrame:
     """Accepted requests as topic messages keyed by post id; retries are published again."""
-    accepted = checked.where(F.col("accepted"))
+    accepted = where_computed(checked, F.col("accepted"))
     return accepted.select(
         "request_id",
         F.encode(F.col("unique_id"), "UTF-8").alias("key"),
