@@ -66,5 +66,5 @@ def upsert_serving_latest(spark: SparkSession, root: str) -> DataFrame:
     """The serving table after merging the topic's latest row per post id; rerunning changes nothing."""
     merged = upsert_latest_from(read_table(spark, root, "serving_posts"), read_table(spark, root, "pin_messages"))
     table = f"{run_folder(spark, 'upsert_serving_latest')}/serving"
-    merged.write.mode("overwrite").parquet(table)
+    merged.write.mode("errorifexists").parquet(table)
     return spark.read.schema(SERVING_SCHEMA).parquet(table)

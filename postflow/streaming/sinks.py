@@ -1,11 +1,19 @@
 """Sinks for micro-batches: idempotent appends and keyed upserts on files.
 
-Each micro-batch is written under ``epoch=<batch id>`` with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding a
-second copy. A keyed table is a change log of such epochs; its current
-content is, per key, the row of the latest epoch. Update-mode aggregations
+Each micro-batch is appended under ``epoch=<batch id>``; nothing is ever
+deleted. A batch replayed after a failure can only add identical copies of
+its own rows to its own epoch, which readers absorb: a keyed table is a
+change log of epochs whose current content is, per key, the row of the
+latest epoch (copies within an epoch are equal), and append-only readers
+drop copies by the message position they carry. Update-mode aggregations
 emit the complete new value of every key they touch, so the latest row is
 the current value.
+
+``compact_keyed`` writes the current content up to the latest epoch E as a
+snapshot beside the log (``<path>.snapshots/upto=E``); readers then take the
+newest snapshot plus only the epochs after it, so reads stay proportional to
+the table and the recent log. Nothing is deleted: old epochs and snapshots
+are left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -21,10 +29,10 @@ from postflow.operators.latest import latest_by_key
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each micro-batch to ``path/epoch=<id>`` (replay-safe)."""
+    """foreachBatch function appending each micro-batch to ``path/epoch=<id>``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        batch.write.mode("append").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
@@ -40,12 +48,50 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         raise
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    full = T.StructType([*schema.fields, T.StructField("upto", T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(_snapshots(path))
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None, None
+        raise
+    if upto is None:
+        return None, None
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Current content of a keyed table written by ``epoch_writer``: the latest epoch's row per key."""
     log = read_epochs(spark, path, schema)
+    snapshot, upto = _latest_snapshot(spark, path, schema)
+    if snapshot is not None:
+        log = snapshot.withColumn("epoch", F.lit(upto).cast("bigint")).unionByName(log.where(F.col("epoch") > upto))
     return latest_by_key(log, list(keys), ["epoch"]).select(*[f.name for f in schema.fields])
 
 
+def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> int | None:
+    """Write the current content up to the latest written epoch as a snapshot; returns that epoch."""
+    upto = read_epochs(spark, path, schema).agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return None
+    log = read_epochs(spark, path, schema).where(F.col("epoch") <= upto)
+    snapshot, before = _latest_snapshot(spark, path, schema)
+    if snapshot is not None:
+        if before >= upto:
+            return before
+        log = snapshot.withColumn("epoch", F.lit(before).cast("bigint")).unionByName(log.where(F.col("epoch") > before))
+    current = latest_by_key(log, list(keys), ["epoch"]).select(*[f.name for f in schema.fields])
+    # A retried compaction can only append equal rows for the same keys.
+    current.write.mode("append").parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

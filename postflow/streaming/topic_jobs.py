@@ -26,7 +26,8 @@ from postflow.session import run_folder
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table, table_path
 from postflow.sources.topic import file_topic_stream, resume_points, write_file_topic
-from postflow.streaming.sinks import epoch_writer, finite, read_epochs, run_available
+from postflow.sources.jdbc import append as jdbc_append
+from postflow.streaming.sinks import finite, read_epochs, run_available
 
 DEDUP_DELAY = "7 days"
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
@@ -99,18 +100,32 @@ def stream_topic_source(spark: SparkSession, root: str) -> DataFrame:
 # ---- cleaning to the serving table ------------------------------------------
 
 
-def clean_to_serving_stream(stream: DataFrame, table: str, checkpoint: str) -> None:
+def clean_to_serving_stream(
+    stream: DataFrame, table: str, checkpoint: str, jdbc: dict[str, str] | None = None
+) -> None:
     """Decode and clean each distinct message and append it once to the serving table.
 
-    Rows keep partition and offset so readers can drop replays of a batch that
-    reached a non-idempotent sink (JDBC) before its checkpoint commit.
+    With ``jdbc`` (``url``, ``dbtable`` and connection properties) every
+    micro-batch is appended over JDBC in batches; that sink is at least once,
+    so rows keep partition and offset for readers to drop replays. Without it
+    the table is a Parquet folder written by Spark's exactly-once file sink.
     """
     rows = serving_rows_from(deduplicated(stream))
-    run_available(finite(rows.writeStream.foreachBatch(epoch_writer(table)), checkpoint).start())
+    if jdbc:
+        options = dict(jdbc)
+        url, dbtable = options.pop("url"), options.pop("dbtable")
+
+        def append_batch(batch: DataFrame, epoch_id: int) -> None:
+            jdbc_append(batch, url, dbtable, options)
+
+        writer = rows.writeStream.foreachBatch(append_batch)
+    else:
+        writer = rows.writeStream.format("parquet").option("path", table)
+    run_available(finite(writer, checkpoint).start())
 
 
 def read_serving(spark: SparkSession, table: str) -> DataFrame:
-    return read_epochs(spark, table, SERVING_ROW_SCHEMA).drop("epoch")
+    return spark.read.schema(SERVING_ROW_SCHEMA).parquet(table)
 
 
 def stream_clean_to_serving(spark: SparkSession, root: str) -> DataFrame:
@@ -164,12 +179,12 @@ def stream_restart_from_commits(spark: SparkSession, root: str, group: str = "se
     sink, commits = f"{folder}/messages", f"{folder}/commits"
 
     def write_then_commit(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+        batch.write.mode("append").parquet(f"{sink}/epoch={epoch_id}")
         written = spark.read.parquet(f"{sink}/epoch={epoch_id}")
         done = written.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
         done.select(
             F.lit(group).alias("consumer_group"), "partition", "committed_offset", F.current_timestamp().alias("committed_at")
-        ).write.mode("overwrite").parquet(f"{commits}/epoch={epoch_id}")
+        ).write.mode("append").parquet(f"{commits}/epoch={epoch_id}")
 
     run_available(finite(rows.writeStream.foreachBatch(write_then_commit), f"{folder}/checkpoint").start())
     schema = T.StructType(
@@ -180,7 +195,8 @@ def stream_restart_from_commits(spark: SparkSession, root: str, group: str = "se
             T.StructField("value", T.BinaryType()),
         ]
     )
-    return read_epochs(spark, sink, schema).drop("epoch")
+    # A replayed batch may have appended copies; they share their position.
+    return read_epochs(spark, sink, schema).drop("epoch").dropDuplicates(["partition", "offset"])
 
 
 # ---- the lake consumer and the daily job -----------------------------------------
@@ -219,7 +235,7 @@ def consume_to_lake_stream(stream: DataFrame, lake: str, checkpoint: str) -> Non
             "timestamp",
             indented_variant_object(F.col("v")).alias("document"),
         )
-        docs.write.mode("overwrite").parquet(f"{lake}/epoch={epoch_id}")
+        docs.write.mode("append").parquet(f"{lake}/epoch={epoch_id}")
 
     run_available(finite(posts.writeStream.foreachBatch(write), checkpoint).start())
 
@@ -256,7 +272,7 @@ def land_valid_stream(stream: DataFrame, landed: str, quarantine: str, checkpoin
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         batch.where(~F.col("accepted")).select("partition", "offset", "timestamp", "reasons", "value").write.mode(
-            "overwrite"
+            "append"
         ).parquet(f"{quarantine}/epoch={epoch_id}")
         valid = batch.where(F.col("accepted"))
         winners = latest_by_key(valid.drop("value", "reasons", "accepted"), ["unique_id"], list(MESSAGE_ORDER))
@@ -266,7 +282,7 @@ def land_valid_stream(stream: DataFrame, landed: str, quarantine: str, checkpoin
             "partition",
             "offset",
             indented_json(F.struct(*[F.col(f) for f in POST_FIELDS])).alias("body"),
-        ).write.mode("overwrite").parquet(f"{landed}/epoch={epoch_id}")
+        ).write.mode("append").parquet(f"{landed}/epoch={epoch_id}")
         batch.unpersist()
 
     run_available(finite(checked.writeStream.foreachBatch(write), checkpoint).start())

@@ -77,3 +77,26 @@ def test_api_messages_decode_to_the_validated_fields(spark, data_dir):
     assert len(out) == accepted.count()
     for r in out:
         assert r.d.asDict() == {f: r[f] for f in POST_FIELDS}
+
+
+def test_keyed_table_compaction_keeps_the_content(spark):
+    from pyspark.sql import types as T
+
+    from postflow.streaming.sinks import compact_keyed, epoch_writer, read_keyed
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/state"
+    write = epoch_writer(path)
+    # Made-up updates: each epoch carries the new value of the keys it touched.
+    updates = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1), ("b", 3)]]
+    for epoch, rows in enumerate(updates):
+        write(spark.createDataFrame(rows, schema), epoch)
+    before = _rows(read_keyed(spark, path, ["k"], schema))
+    assert before == [("a", 2), ("b", 3), ("c", 1)]
+    assert compact_keyed(spark, path, ["k"], schema) == 2
+    assert _rows(read_keyed(spark, path, ["k"], schema)) == before
+    write(spark.createDataFrame([("a", 5)], schema), 3)
+    assert _rows(read_keyed(spark, path, ["k"], schema)) == [("a", 5), ("b", 3), ("c", 1)]
+    assert compact_keyed(spark, path, ["k"], schema) == 3
+    assert compact_keyed(spark, path, ["k"], schema) == 3
+    assert _rows(read_keyed(spark, path, ["k"], schema)) == [("a", 5), ("b", 3), ("c", 1)]
