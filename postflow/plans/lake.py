@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from postflow.functions.payload import decode_fields, field, json_kind, object_entries
 from postflow.operators.clean import clean_posts
+from postflow.operators.rows import where_computed
 from postflow.schema import INT_FIELDS
 from postflow.sources.lake import current_versions, post_documents, stray_objects, with_parsed_body
 from postflow.sources.tables import read_table
@@ -53,7 +54,7 @@ def batch_clean_lake_compat(spark: SparkSession, root: str) -> DataFrame:
 def cast_int_fields(spark: SparkSession, root: str) -> DataFrame:
     """index and downloaded of every lake version whose body is a JSON object, as INT."""
     parsed = with_parsed_body(read_table(spark, root, "lake_objects").select("version_id", "body"))
-    docs = parsed.where("is_document")
+    docs = where_computed(parsed, F.col("is_document"))
     return docs.select(
         "version_id",
         lenient_int(F.col("doc"), "index").alias("index"),
@@ -100,7 +101,7 @@ def _json_type_of(value: Column) -> Column:
 
 def infer_schema_from(objects: DataFrame) -> DataFrame:
     """Top-level keys of the JSON-object bodies and the narrowest type holding all their values."""
-    docs = with_parsed_body(objects.select("version_id", "body")).where("is_document")
+    docs = where_computed(with_parsed_body(objects.select("version_id", "body")), F.col("is_document"))
     entries = docs.select(F.explode(object_entries(F.col("doc"))).alias("key", "value"))
     kinds = entries.select(F.col("key").alias("field"), _json_type_of(F.col("value")).alias("kind"))
     agg = kinds.groupBy("field").agg(

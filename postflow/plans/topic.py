@@ -53,9 +53,9 @@ def flatten_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_lake_object_key_from(messages: DataFrame) -> DataFrame:
-    v = parse_payload(F.col("value"))
-    uid = F.variant_get(v, "$['unique_id']", "variant")
-    with_id = messages.select(
+    parsed = messages.select(*MESSAGE_ID, F.variant_get(parse_payload(F.col("value")), "$['unique_id']", "variant").alias("_u"))
+    uid = F.col("_u")
+    with_id = parsed.select(
         *MESSAGE_ID,
         F.when(F.schema_of_variant(uid) == "STRING", F.variant_get(uid, "$", "string")).alias("unique_id"),
     )

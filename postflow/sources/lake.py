@@ -52,9 +52,8 @@ def stray_objects(objects: DataFrame) -> DataFrame:
     problem = F.when(~is_post_key(F.col("object_key")), F.lit("not_post_key")).when(
         ~F.col("is_document"), F.lit("unparseable")
     )
-    return parsed.select("version_id", "object_key", "size_bytes", problem.alias("problem")).where(
-        F.col("problem").isNotNull()
-    )
+    flagged = parsed.select("version_id", "object_key", "size_bytes", problem.alias("problem"))
+    return where_computed(flagged, F.col("problem").isNotNull())
 
 
 def read_document_files(spark: SparkSession, root: str, pattern: str = "events/*") -> DataFrame:

@@ -23,9 +23,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
-    """``keep`` envelope columns then the 11 post fields by post decoding of ``value``."""
-    v = parse_payload(F.col("value"))
-    return messages.select(*keep, *[c.alias(n) for n, c in decode_fields(v).items()])
+    """``keep`` envelope columns then the 11 post fields by post decoding of ``value``.
+
+    The payload is parsed into a column first and every field is read from
+    that column, so each payload is parsed exactly once.
+    """
+    parsed = messages.select(*keep, parse_payload(F.col("value")).alias("_v"))
+    return parsed.select(*keep, *[c.alias(n) for n, c in decode_fields(F.col("_v")).items()])
 
 
 def all_null(cols=POST_FIELDS) -> Column:
