@@ -289,7 +289,7 @@ BURST_REPOSTS_SQL = (
     f"FROM {_DECODED_MESSAGES} WHERE unique_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3"
 )
 CATEGORY_RUNNING_SQL = (
-    "SELECT day, category, messages, sum(messages) OVER (PARTITION BY category ORDER BY day ROWS UNBOUNDED PRECEDING) AS running_messages FROM "
+    "SELECT day, category, messages, CAST(sum(messages) OVER (PARTITION BY category ORDER BY day ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_messages FROM "
     '(SELECT CAST(DATE \'1970-01-01\' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS day, category, count(*) AS messages '
     f"FROM {_DECODED_MESSAGES} GROUP BY 1, 2)"
 )
