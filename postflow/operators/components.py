@@ -5,10 +5,12 @@ share a group. No pair list is ever built: each round every group takes the
 least label of its members and every item takes the least label of its
 groups, until no label changes. Labels start as the item itself, so each
 component ends up labelled by its least item. Group-level minima are partial
-aggregates (safe for a group holding a large share of all items); the join
-that hands a large group's label back to its members is split by adaptive
-skew-join handling. Every round's labels are checkpointed, so a lost executor
-never replays more than one round.
+aggregates (safe for a group holding a large share of all items). Handing a
+group's label back to its members joins on the group: members of hot groups
+(found once, bounded in number) are joined against a broadcast of those
+groups' labels, the rest with a shuffle join (see ``operators.skew``). Every
+round's labels are checkpointed, so a lost executor never replays more than
+one round.
 """
 
 from __future__ import annotations
@@ -16,19 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.skew import hot_keys, hot_split_join, split_by_hot
 from postflow.session import checkpointed
 
 
-def connected_components(memberships: DataFrame, item: str, group: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    memberships: DataFrame, item: str, group: str, max_rounds: int = 100, max_hot_keys: int = 10_000
+) -> DataFrame:
     """(item, component, component_size) for every item that appears in ``memberships``."""
     links = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).where(
         F.col("item").isNotNull() & F.col("grp").isNotNull()
     ).distinct()
     links = checkpointed(links)
+    hot = checkpointed(hot_keys(links, "grp", max_hot_keys))
+    links_hot, links_cold = (checkpointed(part) for part in split_by_hot(links, hot, "grp"))
     labels = checkpointed(links.select("item").distinct().withColumn("label", F.col("item")))
     for _ in range(max_rounds):
         group_min = links.join(labels, "item").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = links.join(group_min, "grp").groupBy("item").agg(F.min("glabel").alias("offer"))
+        hot_min = group_min.join(F.broadcast(hot), "grp", "left_semi")
+        handed = links_hot.join(F.broadcast(hot_min), "grp").unionByName(links_cold.join(group_min, "grp"))
+        offered = handed.groupBy("item").agg(F.min("glabel").alias("offer"))
         updated = labels.join(offered, "item", "left").select(
             "item",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
@@ -39,6 +48,6 @@ def connected_components(memberships: DataFrame, item: str, group: str, max_roun
         if updated.where("changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return hot_split_join(labels, sizes, "label", max_hot_keys=max_hot_keys).select(
         F.col("item"), F.col("label").alias("component"), "component_size"
     )

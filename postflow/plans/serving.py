@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.clean import clean_posts
 from postflow.operators.latest import latest_by_key
+from postflow.operators.skew import hot_split_join
 from postflow.operators.rows import where_computed
 from postflow.schema import CLEANED_FIELDS, SERVING_SCHEMA
 from postflow.session import run_folder
@@ -58,7 +59,8 @@ def upsert_latest_from(serving: DataFrame, messages: DataFrame) -> DataFrame:
     )
     # Cleaning is row by row, so the winner can be picked before it is cleaned.
     winners = clean_posts(latest_by_key(decoded, ["unique_id"], list(MESSAGE_ORDER)), "raw")
-    untouched = serving.join(winners.select("unique_id"), on="unique_id", how="left_anti")
+    # One post id may hold many serving rows: its rows are matched against a bounded broadcast.
+    untouched = hot_split_join(serving, winners.select("unique_id"), "unique_id", "left_anti")
     return untouched.select(*CLEANED_FIELDS).unionByName(winners)
 
 

@@ -132,3 +132,19 @@ def test_similar_pairs_against_brute_force(spark):
             want[tuple(sorted((ka, kb)))] = j
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_hot_split_join_equals_plain_join(spark):
+    from postflow.operators.skew import hot_keys, hot_split_join
+
+    # Made-up rows: key "hot" holds a third of all rows, one key is NULL.
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [(f"k{i % 200}", i) for i in range(600)] + [(None, 1)],
+        "k string, v int",
+    )
+    small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k7", "B"), ("zz", "C")], "k string, label string")
+    assert [r.k for r in hot_keys(big, "k", max_hot_keys=10).collect()] == ["hot"]
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        got = sorted(map(repr, hot_split_join(big, small, "k", how, max_hot_keys=10).collect()))
+        want = sorted(map(repr, big.join(small, "k", how).collect()))
+        assert got == want, how
