@@ -274,6 +274,7 @@ LANDED_MESSAGES_SQL = (
     'SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType", '
     f'CAST(DATE \'1970-01-01\' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS ingest_date FROM {_DISTINCT_MESSAGES}'
 )
+FAN_OUT_SQL = f'SELECT "partition", "offset", true AS in_lake, true AS in_serving FROM {_DISTINCT_MESSAGES}'
 SERVING_STREAM_SQL = (
     'SELECT "partition", "offset", unique_id, "index" AS index_id, '
     + f"{_nullified('title')} AS title, category, {_nullified('description')} AS description, "
@@ -525,5 +526,6 @@ REFERENCE_SQL: dict[str, str] = dict(
         "append_serving_rows": APPENDED_SERVING_SQL,
         "upsert_serving_latest": UPSERTED_SERVING_SQL,
         "infer_lake_schema": LAKE_FIELD_TYPES_SQL,
+        "stream_fan_out_lake_and_serving": FAN_OUT_SQL,
     }
 )
