@@ -104,7 +104,3 @@ def finite(writer, checkpoint: str, name: str | None = None):
     """Configure a stream writer to process everything available now, with a durable checkpoint."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     return w.queryName(name) if name else w
-
-
-def all_rows(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns])

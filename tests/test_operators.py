@@ -148,3 +148,20 @@ def test_hot_split_join_equals_plain_join(spark):
         got = sorted(map(repr, hot_split_join(big, small, "k", how, max_hot_keys=10).collect()))
         want = sorted(map(repr, big.join(small, "k", how).collect()))
         assert got == want, how
+
+
+def test_split_valid_partitions_the_input(spark):
+    from postflow.operators.validate import split_valid
+
+    # Made-up payloads: one valid post, one with a wrong type, one broken.
+    good = (
+        '{"category": "c", "index": 1, "unique_id": "u", "title": "t", "description": "d", "follower_count": "1k", '
+        '"tag_list": "a", "is_image_or_video": "image", "image_src": "s", "downloaded": 0, "save_location": "/x"}'
+    )
+    rows = [(1, good), (2, good.replace('"index": 1', '"index": true')), (3, "{broken"), (4, None)]
+    df = spark.createDataFrame(rows, "id int, body string")
+    accepted, rejected = split_valid(df, "body", ["id"])
+    assert [r.id for r in accepted.collect()] == [1]
+    assert accepted.first().unique_id == "u"
+    got = {r.id: r.reasons for r in rejected.collect()}
+    assert got == {2: ["type:index"], 3: ["malformed"], 4: ["malformed"]}
