@@ -63,16 +63,22 @@ def topic_glob(root: str) -> str:
 
 
 def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message; state for a message is kept ``delay`` past its time."""
+    """Drop redelivered copies of a message; state for a message is kept ``delay`` past its time.
+
+    ``delay`` must exceed how late a message can arrive by event time (its
+    create time against the newest create time already seen): a message
+    later than that is dropped as a copy would be. The state holds the
+    positions of the messages of the last ``delay`` of event time.
+    """
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
 # ---- landing the raw topic -------------------------------------------------
 
 
-def land_raw_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
+def land_raw_stream(stream: DataFrame, path: str, checkpoint: str, dedup_delay: str = DEDUP_DELAY) -> None:
     """Store every message uncleaned, once, with its envelope, partitioned by UTC ingest date."""
-    landed = deduplicated(stream).withColumn("ingest_date", utc_date(F.col("timestamp")))
+    landed = deduplicated(stream, dedup_delay).withColumn("ingest_date", utc_date(F.col("timestamp")))
     writer = landed.writeStream.format("parquet").partitionBy("ingest_date").option("path", path)
     run_available(finite(writer, checkpoint).start())
 
@@ -101,7 +107,11 @@ def stream_topic_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_to_serving_stream(
-    stream: DataFrame, table: str, checkpoint: str, jdbc: dict[str, str] | None = None
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    jdbc: dict[str, str] | None = None,
+    dedup_delay: str = DEDUP_DELAY,
 ) -> None:
     """Decode and clean each distinct message and append it once to the serving table.
 
@@ -110,7 +120,7 @@ def clean_to_serving_stream(
     so rows keep partition and offset for readers to drop replays. Without it
     the table is a Parquet folder written by Spark's exactly-once file sink.
     """
-    rows = serving_rows_from(deduplicated(stream))
+    rows = serving_rows_from(deduplicated(stream, dedup_delay))
     if jdbc:
         options = dict(jdbc)
         url, dbtable = options.pop("url"), options.pop("dbtable")
