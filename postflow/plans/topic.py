@@ -12,7 +12,7 @@ from postflow.operators.latest import earliest_by_key, latest_by_key
 from postflow.operators.rows import bernoulli_sample, where_computed
 from postflow.operators.sequences import change_versions, prior_running_max
 from postflow.operators.validate import with_validation, write_validated
-from postflow.session import run_folder
+from postflow.session import checkpointed, run_folder
 from postflow.schema import ENVELOPE_COLUMNS, MESSAGE_ID, POST_FIELDS
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table
@@ -141,7 +141,8 @@ def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_change_history_from(messages: DataFrame, chunk_seconds: int = 600) -> DataFrame:
-    posts = decoded_posts(messages)
+    # The versioning reads the posts in several branches: decode them once, durably.
+    posts = checkpointed(decoded_posts(messages))
     content = F.struct(*[F.col(f) for f in POST_FIELDS if f != "unique_id"])
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
     versioned = change_versions(posts, "unique_id", list(MESSAGE_ORDER), content, chunk)
