@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.timeparts import utc_date, utc_hour
+from postflow.functions.timeparts import utc_date
 from postflow.operators.validate import with_validation
 from postflow.session import run_folder
 from postflow.sources.tables import table_path
 from postflow.sources.topic import decode_messages, file_topic_stream
 from postflow.streaming.sinks import epoch_writer, finite, read_keyed, run_available
-from postflow.streaming.topic_jobs import LANDED_SCHEMA, land_raw_stream, topic_glob
+from postflow.streaming.topic_jobs import DEDUP_DELAY, LANDED_SCHEMA, land_raw_stream, topic_glob
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -95,13 +95,23 @@ BURST_SCHEMA = T.StructType(
 )
 
 
-def stream_burst_reposts(spark: SparkSession, root: str, min_messages: int = 3) -> DataFrame:
-    """Post ids with at least ``min_messages`` distinct messages within one UTC clock hour."""
+def stream_burst_reposts(
+    spark: SparkSession, root: str, min_messages: int = 3, late_delay: str = DEDUP_DELAY
+) -> DataFrame:
+    """Post ids with at least ``min_messages`` distinct messages within one UTC clock hour.
+
+    Counts are kept per event-time hour window; a window's state is dropped
+    once the watermark (``late_delay`` behind the newest message) passes it.
+    """
     folder = run_folder(spark, "stream_burst_reposts")
-    decoded = decode_messages(_landed_stream(spark, root, folder), keep=("timestamp",))
-    counts = decoded.where(F.col("unique_id").isNotNull()).groupBy(
-        "unique_id", utc_hour(F.col("timestamp")).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("messages"))
+    landed = _landed_stream(spark, root, folder).withWatermark("timestamp", late_delay)
+    decoded = decode_messages(landed, keep=("timestamp",))
+    counts = (
+        decoded.where(F.col("unique_id").isNotNull())
+        .groupBy("unique_id", F.window("timestamp", "1 hour"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .select("unique_id", F.col("window.start").alias("hour"), "messages")
+    )
     _upsert(counts, f"{folder}/state", f"{folder}/checkpoint")
     table = read_keyed(spark, f"{folder}/state", ["unique_id", "hour"], BURST_SCHEMA)
     return table.where(F.col("messages") >= min_messages)
@@ -151,17 +161,22 @@ MINUTE_SCHEMA = T.StructType(
 )
 
 
-def acceptance_per_minute_stream(requests: DataFrame) -> DataFrame:
-    """Per UTC minute: all requests, routed ones, and how many of those validation accepts or rejects."""
+def acceptance_per_minute_stream(requests: DataFrame, late_delay: str = DEDUP_DELAY) -> DataFrame:
+    """Per UTC minute: all requests, routed ones, and how many of those validation accepts or rejects.
+
+    Minute windows are event-time windows on ``received_at``; their state is
+    dropped once the watermark (``late_delay`` behind the newest request) passes.
+    """
     routed = (F.col("method") == "POST") & (F.col("path") == "/pin/")
-    checked = with_validation(requests, "body", ["received_at", "method", "path"])
-    minute = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 60) * 60)
-    return checked.groupBy(minute.alias("minute")).agg(
+    timed = requests.withWatermark("received_at", late_delay)
+    checked = with_validation(timed, "body", ["received_at", "method", "path"])
+    counts = checked.groupBy(F.window("received_at", "1 minute")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(routed).alias("routed"),
         F.count_if(routed & F.col("accepted")).alias("accepted"),
         F.count_if(routed & ~F.col("accepted")).alias("rejected"),
     )
+    return counts.select(F.col("window.start").alias("minute"), "requests", "routed", "accepted", "rejected")
 
 
 def stream_api_acceptance_per_minute(spark: SparkSession, root: str) -> DataFrame:
