@@ -25,7 +25,7 @@ from postflow.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LAKE_OBJECT_SCHEM
 from postflow.session import run_folder
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table, table_path
-from postflow.sources.topic import file_topic_stream, resume_points, write_file_topic
+from postflow.sources.topic import distinct_messages, file_topic_stream, resume_points, write_file_topic
 from postflow.sources.jdbc import append as jdbc_append
 from postflow.streaming.sinks import finite, read_epochs, run_available
 
@@ -62,21 +62,26 @@ def topic_glob(root: str) -> str:
     return table_path(root, "pin_messages").replace(".parquet", ".[p]arquet")
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def deduplicated(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
     """Drop redelivered copies of a message; state for a message is kept ``delay`` past its time.
 
-    ``delay`` must exceed how late a message can arrive by event time (its
-    create time against the newest create time already seen): a message
-    later than that is dropped as a copy would be. The state holds the
-    positions of the messages of the last ``delay`` of event time.
+    Copies appear when a dump of the topic is replayed; a Kafka source
+    delivers each offset once to a query, so pass ``delay=None`` there (or
+    for any copy-free source) and no state is kept. ``delay`` must exceed
+    how far behind the newest create time already seen a message can
+    arrive: a message later than that is dropped as a copy would be, so
+    sources read out of time order (replays admitted a few files at a time)
+    must be made copy-free first and read with ``delay=None``.
     """
+    if delay is None:
+        return stream
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
 # ---- landing the raw topic -------------------------------------------------
 
 
-def land_raw_stream(stream: DataFrame, path: str, checkpoint: str, dedup_delay: str = DEDUP_DELAY) -> None:
+def land_raw_stream(stream: DataFrame, path: str, checkpoint: str, dedup_delay: str | None = DEDUP_DELAY) -> None:
     """Store every message uncleaned, once, with its envelope, partitioned by UTC ingest date."""
     landed = deduplicated(stream, dedup_delay).withColumn("ingest_date", utc_date(F.col("timestamp")))
     writer = landed.writeStream.format("parquet").partitionBy("ingest_date").option("path", path)
@@ -111,7 +116,7 @@ def clean_to_serving_stream(
     table: str,
     checkpoint: str,
     jdbc: dict[str, str] | None = None,
-    dedup_delay: str = DEDUP_DELAY,
+    dedup_delay: str | None = DEDUP_DELAY,
 ) -> None:
     """Decode and clean each distinct message and append it once to the serving table.
 
@@ -149,9 +154,13 @@ def stream_backlog_rate_limited(spark: SparkSession, root: str, max_offsets_per_
     """First start of the cleaning stream on a full topic, at most ``max_offsets_per_batch`` per micro-batch."""
     folder = run_folder(spark, "stream_backlog_rate_limited")
     per_file = max(1, min(max_offsets_per_batch, 1000))
-    write_file_topic(read_table(spark, root, "pin_messages"), f"{folder}/topic", per_file)
+    # The replayed topic holds each message once, like a Kafka log, so the
+    # bounded micro-batches need no event-time de-duplication and cannot drop
+    # a message because the batches are not in time order.
+    topic = distinct_messages(read_table(spark, root, "pin_messages"))
+    write_file_topic(topic, f"{folder}/topic", per_file)
     stream = file_topic_stream(spark, f"{folder}/topic", max_files_per_trigger=max(1, max_offsets_per_batch // per_file))
-    clean_to_serving_stream(stream, f"{folder}/serving", f"{folder}/checkpoint")
+    clean_to_serving_stream(stream, f"{folder}/serving", f"{folder}/checkpoint", dedup_delay=None)
     return read_serving(spark, f"{folder}/serving")
 
 

@@ -57,3 +57,21 @@ def test_late_message_does_not_replace_newer_winner(spark):
     stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(topic)
     cleaned = topic_jobs.drain_then_clean_from(spark, stream, lake, f"{folder}/drain").collect()
     assert [(r.unique_id, r.title) for r in cleaned] == [("A", "new")]
+
+
+def test_rate_limited_backlog_runs_in_bounded_batches(spark, data_dir):
+    import os
+
+    from postflow.sources.topic import distinct_messages, file_topic_stream, write_file_topic
+
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    messages = distinct_messages(spark.read.parquet(f"{data_dir}/sf0.01/pin_messages.parquet"))
+    write_file_topic(messages, f"{folder}/topic", offsets_per_file=100, files=4)
+    stream = file_topic_stream(spark, f"{folder}/topic", max_files_per_trigger=5)
+    topic_jobs.clean_to_serving_stream(stream, f"{folder}/limited", f"{folder}/checkpoint-limited", dedup_delay=None)
+    batches = [f for f in os.listdir(f"{folder}/checkpoint-limited/commits") if f.isdigit()]
+    assert len(batches) >= -(-messages.count() // 500)
+    unlimited = file_topic_stream(spark, f"{folder}/topic")
+    topic_jobs.clean_to_serving_stream(unlimited, f"{folder}/all", f"{folder}/checkpoint-all", dedup_delay=None)
+    limited_rows = sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/limited").collect()))
+    assert limited_rows == sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/all").collect()))
