@@ -127,6 +127,10 @@ def validate_post(v: Column) -> Column:
     ``reasons`` is sorted and empty exactly when the payload is accepted; ``post``
     is NULL for rejected payloads. A NULL ``v`` (NULL, empty or invalid JSON) is
     'malformed', any other non-object is 'not_object'.
+
+    This single expression repeats each field's type test in several
+    branches; over DataFrames use ``operators.validate.with_validation``,
+    which computes every field and type once in staged projections.
     """
     checks = {name: _field_check(v, name) for name in POST_FIELDS}
     field_reasons = F.array_compact(F.array(*[r for r, _ in checks.values()]))
