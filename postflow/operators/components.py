@@ -1,16 +1,16 @@
-"""Connected components of items linked through shared group keys.
-
-Links are given as memberships (item, group): two items are linked when they
-share a group. No pair list is ever built: each round every group takes the
-least label of its members and every item takes the least label of its
-groups, until no label changes. Labels start as the item itself, so each
-component ends up labelled by its least item. Group-level minima are partial
-aggregates (safe for a group holding a large share of all items). Handing a
-group's label back to its members joins on the group: members of hot groups
-(found once, bounded in number) are joined against a broadcast of those
-groups' labels, the rest with a shuffle join (see ``operators.skew``). Every
-round's labels are checkpointed, so a lost executor never replays more than
-one round.
+"""Connected components of items linked in pairs or through shared group keys.
+
+Links are contracted with alternating star steps. A large-star step hangs every
+larger neighbour of an item on the least item it knows; a small-star step hangs
+its smaller neighbours there. Distances at least halve in practice, so a chain
+of n items needs about log(n) rounds, and the loop ends only when the links no
+longer change: every item then points at the least item of its component.
+
+Minima per item are partial aggregates, and handing a minimum back to the
+neighbours is a plain join whose result is shuffled again, which adaptive
+execution may split when one item holds a large share of the links. Every
+round's links are checkpointed, so a lost executor never replays more than one
+round.
 """
 
 from __future__ import annotations
@@ -18,35 +18,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.skew import hot_keys, hot_split_join, split_by_hot
+from postflow.operators.skew import hot_split_join
 from postflow.session import checkpointed
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links (hi, lo) with hi > lo."""
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.min(F.least("hi", "lo")).alias("least"))
+    # Seen from each item: its larger neighbours move to the least item around it.
+    large = (
+        both.where(F.col("lo") > F.col("hi"))
+        .join(least, "hi")
+        .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+        .distinct()
+    )
+    parent = large.groupBy("hi").agg(F.min("lo").alias("least"))
+    siblings = (
+        large.join(parent, "hi")
+        .where(F.col("lo") > F.col("least"))
+        .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    )
+    return siblings.unionByName(parent.select("hi", F.col("least").alias("lo"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """Changes whenever the set of links does."""
+    mark = F.xxhash64("hi", "lo")
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(mark), F.bit_xor(F.xxhash64(mark))).first()
+    return tuple(row)
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(item, component) for every item linked to another one; component is its least item.
+
+    ``links`` holds undirected pairs in any order; repeated pairs, pairs of one
+    item with itself and pairs with a NULL side are ignored.
+    """
+    a, b = F.col(left), F.col(right)
+    edges = checkpointed(
+        links.where(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
+    )
+    before = _state(edges)
+    while before[0]:
+        edges = checkpointed(_stars(edges))
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    heads = edges.select("lo").distinct().select(F.col("lo").alias("item"), F.col("lo").alias("component"))
+    return edges.select(F.col("hi").alias("item"), F.col("lo").alias("component")).unionByName(heads)
+
+
 def connected_components(
-    memberships: DataFrame, item: str, group: str, max_rounds: int = 100, max_hot_keys: int = 10_000
+    memberships: DataFrame, item: str, group: str, max_hot_keys: int = 10_000
 ) -> DataFrame:
-    """(item, component, component_size) for every item that appears in ``memberships``."""
-    links = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).where(
-        F.col("item").isNotNull() & F.col("grp").isNotNull()
-    ).distinct()
-    links = checkpointed(links)
-    hot = checkpointed(hot_keys(links, "grp", max_hot_keys))
-    links_hot, links_cold = (checkpointed(part) for part in split_by_hot(links, hot, "grp"))
-    labels = checkpointed(links.select("item").distinct().withColumn("label", F.col("item")))
-    for _ in range(max_rounds):
-        group_min = links.join(labels, "item").groupBy("grp").agg(F.min("label").alias("glabel"))
-        hot_min = group_min.join(F.broadcast(hot), "grp", "left_semi")
-        handed = links_hot.join(F.broadcast(hot_min), "grp").unionByName(links_cold.join(group_min, "grp"))
-        offered = handed.groupBy("item").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "item", "left").select(
-            "item",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = checkpointed(updated)
-        labels = updated.select("item", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
+    """(item, component, component_size) for every item that appears in ``memberships``.
+
+    Two items are linked when they share a group; each member is linked to the
+    least member of its group, so no pair list is built.
+    """
+    members = checkpointed(
+        memberships.select(F.col(item).alias("item"), F.col(group).alias("grp"))
+        .where(F.col("item").isNotNull() & F.col("grp").isNotNull())
+        .distinct()
+    )
+    heads = members.groupBy("grp").agg(F.min("item").alias("head"))
+    links = hot_split_join(members, heads, "grp", max_hot_keys=max_hot_keys)
+    linked = linked_components(links, "item", "head")
+    labels = checkpointed(
+        members.select("item")
+        .distinct()
+        .join(linked, "item", "left")
+        .select("item", F.coalesce("component", "item").alias("label"))
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return hot_split_join(labels, sizes, "label", max_hot_keys=max_hot_keys).select(
         F.col("item"), F.col("label").alias("component"), "component_size"
