@@ -27,11 +27,18 @@ def json_string_literal(text: Column) -> Column:
     return F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1)
 
 
+def _ascii_text(json: Column) -> Column:
+    """JSON text with its non-ASCII characters as \\u escapes and all else unchanged."""
+    # Writing it as a string escapes those characters, and quotes and backslashes once more: that is taken back.
+    literal = json_string_literal(json)
+    return F.regexp_replace(F.substring(literal, F.lit(2), F.length(literal) - 2), r'\\(["\\])', "$1")
+
+
 def _variant_value_json(value: Column) -> Column:
     return F.when(
         F.schema_of_variant(value) == "STRING",
         json_string_literal(F.variant_get(value, "$", "string")),
-    ).otherwise(F.to_json(value))
+    ).otherwise(_ascii_text(F.to_json(value)))
 
 
 def indented_variant_object(v: Column) -> Column:

@@ -4,19 +4,16 @@ A payload is parsed once into a VARIANT; every field is then read from the
 variant, so the JSON text is never parsed twice and the whole path stays in
 the JVM.
 
-Two rules are offered:
-
-* ``decode_post`` is lenient ("post decoding"): string fields keep a JSON
-  string and turn any other JSON value into its JSON text, integer fields take
-  only JSON integers that fit a 32-bit INT, anything missing becomes NULL.
-* ``validate_post`` is the strict contract of the publishing API: all 11
-  fields present and non-null, strings are JSON strings, integers are JSON
-  integers or digit strings that fit INT. It returns the sorted list of
-  reasons a payload is rejected, and the typed fields when it is accepted.
+``decode_post`` is lenient: string fields keep a JSON string and turn any other
+JSON value into its JSON text, integer fields take only JSON integers that fit
+a 32-bit INT, anything missing becomes NULL. The strict rule of the publishing
+API is ``operators.validate.with_validation``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +21,11 @@ from pyspark.sql import types as T
 from postflow.schema import INT_FIELDS, POST_FIELDS
 
 # Optional minus sign and ASCII digits: the only text accepted for an integer field.
-_DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^-?[0-9]+\z"
+
+# Follows the text inside an array, so that text which goes on after its first value is noticed.
+# New in every session: no payload can contain it.
+_LAST = uuid.uuid4().hex
 
 
 def _col(c: Column | str) -> Column:
@@ -32,9 +33,18 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_payload(value: Column | str) -> Column:
-    """Parse message bytes or text into a VARIANT; NULL when it is not valid JSON."""
-    c = _col(value)
-    return F.try_parse_json(c.cast(T.StringType()))
+    """Parse message bytes or text into a VARIANT; NULL when it is not one valid JSON value.
+
+    Text after the value makes it invalid, and so does a key that an object repeats.
+    """
+    text = _col(value).cast(T.StringType())
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    # A lambda variable, so that the text is parsed once for both elements.
+    whole = F.transform(
+        F.array(parsed),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _LAST, F.variant_get(v, "$[0]", "variant")),
+    )
+    return whole[0]
 
 
 def field(v: Column, name: str) -> Column:
@@ -42,25 +52,12 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$['{name}']", "variant")
 
 
-def json_kind(f: Column) -> Column:
-    """Classify a VARIANT value: absent, null, string, integer, number, boolean, object, array."""
-    s = F.schema_of_variant(f)
-    return (
-        F.when(f.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(f), F.lit("null"))
-        .when(s == "STRING", F.lit("string"))
-        .when((s == "BIGINT") | s.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("integer"))
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("number"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-
-
 def is_integer_schema(schema: Column) -> Column:
-    """True for the VARIANT schema of a JSON integer literal (BIGINT, or a scale-0 DECIMAL when too large)."""
-    return schema.rlike(r"^(BIGINT|DECIMAL\([0-9]+,0\))$")
+    """True for the VARIANT schema of a JSON integer literal: BIGINT, or a DECIMAL without fraction beyond 64 bits.
+
+    Shorter decimals without fraction come from literals such as 1.0.
+    """
+    return schema.rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z")
 
 
 def is_object(v: Column) -> Column:
@@ -88,57 +85,3 @@ def decode_fields(v: Column) -> dict[str, Column]:
 def decode_post(v: Column) -> Column:
     """Post decoding as one struct of the 11 typed fields (fields NULL when not an object)."""
     return F.struct(*[c.alias(n) for n, c in decode_fields(v).items()])
-
-
-def _field_check(v: Column, name: str) -> tuple[Column, Column]:
-    """(reason or NULL, typed value or NULL) for one field under the strict contract."""
-    f = field(v, name)
-    kind = json_kind(f)
-    if name in INT_FIELDS:
-        as_int = F.try_variant_get(f, "$", "int")
-        text = F.try_variant_get(f, "$", "string")
-        from_text = text.try_cast("int")
-        reason = (
-            F.when(kind == "absent", F.lit(f"missing:{name}"))
-            .when(kind == "null", F.lit(f"null:{name}"))
-            .when(kind == "integer", F.when(as_int.isNull(), F.lit(f"range:{name}")))
-            .when(
-                kind == "string",
-                F.when(~text.rlike(_DIGITS), F.lit(f"type:{name}")).when(
-                    from_text.isNull(), F.lit(f"range:{name}")
-                ),
-            )
-            .otherwise(F.lit(f"type:{name}"))
-        )
-        value = F.when(kind == "integer", as_int).when(kind == "string", from_text)
-        return reason, value
-    reason = (
-        F.when(kind == "absent", F.lit(f"missing:{name}"))
-        .when(kind == "null", F.lit(f"null:{name}"))
-        .when(kind != "string", F.lit(f"type:{name}"))
-    )
-    return reason, F.try_variant_get(f, "$", "string")
-
-
-def validate_post(v: Column) -> Column:
-    """Strict validation of a parsed payload.
-
-    Returns ``struct<accepted: boolean, reasons: array<string>, post: struct<11 fields>>``.
-    ``reasons`` is sorted and empty exactly when the payload is accepted; ``post``
-    is NULL for rejected payloads. A NULL ``v`` (NULL, empty or invalid JSON) is
-    'malformed', any other non-object is 'not_object'.
-
-    This single expression repeats each field's type test in several
-    branches; over DataFrames use ``operators.validate.with_validation``,
-    which computes every field and type once in staged projections.
-    """
-    checks = {name: _field_check(v, name) for name in POST_FIELDS}
-    field_reasons = F.array_compact(F.array(*[r for r, _ in checks.values()]))
-    reasons = (
-        F.when(v.isNull(), F.array(F.lit("malformed")))
-        .when(~is_object(v), F.array(F.lit("not_object")))
-        .otherwise(F.array_sort(field_reasons))
-    )
-    accepted = F.size(reasons) == 0
-    post = F.when(accepted, F.struct(*[val.alias(n) for n, (_, val) in checks.items()]))
-    return F.struct(accepted.alias("accepted"), reasons.alias("reasons"), post.alias("post"))

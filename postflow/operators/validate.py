@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.payload import field, is_integer_schema, parse_payload
+from postflow.functions.payload import DIGITS, field, is_integer_schema, parse_payload
 from postflow.operators.rows import where_computed
 from postflow.schema import INT_FIELDS, POST_FIELDS
 
-_DIGITS = r"^-?[0-9]+$"
-
 
 def _reason_and_value(name: str) -> tuple[Column, Column]:
     f, s = F.col(f"_f_{name}"), F.col(f"_s_{name}")
@@ -35,7 +33,7 @@ def _reason_and_value(name: str) -> tuple[Column, Column]:
             F.when(absent, F.lit(f"missing:{name}"))
             .when(null, F.lit(f"null:{name}"))
             .when(integer, F.when(as_int.isNull(), F.lit(f"range:{name}")))
-            .when(s == "STRING", F.when(~text.rlike(_DIGITS), F.lit(f"type:{name}")).when(from_text.isNull(), F.lit(f"range:{name}")))
+            .when(s == "STRING", F.when(~text.rlike(DIGITS), F.lit(f"type:{name}")).when(from_text.isNull(), F.lit(f"range:{name}")))
             .otherwise(F.lit(f"type:{name}"))
         )
         value = F.when(integer, as_int).when(s == "STRING", from_text)

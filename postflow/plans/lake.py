@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.payload import decode_fields, field, is_integer_schema, object_entries
+from postflow.functions.payload import DIGITS, decode_fields, field, is_integer_schema, object_entries
 from postflow.operators.clean import clean_posts
 from postflow.operators.rows import where_computed
 from postflow.schema import INT_FIELDS
 from postflow.sources.lake import current_versions, post_documents, stray_objects, with_parsed_body
 from postflow.sources.tables import read_table
 
-_DIGITS = r"^-?[0-9]+$"
-
 
 def lenient_int(v: Column, name: str) -> Column:
     """A JSON integer, or a digit string, that fits a 32-bit INT; NULL for anything else."""
@@ -22,7 +20,7 @@ def lenient_int(v: Column, name: str) -> Column:
     schema = F.schema_of_variant(f)
     text = F.try_variant_get(f, "$", "string")
     return F.when(is_integer_schema(schema), F.try_variant_get(f, "$", "int")).when(
-        (schema == "STRING") & text.rlike(_DIGITS), text.try_cast("int")
+        (schema == "STRING") & text.rlike(DIGITS), text.try_cast("int")
     )
 
 

@@ -150,8 +150,14 @@ def preview_cleaned_posts(spark: SparkSession, root: str, n: int = 20) -> DataFr
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Write a columnar table partitioned by ``by``; a rerun replaces the folder's content."""
-    df.write.mode("overwrite").partitionBy(by).parquet(path)
+    """Write a columnar table partitioned by ``<by>_key``; a rerun replaces the folder's content.
+
+    Folder names cannot tell an empty text from NULL, so ``by`` itself stays in
+    the files and the folders are named by a copy with a leading ``=``, which
+    NULL lacks. A filter on that copy prunes folders.
+    """
+    key = F.coalesce(F.concat(F.lit("="), F.col(by)), F.lit("none"))
+    df.withColumn(f"{by}_key", key).write.mode("overwrite").partitionBy(f"{by}_key").parquet(path)
 
 
 def write_cleaned_partitioned(spark: SparkSession, root: str) -> DataFrame:

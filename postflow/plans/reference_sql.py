@@ -200,6 +200,20 @@ HOT_POSTS_SQL = (
     "WHERE unique_id IS NOT NULL GROUP BY unique_id HAVING count(*) >= 0.01 * (SELECT total FROM n)"
 )
 _ALL_NULL = " AND ".join(f"{_q(f)} IS NULL" for f in POST_FIELDS)
+MEDIA_MIX_SQL = (
+    "SELECT category, date_trunc('hour', timestamp) AS hour, count(*) AS messages, "
+    "count(*) FILTER (is_image_or_video = 'image') / count(*) AS image_share, "
+    f"count(*) FILTER (is_image_or_video = 'video') / count(*) AS video_share FROM {_DECODED_MESSAGES} GROUP BY 1, 2"
+)
+SERVING_REPLAYS_SQL = (
+    "WITH m AS (SELECT partition, \"offset\", count(*) AS n FROM served_messages GROUP BY 1, 2) "
+    "SELECT partition, sum(n)::BIGINT AS served_rows, count(*) AS messages, count(*) FILTER (n > 1) AS repeated_messages, "
+    "sum(n - 1)::BIGINT AS repeated_rows, max(n) AS most_copies FROM m GROUP BY 1"
+)
+COMPACTED_CHANGES_SQL = (
+    "SELECT DISTINCT c.* FROM serving_changes c JOIN (SELECT unique_id, max(epoch) AS epoch FROM serving_changes GROUP BY 1) "
+    "USING (unique_id, epoch)"
+)
 HOURLY_VOLUME_SQL = (
     'SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, count(*) AS messages, '
     f"count(DISTINCT unique_id) AS posts, count(*) FILTER (WHERE {_ALL_NULL}) AS undecodable "
@@ -488,6 +502,9 @@ REFERENCE_SQL: dict[str, str] = dict(
         "stream_latest_post_state": LATEST_POST_SQL,
         "hot_post_detection": HOT_POSTS_SQL,
         "hourly_message_volume": HOURLY_VOLUME_SQL,
+        "category_hourly_media_mix": MEDIA_MIX_SQL,
+        "serving_replay_duplicates": SERVING_REPLAYS_SQL,
+        "lake_compaction": COMPACTED_CHANGES_SQL,
         "daily_new_posts_by_category": DAILY_NEW_POSTS_SQL,
         "follower_growth_per_post": FOLLOWER_GROWTH_SQL,
         "post_change_history": POST_HISTORY_SQL,

@@ -71,7 +71,10 @@ def derive_lake_object_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_post_by_id_from(messages: DataFrame) -> DataFrame:
-    posts = decoded_posts(messages)
+    # Copies cannot change which message is the latest, so they need not be dropped first.
+    posts = where_computed(
+        decode_messages(messages, keep=("timestamp", "partition", "offset")), F.col("unique_id").isNotNull()
+    )
     latest = latest_by_key(
         posts.select("unique_id", "timestamp", "partition", "offset", "title", "follower_count"),
         ["unique_id"],
@@ -96,6 +99,17 @@ def hot_post_detection(spark: SparkSession, root: str, min_share: float = 0.01)
     return hot.withColumn("share", F.col("messages") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
+def category_hourly_media_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and UTC hour: distinct messages, and the shares of images and videos among them."""
+    media = F.col("is_image_or_video")
+    hours = decoded_distinct(_messages(spark, root)).groupBy("category", utc_hour(F.col("timestamp")).alias("hour"))
+    return hours.agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count_if(media == "image") / F.count(F.lit(1))).alias("image_share"),
+        (F.count_if(media == "video") / F.count(F.lit(1))).alias("video_share"),
+    )
+
+
 def hourly_message_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC hour: messages, distinct post ids and undecodable payloads."""
     decoded = decode_messages(_messages(spark, root), keep=(*MESSAGE_ID, "timestamp"))

@@ -75,6 +75,16 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.St
     return latest_by_key(log, list(keys), ["epoch"]).select(*[f.name for f in schema.fields])
 
 
+def read_summed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Totals of a table of counts written by ``epoch_writer``: one row per key, all other columns summed.
+
+    A replayed micro-batch writes the same counts again; they are taken once per epoch and key.
+    """
+    once = read_epochs(spark, path, schema).dropDuplicates(["epoch", *keys])
+    sums = [F.sum(f.name).alias(f.name) for f in schema.fields if f.name not in keys]
+    return once.groupBy(*keys).agg(*sums).select(*[f.name for f in schema.fields])
+
+
 def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> int | None:
     """Write the current content up to the latest written epoch as a snapshot; returns that epoch."""
     upto = read_epochs(spark, path, schema).agg(F.max("epoch")).first()[0]

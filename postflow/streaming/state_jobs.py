@@ -5,22 +5,25 @@ Each job lands the topic once into the raw lake (de-duplicated, see
 second stream with one stateful operator in update mode. Every micro-batch's
 updated rows are upserted into a keyed table (``sinks.epoch_writer``); the
 job returns the table's current content. State and offsets survive restarts
-through the checkpoint, and late messages count fully.
+through the checkpoint, and late messages count fully. Counts that can be added
+up keep no state at all: each micro-batch stores its own, and reading sums them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.functions.timeparts import utc_date
+from postflow.functions.timeparts import utc_date, utc_hour
 from postflow.operators.validate import with_validation
 from postflow.session import run_folder
 from postflow.sources.tables import table_path
 from postflow.sources.topic import decode_messages, file_topic_stream
-from postflow.streaming.sinks import epoch_writer, finite, read_keyed, run_available
-from postflow.streaming.topic_jobs import DEDUP_DELAY, LANDED_SCHEMA, land_raw_stream, topic_glob
+from postflow.streaming.sinks import epoch_writer, finite, read_keyed, read_summed, run_available
+from postflow.streaming.topic_jobs import LANDED_SCHEMA, land_raw_stream, topic_glob
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -35,6 +38,16 @@ def _upsert(updates: DataFrame, table: str, checkpoint: str) -> None:
     run_available(finite(writer, checkpoint).start())
 
 
+def _add_up(rows: DataFrame, count: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
+    """Append each micro-batch's own counts to ``table``; ``sinks.read_summed`` adds them up.
+
+    The stream keeps no state, so no row can be too late to count.
+    """
+    write = epoch_writer(table)
+    writer = rows.writeStream.foreachBatch(lambda batch, epoch_id: write(count(batch), epoch_id))
+    run_available(finite(writer, checkpoint).start())
+
+
 def latest_state_stream(messages: DataFrame) -> DataFrame:
     """Per post id, the message with the greatest (timestamp, partition, offset) seen so far."""
     decoded = decode_messages(messages, keep=MESSAGE_ORDER).where(F.col("unique_id").isNotNull())
@@ -95,25 +108,21 @@ BURST_SCHEMA = T.StructType(
 )
 
 
-def stream_burst_reposts(
-    spark: SparkSession, root: str, min_messages: int = 3, late_delay: str = DEDUP_DELAY
-) -> DataFrame:
-    """Post ids with at least ``min_messages`` distinct messages within one UTC clock hour.
-
-    Counts are kept per event-time hour window; a window's state is dropped
-    once the watermark (``late_delay`` behind the newest message) passes it.
-    """
-    folder = run_folder(spark, "stream_burst_reposts")
-    landed = _landed_stream(spark, root, folder).withWatermark("timestamp", late_delay)
-    decoded = decode_messages(landed, keep=("timestamp",))
-    counts = (
+def messages_per_hour(messages: DataFrame) -> DataFrame:
+    """Per post id and UTC clock hour: how many messages."""
+    decoded = decode_messages(messages, keep=("timestamp",))
+    return (
         decoded.where(F.col("unique_id").isNotNull())
-        .groupBy("unique_id", F.window("timestamp", "1 hour"))
+        .groupBy("unique_id", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("messages"))
-        .select("unique_id", F.col("window.start").alias("hour"), "messages")
     )
-    _upsert(counts, f"{folder}/state", f"{folder}/checkpoint")
-    table = read_keyed(spark, f"{folder}/state", ["unique_id", "hour"], BURST_SCHEMA)
+
+
+def stream_burst_reposts(spark: SparkSession, root: str, min_messages: int = 3) -> DataFrame:
+    """Post ids with at least ``min_messages`` distinct messages within one UTC clock hour."""
+    folder = run_folder(spark, "stream_burst_reposts")
+    _add_up(_landed_stream(spark, root, folder), messages_per_hour, f"{folder}/counts", f"{folder}/checkpoint")
+    table = read_summed(spark, f"{folder}/counts", ["unique_id", "hour"], BURST_SCHEMA)
     return table.where(F.col("messages") >= min_messages)
 
 
@@ -161,22 +170,16 @@ MINUTE_SCHEMA = T.StructType(
 )
 
 
-def acceptance_per_minute_stream(requests: DataFrame, late_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Per UTC minute: all requests, routed ones, and how many of those validation accepts or rejects.
-
-    Minute windows are event-time windows on ``received_at``; their state is
-    dropped once the watermark (``late_delay`` behind the newest request) passes.
-    """
+def acceptance_per_minute(requests: DataFrame) -> DataFrame:
+    """Per UTC minute: all requests, routed ones, and how many of those validation accepts or rejects."""
     routed = (F.col("method") == "POST") & (F.col("path") == "/pin/")
-    timed = requests.withWatermark("received_at", late_delay)
-    checked = with_validation(timed, "body", ["received_at", "method", "path"])
-    counts = checked.groupBy(F.window("received_at", "1 minute")).agg(
+    checked = with_validation(requests, "body", ["received_at", "method", "path"])
+    return checked.groupBy(F.date_trunc("minute", "received_at").alias("minute")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(routed).alias("routed"),
         F.count_if(routed & F.col("accepted")).alias("accepted"),
         F.count_if(routed & ~F.col("accepted")).alias("rejected"),
     )
-    return counts.select(F.col("window.start").alias("minute"), "requests", "routed", "accepted", "rejected")
 
 
 def stream_api_acceptance_per_minute(spark: SparkSession, root: str) -> DataFrame:
@@ -184,5 +187,5 @@ def stream_api_acceptance_per_minute(spark: SparkSession, root: str) -> DataFram
     folder = run_folder(spark, "stream_api_acceptance_per_minute")
     path = table_path(root, "api_requests").replace(".parquet", ".[p]arquet")
     requests = spark.readStream.schema(API_SCHEMA).parquet(path)
-    _upsert(acceptance_per_minute_stream(requests), f"{folder}/state", f"{folder}/checkpoint")
-    return read_keyed(spark, f"{folder}/state", ["minute"], MINUTE_SCHEMA)
+    _add_up(requests, acceptance_per_minute, f"{folder}/counts", f"{folder}/checkpoint")
+    return read_summed(spark, f"{folder}/counts", ["minute"], MINUTE_SCHEMA)

@@ -5,7 +5,7 @@ cluster, a folder of envelope files otherwise), keeps its offsets in a
 durable checkpoint so a restart never rereads what was processed, and
 returns what its sink holds once everything available has been processed.
 Redelivered copies are removed by a de-duplication on (topic, partition,
-offset) whose state is kept for ``dedup_delay`` of event time.
+offset), which no message is ever too late for.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from postflow.sources.topic import distinct_messages, file_topic_stream, resume_
 from postflow.sources.jdbc import append as jdbc_append
 from postflow.streaming.sinks import finite, read_epochs, run_available
 
-DEDUP_DELAY = "7 days"
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
 SERVING_ROW_SCHEMA = T.StructType(
@@ -62,28 +61,24 @@ def topic_glob(root: str) -> str:
     return table_path(root, "pin_messages").replace(".parquet", ".[p]arquet")
 
 
-def deduplicated(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message; state for a message is kept ``delay`` past its time.
+def deduplicated(stream: DataFrame, copies: bool = True) -> DataFrame:
+    """Drop redelivered copies of a message, however late they or the message itself arrive.
 
-    Copies appear when a dump of the topic is replayed; a Kafka source
-    delivers each offset once to a query, so pass ``delay=None`` there (or
-    for any copy-free source) and no state is kept. ``delay`` must exceed
-    how far behind the newest create time already seen a message can
-    arrive: a message later than that is dropped as a copy would be, so
-    sources read out of time order (replays admitted a few files at a time)
-    must be made copy-free first and read with ``delay=None``.
+    Copies appear when a dump of the topic is replayed. The positions seen are
+    kept in the stream's state for good: forgetting them by event time would
+    drop old messages together with old copies. A Kafka source delivers each
+    offset once to a query, so pass ``copies=False`` there (and for any source
+    without copies) and no state is kept.
     """
-    if delay is None:
-        return stream
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    return stream.dropDuplicates(list(MESSAGE_ID)) if copies else stream
 
 
 # ---- landing the raw topic -------------------------------------------------
 
 
-def land_raw_stream(stream: DataFrame, path: str, checkpoint: str, dedup_delay: str | None = DEDUP_DELAY) -> None:
+def land_raw_stream(stream: DataFrame, path: str, checkpoint: str, copies: bool = True) -> None:
     """Store every message uncleaned, once, with its envelope, partitioned by UTC ingest date."""
-    landed = deduplicated(stream, dedup_delay).withColumn("ingest_date", utc_date(F.col("timestamp")))
+    landed = deduplicated(stream, copies).withColumn("ingest_date", utc_date(F.col("timestamp")))
     writer = landed.writeStream.format("parquet").partitionBy("ingest_date").option("path", path)
     run_available(finite(writer, checkpoint).start())
 
@@ -116,7 +111,7 @@ def clean_to_serving_stream(
     table: str,
     checkpoint: str,
     jdbc: dict[str, str] | None = None,
-    dedup_delay: str | None = DEDUP_DELAY,
+    copies: bool = True,
 ) -> None:
     """Decode and clean each distinct message and append it once to the serving table.
 
@@ -125,7 +120,7 @@ def clean_to_serving_stream(
     so rows keep partition and offset for readers to drop replays. Without it
     the table is a Parquet folder written by Spark's exactly-once file sink.
     """
-    rows = serving_rows_from(deduplicated(stream, dedup_delay))
+    rows = serving_rows_from(deduplicated(stream, copies))
     if jdbc:
         options = dict(jdbc)
         url, dbtable = options.pop("url"), options.pop("dbtable")
@@ -160,7 +155,7 @@ def stream_backlog_rate_limited(spark: SparkSession, root: str, max_offsets_per_
     topic = distinct_messages(read_table(spark, root, "pin_messages"))
     write_file_topic(topic, f"{folder}/topic", per_file)
     stream = file_topic_stream(spark, f"{folder}/topic", max_files_per_trigger=max(1, max_offsets_per_batch // per_file))
-    clean_to_serving_stream(stream, f"{folder}/serving", f"{folder}/checkpoint", dedup_delay=None)
+    clean_to_serving_stream(stream, f"{folder}/serving", f"{folder}/checkpoint", copies=False)
     return read_serving(spark, f"{folder}/serving")
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("pin_source", "pin_messages", "lake_objects", "api_requests", "serving_posts", "offset_commits")
+TABLES = ("pin_source", "pin_messages", "lake_objects", "api_requests", "serving_posts", "serving_changes", "served_messages", "offset_commits")
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count_compat, parse_count_exact
 from postflow.functions.encode import ascii_json, indented_json, indented_variant_object
-from postflow.functions.payload import decode_post, parse_payload, validate_post
+from postflow.functions.payload import decode_post, parse_payload
 from postflow.functions.text import split_tags, url_host, word_set
+from postflow.operators.validate import with_validation
 from postflow.schema import POST_FIELDS
 
 # (text, compat result, exact result)
@@ -51,8 +52,11 @@ def test_count_rules(spark):
 
 def _payload_rows(spark, payloads):
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
-    v = parse_payload(F.col("p"))
-    return df.select("p", decode_post(v).alias("d"), validate_post(v).alias("c")).collect()
+    checked = with_validation(df, "p", ["p"])
+    post = F.struct(*POST_FIELDS).alias("post")
+    return checked.select(
+        "p", decode_post(parse_payload(F.col("p"))).alias("d"), F.struct("accepted", "reasons", post).alias("c")
+    ).collect()
 
 
 def _valid(**changes):
@@ -107,12 +111,28 @@ def test_decoding_and_validation_vectors(spark):
 
 
 def test_null_payload_is_malformed(spark):
-    df = spark.createDataFrame([(None,)], "p binary")
-    row = df.select(validate_post(parse_payload(F.col("p"))).alias("c"), decode_post(parse_payload(F.col("p"))).alias("d")).first()
+    (row,) = _payload_rows(spark, [None])
     assert row.c.reasons == ["malformed"]
     assert all(row.d[f] is None for f in POST_FIELDS)
 
 
+def test_payloads_are_one_strict_json_value(spark):
+    # Made-up payloads: a valid post followed by other text, and odd ways to write a number.
+    good = json.dumps(_valid())
+    malformed = [good + " xyz", good + "}", good + good, good + ",1", "", " ", good[:-1] + ', "title": "again"}']
+    reasons = {p: ["malformed"] for p in malformed} | {f" {good}\n": []}
+    reasons |= {json.dumps(_valid(index="7\n")): ["type:index"], json.dumps(_valid(index=1.0)): ["type:index"]}
+    reasons |= {json.dumps(_valid(index=10**25)): ["range:index"], json.dumps(_valid(index="-7")): []}
+    assert {r.p: r.c.reasons for r in _payload_rows(spark, list(reasons))} == reasons
+
+
+def test_nested_values_are_written_in_ascii(spark):
+    payload = json.dumps({"meta": {"x": 'é "q" \\ \n', "y": ["✨"]}, "n": 1}, ensure_ascii=False)
+    df = spark.createDataFrame([(payload,)], "p string")
+    doc = df.select(indented_variant_object(parse_payload(F.col("p"))).alias("doc")).first().doc
+    assert doc.isascii() and json.loads(doc) == json.loads(payload)
+
+
 def test_encodings_round_trip(spark):
     # A made-up post with non-ASCII text, an emoji above U+FFFF and a NULL.
     row = ("ct", 3, "u-é", "Smörgås 🌿", None, "1k", "a,b", "image", "s", 0, "/x")

@@ -37,7 +37,14 @@ def test_partitioned_rewrite_replaces(spark, data_dir):
     posts.write_partitioned(cleaned, path, "category")
     back = spark.read.schema(lake.CLEANED_LAKE_SCHEMA).parquet(path)
     assert back.count() == cleaned.count()
-    assert any(d.startswith("category=") for d in os.listdir(path))
+    assert any(d.startswith("category_key=") for d in os.listdir(path))
+
+
+def test_partitioned_table_keeps_every_category(spark):
+    path = f"{tempfile.mkdtemp(prefix='parts-')}/posts"
+    rows = [("", 1), (None, 2), ("travel", 3), ("none", 4), ("a=b/c", 5)]
+    posts.write_partitioned(spark.createDataFrame(rows, "category string, n int"), path, "category")
+    assert {tuple(r) for r in spark.read.parquet(path).select("category", "n").collect()} == set(rows)
 
 
 def test_raw_landing_rerun_adds_nothing(spark, data_dir):

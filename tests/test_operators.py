@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from postflow.operators.clean import clean_posts, nullify_placeholders
+from postflow.operators import components
 from postflow.operators.components import connected_components
 from postflow.operators.latest import latest_by_key
 from postflow.operators.rows import bernoulli_sample, page_rows, sample_with_replacement, with_positions
@@ -103,6 +105,18 @@ def test_change_versions_across_chunks(spark):
     assert got == [1, 1, 2, 2, 3, 3, 4]
 
 
+def test_long_chains_are_one_component(spark, monkeypatch):
+    draw = random.Random(5)
+    names = draw.sample(range(1000), 300)
+    rounds = []
+    stars = components._stars
+    monkeypatch.setattr(components, "_stars", lambda links: rounds.append(1) or stars(links))
+    links = spark.createDataFrame([(a, b) for a, b in zip(names, names[1:])] + [(5000, 5001), (1, 1), (2, None)], "a int, b int")
+    found = {r["item"]: r["component"] for r in components.linked_components(links.coalesce(1), "a", "b").collect()}
+    assert found == {n: min(names) for n in names} | {5000: 5000, 5001: 5000}
+    assert len(rounds) <= 16
+
+
 def test_connected_components_links_through_groups(spark):
     # Made-up memberships: a-b share g1, b-c share g2, d-e share g3, f alone.
     rows = [("a", "g1"), ("b", "g1"), ("b", "g2"), ("c", "g2"), ("d", "g3"), ("e", "g3"), ("f", "g4")]

@@ -33,6 +33,9 @@ JOBS = {
     "stream_latest_post_state": state_jobs.stream_latest_post_state,
     "hot_post_detection": topic.hot_post_detection,
     "hourly_message_volume": topic.hourly_message_volume,
+    "category_hourly_media_mix": topic.category_hourly_media_mix,
+    "serving_replay_duplicates": serving.serving_replay_duplicates,
+    "lake_compaction": serving.lake_compaction,
     "daily_new_posts_by_category": topic.daily_new_posts_by_category,
     "follower_growth_per_post": topic.follower_growth_per_post,
     "post_change_history": topic.post_change_history,

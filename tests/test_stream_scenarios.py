@@ -7,7 +7,7 @@ import json
 import tempfile
 
 from postflow.schema import ENVELOPE_SCHEMA, LAKE_OBJECT_SCHEMA
-from postflow.streaming import topic_jobs
+from postflow.streaming import sinks, state_jobs, topic_jobs
 
 
 def _message(uid, title, offset):
@@ -43,6 +43,28 @@ def test_waves_restart_and_latest_per_post(spark):
     assert run() == (5, [("A", "v2"), ("B", "v2"), ("C", "v1")])
 
 
+def test_old_messages_are_never_too_late(spark):
+    folder = tempfile.mkdtemp(prefix="old-")
+    topic = f"{folder}/topic"
+
+    def run():
+        for job, name in ((topic_jobs.land_raw_stream, "raw"), (topic_jobs.clean_to_serving_stream, "serving")):
+            stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(topic)
+            job(stream, f"{folder}/{name}", f"{folder}/checkpoint-{name}")
+        landed = spark.readStream.schema(topic_jobs.LANDED_SCHEMA).parquet(f"{folder}/raw")
+        state_jobs._add_up(landed, state_jobs.messages_per_hour, f"{folder}/hours", f"{folder}/checkpoint-hours")
+        hours = sinks.read_summed(spark, f"{folder}/hours", ["unique_id", "hour"], state_jobs.BURST_SCHEMA)
+        served = topic_jobs.read_serving(spark, f"{folder}/serving").count()
+        return topic_jobs.read_landed(spark, f"{folder}/raw").count(), served, sorted(r.messages for r in hours.collect())
+
+    first = _message("A", "new", 10)
+    old = [(*m[:5], m[5] - dt.timedelta(days=9), m[6]) for m in (_message("A", "old", 11), _message("A", "old", 12))]
+    spark.createDataFrame([first, first], ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+    assert run() == (1, 1, [1])
+    spark.createDataFrame([*old, first, _message("A", "newest", 13)], ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+    assert run() == (4, 4, [2, 2])
+
+
 def test_late_message_does_not_replace_newer_winner(spark):
     folder = tempfile.mkdtemp(prefix="late-")
     topic = f"{folder}/topic"
@@ -68,10 +90,10 @@ def test_rate_limited_backlog_runs_in_bounded_batches(spark, data_dir):
     messages = distinct_messages(spark.read.parquet(f"{data_dir}/sf0.01/pin_messages.parquet"))
     write_file_topic(messages, f"{folder}/topic", offsets_per_file=100, files=4)
     stream = file_topic_stream(spark, f"{folder}/topic", max_files_per_trigger=5)
-    topic_jobs.clean_to_serving_stream(stream, f"{folder}/limited", f"{folder}/checkpoint-limited", dedup_delay=None)
+    topic_jobs.clean_to_serving_stream(stream, f"{folder}/limited", f"{folder}/checkpoint-limited", copies=False)
     batches = [f for f in os.listdir(f"{folder}/checkpoint-limited/commits") if f.isdigit()]
     assert len(batches) >= -(-messages.count() // 500)
     unlimited = file_topic_stream(spark, f"{folder}/topic")
-    topic_jobs.clean_to_serving_stream(unlimited, f"{folder}/all", f"{folder}/checkpoint-all", dedup_delay=None)
+    topic_jobs.clean_to_serving_stream(unlimited, f"{folder}/all", f"{folder}/checkpoint-all", copies=False)
     limited_rows = sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/limited").collect()))
     assert limited_rows == sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/all").collect()))
