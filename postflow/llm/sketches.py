@@ -14,12 +14,10 @@ first part tells short texts apart whose sketch is empty.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postflow.llm.texts import WordHashes, map_texts
+from postflow.llm.texts import WordHashes, add_columns, map_texts
 
 #: One shingle in so many is kept.
 SCALE = 4
@@ -74,15 +72,12 @@ def compare_texts(
     Adds ``fingerprint``, and for each column in ``others`` ``<column>_fingerprint``
     and ``near_<column>``.
     """
-    marks = {text_col: "fingerprint"} | {c: f"{c}_fingerprint" for c in others}
+    names = ["fingerprint", *(f"{c}_fingerprint" for c in others)]
 
-    @F.pandas_udf("string")
-    def marked(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sketch(t, scale))
+    def run(*texts: list[str | None]) -> dict:
+        marks = [[sketch(t, scale) for t in column] for column in texts]
+        near = {f"near_{c}": list(map(likeness, marks[0], other)) for c, other in zip(others, marks[1:])}
+        return dict(zip(names, marks)) | near
 
-    @F.pandas_udf("double")
-    def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype=float)
-
-    made = rows.withColumns({mark: marked(F.coalesce(F.col(c), F.lit(""))) for c, mark in marks.items()})
-    return made.withColumns({f"near_{c}": near("fingerprint", marks[c]) for c in others})
+    schema = [f"{name} string" for name in names] + [f"near_{c} double" for c in others]
+    return add_columns(rows, [text_col, *others], run, ", ".join(schema))

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Texts handed over together.
 GROUP = 200
@@ -48,6 +49,26 @@ def map_texts(
     return rows.mapInArrow(batches, f"doc_id bigint, {schema}")
 
 
+def add_columns(rows: DataFrame, inputs: list[str], run: Callable[..., dict], schema: str) -> DataFrame:
+    """``rows`` with the columns of ``schema`` added, computed from the ``inputs`` of a few rows at a time.
+
+    ``run`` gets one list per input and returns one list per new column. Few
+    texts are in memory at once, however many rows Spark hands over together.
+    """
+    added = rows.sparkSession.createDataFrame([], schema).schema
+    columns = to_arrow_schema(added)
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for at in range(0, batch.num_rows, GROUP):
+                part = batch.slice(at, GROUP)
+                made = run(*(part.column(c).to_pylist() for c in inputs))
+                arrays = [*part.columns, *(pa.array(made[c.name], c.type) for c in columns)]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*part.schema.names, *columns.names])
+
+    return rows.mapInArrow(batches, StructType([*rows.schema.fields, *added.fields]))
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` of them."""
 

@@ -26,16 +26,14 @@ from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from postflow.llm.texts import map_texts
+from postflow.llm.texts import add_columns, map_texts
 
 FILE = "word_bpe_49k.json"
 END = "</w>"
-MEMO = 500_000
+MEMO = 300_000
 _SPACE = r"\p{White_Space}"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 #: Words wider than this are merged one by one; the others in tables of so many cells.
@@ -268,8 +266,6 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 def decode_ids(encoded: DataFrame, path: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with a text column made from its packed ids; NULL ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(load(path).decode)
-
-    return encoded.withColumn(into, decoded(F.coalesce(F.col(ids_col), F.lit(b""))))
+    return add_columns(
+        encoded, [ids_col], lambda rows: {into: [load(path).decode(ids) for ids in rows]}, f"{into} string"
+    )
