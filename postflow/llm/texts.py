@@ -72,7 +72,7 @@ def add_columns(rows: DataFrame, inputs: list[str], run: Callable[..., dict], sc
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to ``limit`` of them."""
 
-    def __init__(self, limit: int = 1_000_000) -> None:
+    def __init__(self, limit: int = 300_000) -> None:
         super().__init__()
         self._limit = limit
 
