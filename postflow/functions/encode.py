@@ -34,11 +34,33 @@ def _ascii_text(json: Column) -> Column:
     return F.regexp_replace(F.substring(literal, F.lit(2), F.length(literal) - 2), r'\\(["\\])', "$1")
 
 
+def _indented(json: Column, depth: int) -> Column:
+    """Compact JSON text laid out with one value per line, nested by 4 spaces from ``depth`` on."""
+    pieces = F.regexp_extract_all(json, F.lit(r'"(?:[^"\\]|\\.)*"|\{\}|\[\]|[{}\[\],:]|[^{}\[\],:"]+'), F.lit(0))
+    line = lambda levels: F.concat(F.lit("\n"), F.repeat(F.lit("    "), levels))
+
+    def add(done: Column, piece: Column) -> Column:
+        inner = done["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        text = (
+            F.when(piece.isin("{", "[", ","), F.concat(piece, line(inner)))
+            .when(piece.isin("}", "]"), F.concat(line(inner), piece))
+            .when(piece == ":", F.lit(": "))
+            .otherwise(piece)
+        )
+        return F.struct(inner.alias("depth"), F.concat(done["text"], text).alias("text"))
+
+    start = F.struct(F.lit(depth).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(pieces, start, add, lambda done: done["text"])
+
+
 def _variant_value_json(value: Column) -> Column:
-    return F.when(
-        F.schema_of_variant(value) == "STRING",
-        json_string_literal(F.variant_get(value, "$", "string")),
-    ).otherwise(_ascii_text(F.to_json(value)))
+    kind = F.schema_of_variant(value)
+    text = _ascii_text(F.to_json(value))
+    return (
+        F.when(kind == "STRING", json_string_literal(F.variant_get(value, "$", "string")))
+        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), _indented(text, 1))
+        .otherwise(text)
+    )
 
 
 def indented_variant_object(v: Column) -> Column:

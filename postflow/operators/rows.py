@@ -80,11 +80,15 @@ def md5_draw_positions(spark: SparkSession, seed: int, draws: int, rows: int) ->
 
 
 def sample_with_replacement(df: DataFrame, order: Sequence[str], seed: int, draws: int) -> DataFrame:
-    """``draws`` rows drawn uniformly with replacement, reproducible from ``seed`` on any cluster."""
+    """``draws`` rows drawn uniformly with replacement, reproducible from ``seed`` on any cluster.
+
+    The columns of ``order`` identify a row and are never NULL. Only they are
+    sorted and numbered; whole rows are looked up for what was drawn.
+    """
     picks = md5_draw_positions(df.sparkSession, seed, draws, df.count())
-    numbered = with_positions(df, order)
-    # The draw table is bounded by ``draws``; it is the side that is broadcast.
-    return numbered.join(F.broadcast(picks), on="position").select("draw", "position", *df.columns)
+    # The draw table is bounded by ``draws``; it is the side that is broadcast, both times.
+    drawn = with_positions(df.select(*order), order).join(F.broadcast(picks), on="position")
+    return df.join(F.broadcast(drawn), on=list(order)).select("draw", "position", *df.columns)
 
 
 def where_computed(df: DataFrame, condition: Column) -> DataFrame:

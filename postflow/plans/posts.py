@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.text import split_tags, url_host, word_set
 from postflow.operators.components import connected_components
 from postflow.operators.rows import preview_rows
-from postflow.operators.similarity import similar_pairs
+from postflow.operators.similarity import similar_groups, similar_pairs
 from postflow.plans.lake import CLEANED_LAKE_SCHEMA, clean_lake_from
 from postflow.session import run_folder
 from postflow.sources.tables import read_table
@@ -64,8 +64,8 @@ def top_tags(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
 
 def tag_pair_counts(spark: SparkSession, root: str, min_posts: int = 2) -> DataFrame:
     """Unordered pairs of tags carried together by at least ``min_posts`` current posts."""
-    posts = cleaned_posts(spark, root)
-    tags = F.array_sort(split_tags(F.col("tag_list")))
+    posts = cleaned_posts(spark, root).select(F.array_sort(split_tags(F.col("tag_list"))).alias("tags"))
+    tags = F.col("tags")
     pairs = F.flatten(
         F.transform(
             tags,
@@ -122,6 +122,14 @@ def near_duplicate_descriptions(
     return similar_pairs(docs, "object_key", "words", min_jaccard)
 
 
+def near_duplicate_description_groups(
+    spark: SparkSession, root: str, min_words: int = 10, min_jaccard: float = 0.9
+) -> DataFrame:
+    """Each current post's group of posts with nearly the same description, named by its least object key."""
+    posts = cleaned_posts(spark, root).select("object_key", word_set(F.col("description")).alias("words"))
+    return similar_groups(posts.where(F.size("words") >= min_words), "object_key", "words", min_jaccard)
+
+
 def duplicate_clusters_from(posts: DataFrame) -> DataFrame:
     ids = posts.where(F.col("unique_id").isNotNull())
     by_media = ids.where(F.col("image_src").isNotNull()).select(

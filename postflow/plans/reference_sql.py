@@ -477,6 +477,64 @@ LAKE_FIELD_TYPES_SQL = (
 )
 
 
+TRENDING_TAGS_SQL = (
+    "WITH posts AS (SELECT CAST(date_trunc('week', \"timestamp\") AS DATE) AS week, unique_id, "
+    f"{_nullified('tag_list')} AS tags FROM {_DECODED_MESSAGES} WHERE unique_id IS NOT NULL), "
+    "counts AS (SELECT week, trim(t) AS tag, count(DISTINCT unique_id) AS posts FROM "
+    "(SELECT week, unique_id, unnest(string_split(tags, ',')) AS t FROM posts) WHERE trim(t) <> '' GROUP BY 1, 2), "
+    "gains AS (SELECT c.week, c.tag, c.posts, coalesce(b.posts, 0) AS previous_posts, c.posts - coalesce(b.posts, 0) AS gain "
+    "FROM counts c LEFT JOIN counts b ON b.tag = c.tag AND b.week = c.week - 7 WHERE c.week - 7 IN (SELECT week FROM posts)) "
+    "SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY gain DESC, tag) AS INTEGER) AS rank, tag, posts, "
+    "previous_posts, gain FROM gains QUALIFY rank <= 20"
+)
+DELIVERY_TRACE_SQL = (
+    "SELECT unique_id, count(*) FILTER (s = 1) AS source_rows, count(*) FILTER (s = 2) AS accepted_requests, "
+    "count(*) FILTER (s = 3) AS messages, count(*) FILTER (s = 4) AS lake_documents, count(*) FILTER (s = 5) AS serving_rows, "
+    "['api', 'topic', 'lake', 'serving'][list_min(list_filter([2, 3, 4, 5], "
+    "lambda x: x > min(s) AND NOT list_contains(list(s), x))) - 1] AS stops_before FROM ("
+    "SELECT unique_id, 1 AS s FROM pin_source "
+    f"UNION ALL SELECT unique_id, 2 FROM {_validated(_ROUTED, 'body', 'request_id')} WHERE accepted "
+    f"UNION ALL SELECT unique_id, 3 FROM {_DECODED_MESSAGES} UNION ALL SELECT unique_id, 4 FROM {_CLEANED} "
+    "UNION ALL SELECT unique_id, 5 FROM serving_posts) WHERE unique_id IS NOT NULL GROUP BY unique_id"
+)
+RESUMED_LANDING_SQL = (
+    "WITH arrived AS (SELECT \"partition\", \"offset\", \"timestamp\", "
+    "max(\"timestamp\") OVER (PARTITION BY \"partition\" ORDER BY \"offset\") AS arrival FROM "
+    "(SELECT DISTINCT \"partition\", \"offset\", \"timestamp\" FROM pin_messages)), "
+    "taken AS (SELECT *, date_trunc('day', arrival) + INTERVAL 10 HOUR "
+    "+ CASE WHEN arrival > date_trunc('day', arrival) + INTERVAL 10 HOUR THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS run_at FROM arrived) "
+    "SELECT run_at, \"partition\", min(\"offset\") AS first_offset, max(\"offset\") AS last_offset, count(*) AS messages, "
+    "count(*) FILTER (\"timestamp\" <= run_at - INTERVAL 1 DAY) AS late_messages FROM taken GROUP BY 1, 2"
+)
+
+
+def _version_documents() -> str:
+    """Like ``_current_documents`` for every version of a post document, keyed by version_id instead."""
+    docs = _objects(f"(SELECT version_id, body FROM lake_objects WHERE {_IS_POST_KEY})", "body")
+    fields = ", ".join(f"{_lenient_int(f) if f in INT_FIELDS else _decoded(f)} AS {_q(f)}" for f in POST_FIELDS)
+    return f"(SELECT version_id AS object_key, {fields} FROM {docs} WHERE o IS NOT NULL)"
+
+
+# The whole lake as each run sees it, compared with the run before.
+CLEAN_CHANGES_SQL = (
+    "WITH cleaned AS MATERIALIZED (SELECT v.object_key AS version_id, v AS post FROM "
+    f"(SELECT * FROM {_cleaned_rows(_version_documents(), _count_exact)}) v), "
+    "runs AS (SELECT unnest(generate_series(date_trunc('day', min(last_modified)) - INTERVAL 14 HOUR, "
+    "date_trunc('day', max(last_modified)) + INTERVAL 34 HOUR, INTERVAL 1 DAY)) AS run_at FROM lake_objects), "
+    "seen AS (SELECT run_at, object_key, arg_max(version_id, {'t': last_modified, 'v': version_id}) AS version_id "
+    "FROM runs JOIN lake_objects ON last_modified <= run_at GROUP BY 1, 2), "
+    "posts AS MATERIALIZED (SELECT run_at, object_key, {"
+    + ", ".join(f"'{c}': post.{c}" for c in _SERVING_COLUMNS.split(", "))
+    + "} AS post FROM seen JOIN cleaned USING (version_id)), "
+    "compared AS (SELECT coalesce(n.run_at, b.run_at + INTERVAL 1 DAY) AS run_at, coalesce(n.object_key, b.object_key) AS object_key, "
+    "CASE WHEN b.object_key IS NULL THEN 'added' WHEN n.object_key IS NULL THEN 'removed' ELSE 'changed' END AS change, n.post AS post "
+    "FROM posts n FULL JOIN posts b ON n.object_key = b.object_key AND n.run_at = b.run_at + INTERVAL 1 DAY "
+    "WHERE n.post IS DISTINCT FROM b.post) "
+    "SELECT run_at, object_key, change, "
+    + ", ".join(f"post.{c}" for c in _SERVING_COLUMNS.split(", "))
+    + " FROM compared WHERE run_at <= (SELECT max(run_at) FROM runs)"
+)
+
 REFERENCE_SQL: dict[str, str] = dict(
     {
         "batch_clean_lake": CLEANED_LAKE_SQL,
@@ -544,5 +602,9 @@ REFERENCE_SQL: dict[str, str] = dict(
         "upsert_serving_latest": UPSERTED_SERVING_SQL,
         "infer_lake_schema": LAKE_FIELD_TYPES_SQL,
         "stream_fan_out_lake_and_serving": FAN_OUT_SQL,
+        "weekly_trending_tags": TRENDING_TAGS_SQL,
+        "post_delivery_trace": DELIVERY_TRACE_SQL,
+        "daily_resumed_landing": RESUMED_LANDING_SQL,
+        "daily_clean_changes": CLEAN_CHANGES_SQL,
     }
 )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count_exact
 from postflow.functions.payload import object_entries, parse_payload
+from postflow.functions.text import split_tags
 from postflow.functions.timeparts import utc_date, utc_hour
+from postflow.operators.clean import nullify_placeholders
 from postflow.operators.latest import earliest_by_key, latest_by_key
 from postflow.operators.rows import bernoulli_sample, where_computed
 from postflow.operators.sequences import change_versions, prior_running_max
@@ -133,6 +135,28 @@ def daily_new_posts_by_category(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weekly_trending_tags(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Per week (named by its Monday, UTC), the ``n`` tags that gained the most posts over the week before."""
+    # Posts are counted, so copies of a message change nothing and need not be dropped.
+    decoded = where_computed(decode_messages(_messages(spark, root), keep=("timestamp",)), F.col("unique_id").isNotNull())
+    posts = nullify_placeholders(decoded.select("timestamp", "unique_id", "tag_list"))
+    week = F.trunc(utc_date(F.col("timestamp")), "week").alias("week")
+    # A post without tags still shows that its week had posts: it counts under a NULL tag.
+    tagged = posts.select(week, "unique_id", F.explode_outer(split_tags(F.col("tag_list"))).alias("tag"))
+    counts = checkpointed(tagged.groupBy("week", "tag").agg(F.count_distinct("unique_id").alias("posts")))
+    before = counts.select(F.date_add("week", 7).alias("week"), "tag", F.col("posts").alias("previous_posts"))
+    compared = (
+        counts.where(F.col("tag").isNotNull())
+        .join(before.select("week").distinct(), "week", "left_semi")
+        .join(before, ["week", "tag"], "left")
+        .select("week", "tag", "posts", F.coalesce("previous_posts", F.lit(0)).cast("bigint").alias("previous_posts"))
+        .withColumn("gain", F.col("posts") - F.col("previous_posts"))
+    )
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.col("gain").desc(), "tag"))
+    ranked = compared.withColumn("rank", rank).where(F.col("rank") <= n)
+    return ranked.select("week", "rank", "tag", "posts", "previous_posts", "gain")
+
+
 def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
     """Change of the parsed follower count between each post's first and last parseable message."""
     posts = decoded_posts(_messages(spark, root))
@@ -155,11 +179,15 @@ def follower_growth_per_post(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_change_history_from(messages: DataFrame, chunk_seconds: int = 600) -> DataFrame:
+    content = F.sha2(F.to_json(F.struct(*[F.col(f) for f in POST_FIELDS if f != "unique_id"])), 256)
+    decoded = decode_messages(messages, keep=(*MESSAGE_ID, "timestamp")).select(
+        *MESSAGE_ID, "timestamp", "unique_id", content.alias("content")
+    )
+    posts = where_computed(decoded, F.col("unique_id").isNotNull()).dropDuplicates(list(MESSAGE_ID))
     # The versioning reads the posts in several branches: decode them once, durably.
-    posts = checkpointed(decoded_posts(messages))
-    content = F.struct(*[F.col(f) for f in POST_FIELDS if f != "unique_id"])
+    posts = checkpointed(posts)
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
-    versioned = change_versions(posts, "unique_id", list(MESSAGE_ORDER), content, chunk)
+    versioned = change_versions(posts, "unique_id", list(MESSAGE_ORDER), F.col("content"), chunk)
     versions = versioned.groupBy("unique_id", "version").agg(
         F.min("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("messages")
     )

@@ -56,14 +56,26 @@ def resume_points(commits: DataFrame, group: str) -> DataFrame:
     )
 
 
-def unread_messages(messages: DataFrame, resume: DataFrame) -> DataFrame:
-    """Distinct messages at or above their partition's resume point; partitions without one start at 0.
+def at_or_above(points: Mapping[int, int]) -> Column:
+    """True for messages at or above their partition's offset, and for all of a partition without one.
 
-    The resume table has one row per topic partition.
+    A plain filter on partition and offset, so that a scan can skip what was read before.
     """
-    joined = messages.join(F.broadcast(resume), on="partition", how="left")
-    kept = joined.where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
-    return distinct_messages(kept.drop("resume_offset"))
+    if not points:
+        return F.lit(True)
+    known = ", ".join(str(p) for p in points)
+    above = [f"(`partition` = {p} AND `offset` >= {o})" for p, o in sorted(points.items())]
+    return F.expr(" OR ".join([f"`partition` NOT IN ({known})", *above]))
+
+
+def resume_filter(resume: DataFrame) -> Column:
+    """``at_or_above`` for resume points, which are one row per topic partition."""
+    return at_or_above({r["partition"]: r["resume_offset"] for r in resume.collect()})
+
+
+def unread_messages(messages: DataFrame, resume: DataFrame) -> DataFrame:
+    """Distinct messages at or above their partition's resume point; partitions without one are read whole."""
+    return distinct_messages(messages.where(resume_filter(resume)))
 
 
 def starting_offsets_json(topic: str, resume: Mapping[int, int]) -> str:

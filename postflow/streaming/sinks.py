@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,10 +43,10 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
 
 
 def _snapshots(path: str) -> str:
@@ -57,10 +58,10 @@ def _latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> tu
     try:
         snaps = spark.read.schema(full).parquet(_snapshots(path))
         upto = snaps.agg(F.max("upto")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None, None
-        raise
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, None
     if upto is None:
         return None, None
     return snaps.where(F.col("upto") == upto).drop("upto"), upto

@@ -4,6 +4,8 @@ Every job reads the topic as a stream from its earliest offset (Kafka on a
 cluster, a folder of envelope files otherwise), keeps its offsets in a
 durable checkpoint so a restart never rereads what was processed, and
 returns what its sink holds once everything available has been processed.
+Jobs with a ``state`` argument continue where the last call on that folder
+ended; without it each call starts a new folder.
 Redelivered copies are removed by a de-duplication on (topic, partition,
 offset), which no message is ever too late for.
 """
@@ -25,9 +27,9 @@ from postflow.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LAKE_OBJECT_SCHEM
 from postflow.session import run_folder
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table, table_path
-from postflow.sources.topic import distinct_messages, file_topic_stream, resume_points, write_file_topic
+from postflow.sources.topic import distinct_messages, file_topic_stream, resume_filter, resume_points, write_file_topic
 from postflow.sources.jdbc import append as jdbc_append
-from postflow.streaming.sinks import finite, read_epochs, run_available
+from postflow.streaming.sinks import epoch_writer, finite, read_epochs, run_available
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -87,16 +89,16 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
-def land_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+def land_raw_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Land the whole topic into the raw lake and return what the lake holds."""
-    folder = run_folder(spark, "land_raw_messages")
+    folder = state or run_folder(spark, "land_raw_messages")
     land_raw_stream(file_topic_stream(spark, topic_glob(root)), f"{folder}/raw", f"{folder}/checkpoint")
     return read_landed(spark, f"{folder}/raw")
 
 
-def stream_topic_source(spark: SparkSession, root: str) -> DataFrame:
+def stream_topic_source(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Subscribe from the earliest offset and deliver each message envelope once."""
-    folder = run_folder(spark, "stream_topic_source")
+    folder = state or run_folder(spark, "stream_topic_source")
     stream = deduplicated(file_topic_stream(spark, topic_glob(root)))
     writer = stream.writeStream.format("parquet").option("path", f"{folder}/messages")
     run_available(finite(writer, f"{folder}/checkpoint").start())
@@ -138,9 +140,9 @@ def read_serving(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SERVING_ROW_SCHEMA).parquet(table)
 
 
-def stream_clean_to_serving(spark: SparkSession, root: str) -> DataFrame:
+def stream_clean_to_serving(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the topic from the earliest offset, clean every message and append it to serving."""
-    folder = run_folder(spark, "stream_clean_to_serving")
+    folder = state or run_folder(spark, "stream_clean_to_serving")
     clean_to_serving_stream(file_topic_stream(spark, topic_glob(root)), f"{folder}/serving", f"{folder}/checkpoint")
     return read_serving(spark, f"{folder}/serving")
 
@@ -183,24 +185,14 @@ def stream_fan_out_lake_and_serving(spark: SparkSession, root: str) -> DataFrame
 
 
 def stream_restart_from_commits(spark: SparkSession, root: str, group: str = "serving-writer") -> DataFrame:
-    """Resume ``group`` from its last committed offsets; commit new offsets after each sink write."""
+    """Resume ``group`` from its last committed offsets; commit new offsets once the sink holds all before them."""
     folder = run_folder(spark, "stream_restart_from_commits")
     resume = resume_points(read_table(spark, root, "offset_commits"), group)
-    # Stream-static join with one row per partition; on Kafka pass the points as startingOffsets.
-    stream = file_topic_stream(spark, topic_glob(root)).join(F.broadcast(resume), "partition", "left")
-    unread = stream.where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
-    rows = deduplicated(unread.drop("resume_offset")).select("partition", "offset", "timestamp", "value")
-    sink, commits = f"{folder}/messages", f"{folder}/commits"
-
-    def write_then_commit(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{sink}/epoch={epoch_id}")
-        written = spark.read.parquet(f"{sink}/epoch={epoch_id}")
-        done = written.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
-        done.select(
-            F.lit(group).alias("consumer_group"), "partition", "committed_offset", F.current_timestamp().alias("committed_at")
-        ).write.mode("append").parquet(f"{commits}/epoch={epoch_id}")
-
-    run_available(finite(rows.writeStream.foreachBatch(write_then_commit), f"{folder}/checkpoint").start())
+    # On Kafka pass the points as startingOffsets instead.
+    unread = file_topic_stream(spark, topic_glob(root)).where(resume_filter(resume))
+    rows = deduplicated(unread).select("partition", "offset", "timestamp", "value")
+    sink = f"{folder}/messages"
+    run_available(finite(rows.writeStream.foreachBatch(epoch_writer(sink)), f"{folder}/checkpoint").start())
     schema = T.StructType(
         [
             T.StructField("partition", T.IntegerType()),
@@ -209,8 +201,14 @@ def stream_restart_from_commits(spark: SparkSession, root: str, group: str = "se
             T.StructField("value", T.BinaryType()),
         ]
     )
+    written = read_epochs(spark, sink, schema).drop("epoch")
+    # Files may arrive out of offset order, so nothing is committed before all that was available is stored.
+    done = written.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    done.select(
+        F.lit(group).alias("consumer_group"), "partition", "committed_offset", F.current_timestamp().alias("committed_at")
+    ).write.mode("append").parquet(f"{folder}/commits")
     # A replayed batch may have appended copies; they share their position.
-    return read_epochs(spark, sink, schema).drop("epoch").dropDuplicates(["partition", "offset"])
+    return written.dropDuplicates(["partition", "offset"])
 
 
 # ---- the lake consumer and the daily job -----------------------------------------
@@ -260,9 +258,9 @@ def read_lake_documents(spark: SparkSession, lake: str) -> DataFrame:
     return latest_by_key(versions, ["object_key"], list(MESSAGE_ORDER))
 
 
-def consume_topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
+def consume_topic_to_lake(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The lake consumer: latest message per post id as an indented document under events/."""
-    folder = run_folder(spark, "consume_topic_to_lake")
+    folder = state or run_folder(spark, "consume_topic_to_lake")
     consume_to_lake_stream(file_topic_stream(spark, topic_glob(root)), f"{folder}/lake", f"{folder}/checkpoint")
     docs = read_lake_documents(spark, f"{folder}/lake")
     return docs.select("object_key", "unique_id", "partition", "offset", "document")
@@ -329,9 +327,9 @@ def drain_then_clean_from(
     return clean_lake_from(extended, count_mode)
 
 
-def drain_then_clean(spark: SparkSession, root: str) -> DataFrame:
+def drain_then_clean(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Daily job: drain the topic into the lake (validated, latest per post), then clean the whole lake."""
-    folder = run_folder(spark, "drain_then_clean")
+    folder = state or run_folder(spark, "drain_then_clean")
     return drain_then_clean_from(
         spark, file_topic_stream(spark, topic_glob(root)), read_table(spark, root, "lake_objects"), folder
     )

@@ -149,13 +149,14 @@ def test_encodings_round_trip(spark):
 
 
 def test_indented_variant_object_keeps_every_key(spark):
-    payload = '{"a": 1, "b": "x\\u00e9\\ud83c\\udf3f", "c": null, "d": [1, {"e": true}], "f": 1.5}'
+    payload = '{"a": 1, "b": "x\\u00e9\\ud83c\\udf3f", "c": null, "d": [1, {"e": true}], "f": 1.5, "g": {}, "h": ["a, b: [c]"]}'
     doc = spark.createDataFrame([(payload,)], "p string").select(
         indented_variant_object(parse_payload(F.col("p"))).alias("d")
     ).first().d
     assert doc.isascii()
     assert json.loads(doc) == json.loads(payload)
-    assert all(line.startswith('    "') for line in doc.split("\n")[1:-1])
+    # Escapes may differ in the case of their digits only.
+    assert doc.lower() == json.dumps(json.loads(payload), indent=4).lower()
 
 
 def test_text_helpers(spark):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from postflow.plans import api, lake, posts, source, topic
+from postflow.operators.similarity import similar_groups
+from postflow.plans import api, daily, lake, posts, source, topic
 from postflow.schema import ENVELOPE_SCHEMA, POST_FIELDS
 from postflow.streaming import topic_jobs
 from postflow.functions.payload import decode_post, parse_payload
@@ -114,6 +116,8 @@ def test_consumed_documents_parse_to_the_winner(spark, data_dir):
         row = out[uid]
         assert (row.partition, row.offset) == (m["partition"], m["offset"])
         assert json.loads(row.document) == obj
+        lines = lambda text: sorted(line.rstrip(",") for line in text.lower().split("\n"))
+        assert lines(row.document) == lines(json.dumps(obj, indent=4))
         assert row.object_key == f"events/event-{uid}.json"
 
 
@@ -210,6 +214,59 @@ def test_near_duplicates_against_brute_force(spark, data_dir):
     assert all(j >= 0.5 for j in got.values())
 
 
+def test_description_groups_against_brute_force(spark, data_dir):
+    """Random word sets (made up) around a few templates, and one text that most posts share."""
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(400)]
+    templates = [draw.sample(words, 30) for _ in range(4)]
+    sets = {f"k{i:03}": {w if draw.random() > 0.04 else draw.choice(words) for w in draw.choice(templates)} for i in range(300)}
+    sets |= {f"same{i:03}": set(templates[0]) for i in range(500)}
+    rows = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "object_key string, words array<string>")
+    for pivots in (2, 16):
+        got = {r.object_key: r for r in similar_groups(rows, "object_key", "words", 0.9, pivots=pivots).collect()}
+        assert set(got) == set(sets)
+        groups = {}
+        for k, r in got.items():
+            groups.setdefault(r.group_id, []).append(k)
+        assert all(g == min(m) and {got[k].group_size for k in m} == {len(m)} for g, m in groups.items())
+        like = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        near = [(a, b) for a in sets for b in sets if a < b and like(a, b) >= 0.9]
+        assert sum(got[a].group_id == got[b].group_id for a, b in near) >= 0.99 * len(near)
+        for members in groups.values():  # every member is reached over steps of at least 0.8
+            reached, rest = [members[0]], set(members[1:])
+            for k in reached:
+                found = {o for o in rest if like(k, o) >= 0.8}
+                reached += found
+                rest -= found
+            assert not rest
+    assert similar_groups(rows.limit(0), "object_key", "words", 0.9).collect() == []
+
+
+def test_landing_resumes_on_its_state(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/pin_messages.parquet")
+    middle = messages.agg(F.expr("percentile_approx(offset, 0.5)")).first()[0]
+    daily.land_new_messages(messages.where(F.col("offset") <= middle), f"{folder}/two")
+    for _ in range(2):  # the second time there is nothing new
+        daily.land_new_messages(messages, f"{folder}/two")
+    daily.land_new_messages(messages, f"{folder}/one")
+    two, one = (sorted(map(tuple, daily.landing_accounts(spark, f"{folder}/{n}").collect())) for n in ("two", "one"))
+    assert two == one
+    stored = spark.read.schema(daily.LANDED_RUN_SCHEMA).parquet(f"{folder}/two/raw")
+    assert stored.count() == messages.dropDuplicates(["partition", "offset"]).count()
+
+
+def test_clean_changes_add_up_to_the_current_clean(spark, data_dir):
+    table = {}
+    changes = daily.daily_clean_changes(spark, f"{data_dir}/odd").orderBy("run_at").collect()
+    for r in changes:
+        assert (r.object_key in table) == (r.change != "added")
+        table[r.object_key] = None if r.change == "removed" else tuple(r)[3:]
+        if r.change == "removed":
+            del table[r.object_key]
+    assert table == {r.object_key: tuple(r)[1:] for r in lake.batch_clean_lake(spark, f"{data_dir}/odd").collect()}
+
+
 def test_serving_stream_restart_adds_nothing(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="serving-")
     src = f"{data_dir}/sf0.001/pin_messages.[p]arquet"

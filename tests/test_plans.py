@@ -30,6 +30,10 @@ BATCH_JOBS = {
     "encode_topic_payload": source.encode_topic_payload,
     "serving_distinct_rows": serving.serving_distinct_rows,
 }
+# These read no JSON, or read it once into a checkpoint that the plan starts from.
+NO_JSON = {
+    "encode_topic_payload", "serving_distinct_rows", "post_change_history", "near_duplicate_descriptions",
+}
 
 
 def _plan(df) -> str:
@@ -41,7 +45,7 @@ def test_no_python_and_one_parse(spark, data_dir, name):
     plan = _plan(BATCH_JOBS[name](spark, f"{data_dir}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan, node
-    assert plan.count("parseJson") <= 1
+    assert plan.count("parse_json") + plan.count("parseJson") == (name not in NO_JSON)
 
 
 def test_cleaning_chain_has_no_shuffle(spark, data_dir):

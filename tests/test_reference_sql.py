@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from postflow.plans import api, lake, posts, serving, source, topic
+from postflow.plans import api, daily, lake, posts, serving, source, topic, trace
 from postflow.plans.reference_sql import REFERENCE_SQL
 from postflow.streaming import state_jobs, topic_jobs
 from tests.comparison import difference, duckdb_for, duckdb_rows, spark_rows
@@ -75,6 +75,10 @@ JOBS = {
     "upsert_serving_latest": serving.upsert_serving_latest,
     "infer_lake_schema": lake.infer_lake_schema,
     "stream_fan_out_lake_and_serving": topic_jobs.stream_fan_out_lake_and_serving,
+    "weekly_trending_tags": topic.weekly_trending_tags,
+    "post_delivery_trace": trace.post_delivery_trace,
+    "daily_resumed_landing": daily.daily_resumed_landing,
+    "daily_clean_changes": daily.daily_clean_changes,
 }
 
 
