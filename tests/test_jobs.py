@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import random
@@ -10,6 +11,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from postflow.operators import rows as rows_module
 from postflow.operators.similarity import similar_groups
 from postflow.plans import api, daily, lake, posts, source, topic
 from postflow.schema import ENVELOPE_SCHEMA, POST_FIELDS
@@ -304,3 +306,23 @@ def test_drain_then_clean_rerun_changes_nothing(spark, data_dir):
     untouched = {r.object_key: tuple(r) for r in lake.clean_lake_from(lake_objects).collect()}
     got = {r[0]: r for r in first}
     assert set(untouched) <= set(got)
+
+
+def test_agreement_check_reports_a_difference(spark):
+    """A made-up post whose index is sent as text: the lake reads it as a number, the stream does not."""
+    folder = tempfile.mkdtemp(prefix="agreement-")
+    rows = []
+    for offset, index in enumerate([7, "8"]):
+        post = dict.fromkeys(POST_FIELDS, "x") | {"unique_id": f"u{offset}", "index": index, "downloaded": 1}
+        at = dt.datetime(2026, 3, 2, 12, offset)
+        rows.append((None, json.dumps(post).encode(), "posts_raw", 0, offset, at, 0))
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{folder}/topic")
+    found = topic_jobs.agreement_from(spark, f"{folder}/topic", folder).collect()
+    assert [tuple(r) for r in found] == [("u1", "index_id", "8", None)]
+
+
+def test_deep_pages_hold_the_same_rows(spark, data_dir, monkeypatch):
+    page = lambda: sorted(source.page_source_rows(spark, f"{data_dir}/sf0.01", position=150, count=40).collect())
+    shallow = page()
+    monkeypatch.setattr(rows_module, "_SHALLOW_PAGE", 0)
+    assert len(shallow) == 40 and page() == shallow
