@@ -21,21 +21,24 @@ import heapq
 import json
 import os
 import struct
-import unicodedata
 from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from postflow.llm.texts import add_columns, map_texts
 
 FILE = "word_bpe_49k.json"
 END = "</w>"
 MEMO = 300_000
-_SPACE = r"\p{White_Space}"
-_WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
+#: What a word is depends on the version of Unicode, so the tokenizers library's own tables decide it.
+_PLAIN = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+_SPLIT = pre_tokenizers.Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), "removed", invert=True)
+#: The same for ASCII, where it is quicker.
+_ASCII = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x20\x09-\x0Da-z0-9]+")
 #: Words wider than this are merged one by one; the others in tables of so many cells.
 _WIDE, _CELLS = 64, 1 << 20
 _NEVER = np.iinfo(np.int64).max
@@ -53,8 +56,9 @@ def byte_letters() -> dict[int, str]:
 
 
 def _words(text: str) -> list[str]:
-    # Letters are lower-cased one by one: a sigma stays the same at the end of a word.
-    return _WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+    if text.isascii():
+        return _ASCII.findall(text.lower())
+    return [w for w, _ in _SPLIT.pre_tokenize_str(_PLAIN.normalize_str(text))]
 
 
 def _packed(ids: list[int]) -> bytes:

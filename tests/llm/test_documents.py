@@ -141,6 +141,8 @@ def test_word_bpe_equals_the_library(docs, empty):
     letters = "abcdefgihnost'éßΣİ!?<|> \n\x85012"
     texts = ["".join(draw.choices(letters, k=draw.randrange(50))) for _ in range(3000)]
     texts += ["ab<|endoftext|>c <|startoftext|>", "a" * 5000, "ha" * 40, "!" * 300]
+    # Letters and numbers that only some versions of Unicode know.
+    texts += [f"a{c}a!{c}! 1{c}" for c in map(chr, [*range(1, 0xD800, 7), 0xA7DC, 0x10940, 0x10D50, 0x12550, 0x18E00, 0x323B0])]
     for text, ids in zip(texts, own.encode(texts)):
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want
