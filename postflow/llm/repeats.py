@@ -11,9 +11,17 @@ Edges are compared between ranges of documents (see ``ranges``): as ranges are
 ordered, it is enough to know which ranges hold an edge. Each range lists its
 different edges once, as sorted 64-bit hashes stored by their differences, and
 edge tasks, each responsible for a share of the hash space, answer which of
-them an earlier range holds. An edge that a third of the corpus shares thus
-occurs once per range, not once per document. The answers are joined with the
-documents of the range, where repeats within the range are found directly.
+them an earlier range holds, and which is the last one before it that does. An
+edge that a third of the corpus shares thus occurs once per range, not once per
+document.
+
+Hashes only propose. A range joins its proposed edges into paths that lead
+through one document and to one source range, and sends their words there. The
+source looks up where its own documents hold a path's first edge and compares
+word by word from there on; where the path branches off, it looks up the next
+edge. Edges that fail are struck off before anything is removed. As each range
+asks the last holder before it, no source is asked for an edge more than once.
+Repeats within a range are found where its documents are.
 """
 
 from __future__ import annotations
@@ -24,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postflow.llm.ranges import in_ranges, range_bounds
 from postflow.llm.texts import WordHashes
@@ -43,10 +52,42 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _pack_spans(spans: np.ndarray) -> bytes:
+    return zstandard.compress(spans.astype(np.int32).tobytes(), 1)
+
+
 def _split(texts: pa.ChunkedArray) -> list[list[bytes]]:
     return [(t or b"").split() for t in texts.cast(pa.binary()).to_pylist()]
 
 
+def _agreeing(a: list[bytes], i: int, b: list[bytes], j: int) -> int:
+    """How many words of ``a`` from i on equal those of ``b`` from j on."""
+    n, step = 0, 32
+    while True:
+        x, y = a[i + n : i + n + step], b[j + n : j + n + step]
+        if x != y or not x:
+            return n + next((k for k, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
+        n, step = n + step, 2 * step
+
+
+def differing_edges(
+    asked: list[bytes], edges: np.ndarray, words: list[list[bytes]], known: np.ndarray, window: int
+) -> list[int]:
+    """Positions of the asked path's edges that the source's ``words`` do not hold where their hashes lead.
+
+    ``known`` has (hash, document, first word) of each of the source's edges, sorted.
+    """
+    wrong, at = [], 0
+    places = np.minimum(np.searchsorted(known["edge"], edges), len(known) - 1)
+    while at < len(edges):
+        _, doc, start = known[places[at]].item()
+        same = _agreeing(words[doc], start, asked, at)
+        if same < window:
+            wrong.append(at)
+        at += max(1, same - window + 1)
+    return wrong
+
+
 def _paths(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
     """(first word, end) of the maximal paths made of the given edges, by position; touching paths are one."""
     if not len(repeated):
@@ -111,12 +152,71 @@ def remove_repeats(
         ordered = edges[order]
         again = np.zeros(len(edges), dtype=bool)
         again[order[1:]] = ordered[1:] == ordered[:-1]
-        ends = np.cumsum([len(e) for e in unpacked])
+        spans = np.repeat(np.array([s for s, _ in lists], dtype=np.int32), [len(e) for e in unpacked])
+        holder = np.zeros(len(edges), dtype=np.int32)
+        holder[order[1:]] = spans[order[:-1]]
+        ends = np.cumsum([len(e) for e in unpacked])[:-1]
         found = [
-            (span, _pack(e[flags]))
-            for (span, _), e, flags in zip(lists, unpacked, np.split(again, ends[:-1]))
+            (span, _pack(e[flags]), _pack_spans(held[flags]))
+            for (span, _), e, flags, held in zip(lists, unpacked, np.split(again, ends), np.split(holder, ends))
             if flags.any()
         ]
+        return pa.table(
+            {
+                "span": pa.array([s for s, _, _ in found], pa.int32()),
+                "edges": pa.array([e for _, e, _ in found], pa.binary()),
+                "holders": pa.array([h for _, _, h in found], pa.binary()),
+            }
+        )
+
+    def ask(rows: pa.Table, earlier: pa.Table) -> pa.Table:
+        """The words of the proposed paths, by the range that should hold them."""
+        asked: dict[int, list[bytes]] = {}
+        if rows.num_rows and earlier.num_rows:
+            known = np.concatenate([_unpack(e) for e in earlier["edges"].to_pylist()])
+            holders = [np.frombuffer(zstandard.decompress(h), np.int32) for h in earlier["holders"].to_pylist()]
+            order = np.argsort(known)
+            known, holder = known[order], np.concatenate(holders)[order]
+            new = np.ones(len(known), dtype=bool)  # each edge is asked for where it occurs first
+            for words in _split(rows["text"]):
+                edges = _words.runs(words, window)
+                at = np.minimum(np.searchsorted(known, edges), len(known) - 1)
+                here = np.flatnonzero((known[at] == edges) & new[at])
+                if not len(here):
+                    continue
+                new[at[here]] = False
+                source = holder[at[here]]
+                ends = np.flatnonzero((np.diff(here) > 1) | (np.diff(source) != 0))
+                for a, b in zip(np.r_[0, ends + 1].tolist(), np.r_[ends, len(here) - 1].tolist()):
+                    asked.setdefault(int(source[a]), []).append(b" ".join(words[here[a] : here[b] + window]))
+        return pa.table(
+            {
+                "holder": pa.array(list(asked), pa.int32()),
+                "span": pa.array([rows["span"][0].as_py()] * len(asked), pa.int32()),
+                "asked": pa.array([zstandard.compress(b"\n".join(a), 1) for a in asked.values()], pa.binary()),
+            }
+        )
+
+    def refute(rows: pa.Table, questions: pa.Table) -> pa.Table:
+        """The edges whose words this range does not hold after all, by the range that asked."""
+        found: list[tuple[int, bytes]] = []
+        if rows.num_rows and questions.num_rows:
+            words = _split(rows["text"])
+            edges = [_words.runs(w, window) for w in words]
+            known = np.empty(sum(map(len, edges)), dtype=[("edge", np.uint64), ("doc", np.int32), ("start", np.int32)])
+            every = np.concatenate(edges)
+            order = np.argsort(every)
+            known["edge"] = every[order]
+            known["doc"] = np.repeat(np.arange(len(edges)), [len(e) for e in edges])[order]
+            known["start"] = np.concatenate([np.arange(len(e)) for e in edges])[order]
+            for span, packed in zip(questions["span"].to_pylist(), questions["asked"]):
+                wrong = []
+                for path in zstandard.decompress(packed.as_py()).split(b"\n"):
+                    asked = path.split(b" ")
+                    hashes = _words.runs(asked, window)
+                    wrong += hashes[differing_edges(asked, hashes, words, known, window)].tolist()
+                if wrong:
+                    found.append((span, _pack(np.unique(np.array(wrong, dtype=np.uint64)))))
         return pa.table(
             {"span": pa.array([s for s, _ in found], pa.int32()), "edges": pa.array([e for _, e in found], pa.binary())}
         )
@@ -134,7 +234,12 @@ def remove_repeats(
         least = np.repeat(keys[order][first], np.diff(np.r_[first, len(ordered)]))
         repeated = np.zeros(len(every), dtype=bool)
         repeated[order] = least < keys[order]
-        known = np.sort(np.concatenate([np.empty(0, np.uint64), *map(_unpack, earlier["edges"].to_pylist())]))
+        held, struck = ([np.empty(0, np.uint64)] for _ in range(2))
+        for packed, wrong in zip(earlier["edges"].to_pylist(), earlier["refuted"].to_pylist()):
+            (struck if wrong else held).append(_unpack(packed))
+        known = np.sort(np.concatenate(held))
+        if len(struck) > 1:
+            known = np.setdiff1d(known, np.concatenate(struck))
         if len(known):
             at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
             repeated[order] |= known[at] == ordered
@@ -163,8 +268,14 @@ def remove_repeats(
         )
 
     listed = dealt.groupBy("span").applyInArrow(list_edges, "part int, span int, edges binary")
-    earlier = listed.groupBy("part").applyInArrow(held_earlier, "span int, edges binary")
+    earlier = listed.groupBy("part").applyInArrow(held_earlier, "span int, edges binary, holders binary")
+    by_range = dealt.groupBy("span")
+    asked = by_range.cogroup(earlier.groupBy("span")).applyInArrow(ask, "holder int, span int, asked binary")
+    refuted = by_range.cogroup(asked.groupBy("holder")).applyInArrow(refute, "span int, edges binary")
+    checked = earlier.select("span", "edges", F.lit(False).alias("refuted")).unionByName(
+        refuted.withColumn("refuted", F.lit(True))
+    )
     columns = "doc_id bigint, n_words bigint, n_removed bigint, kept string, paths array<struct<start:bigint,end:bigint>>"
     if carry:
         columns += f", carried {dict(dealt.dtypes)['carried']}"
-    return dealt.groupBy("span").cogroup(earlier.groupBy("span")).applyInArrow(remove, columns)
+    return by_range.cogroup(checked.groupBy("span")).applyInArrow(remove, columns)

@@ -101,6 +101,17 @@ def test_repeated_passages_are_cut(docs, empty):
     assert repeats.remove_repeats(empty).collect() == []
 
 
+def test_edges_with_equal_hashes_but_other_words_are_struck_off():
+    source = [b"a b c d e f".split(), b"x c d e y".split()]
+    # Made-up hashes: 9 stands for "a b c" in the source and for "z b c" in the path asked for.
+    places = [(1, 0, 2), (2, 0, 3), (5, 1, 2), (9, 0, 0)]
+    known = np.array(places, dtype=[("edge", np.uint64), ("doc", np.int32), ("start", np.int32)])
+    asked, edges = b"z b c d e y".split(), np.array([9, 7, 1, 5], dtype=np.uint64)
+    assert repeats.differing_edges(asked, edges, source, known, 3) == [0, 1]
+    whole = np.array([1, 2], dtype=np.uint64)
+    assert repeats.differing_edges(b"c d e f".split(), whole, source, known, 3) == []
+
+
 def test_packing_keeps_every_token_once(docs, empty):
     path = packing.default_path()
     rows = packing.pack_documents(docs, path, capacity=64, with_ids=True).collect()
