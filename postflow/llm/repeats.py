@@ -27,6 +27,7 @@ Repeats within a range are found where its documents are.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.ranges import in_ranges, range_bounds
-from postflow.llm.texts import WordHashes
+from postflow.llm.texts import run_hashes
 
-_words = WordHashes()
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -56,8 +56,25 @@ def _pack_spans(spans: np.ndarray) -> bytes:
     return zstandard.compress(spans.astype(np.int32).tobytes(), 1)
 
 
-def _split(texts: pa.ChunkedArray) -> list[list[bytes]]:
-    return [(t or b"").split() for t in texts.cast(pa.binary()).to_pylist()]
+def _raw(texts: pa.ChunkedArray) -> list[bytes]:
+    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+
+
+def _different(edges: np.ndarray) -> np.ndarray:
+    """Each edge once, sorted."""
+    edges = np.sort(edges)
+    return edges[np.r_[True, edges[1:] != edges[:-1]][: len(edges)]]
+
+
+def _found(known: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of edges that are among the ``known`` sorted ones, and where there."""
+    order = np.argsort(edges)  # looked up in order, which is several times quicker
+    ordered = edges[order]
+    at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
+    held = known[at] == ordered
+    here = order[held]
+    back = np.argsort(here)
+    return here[back], at[held][back]
 
 
 def _agreeing(a: list[bytes], i: int, b: list[bytes], j: int) -> int:
@@ -70,8 +87,20 @@ def _agreeing(a: list[bytes], i: int, b: list[bytes], j: int) -> int:
         n, step = n + step, 2 * step
 
 
+class _Words(dict):
+    """The words of texts by number, split when they are first asked for."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        super().__init__()
+        self._texts = texts
+
+    def __missing__(self, i: int) -> list[bytes]:
+        made = self[i] = self._texts[i].split()
+        return made
+
+
 def differing_edges(
-    asked: list[bytes], edges: np.ndarray, words: list[list[bytes]], known: np.ndarray, window: int
+    asked: list[bytes], edges: np.ndarray, words: Mapping[int, list[bytes]], known: np.ndarray, window: int
 ) -> list[int]:
     """Positions of the asked path's edges that the source's ``words`` do not hold where their hashes lead.
 
@@ -131,8 +160,7 @@ def remove_repeats(
     dealt = in_ranges(docs, id_col, text_col, range_bounds(docs, id_col), carry)
 
     def list_edges(rows: pa.Table) -> pa.Table:
-        edges = [_words.runs(words, window) for words in _split(rows["text"])]
-        found = np.unique(np.concatenate(edges))
+        found = _different(np.concatenate(run_hashes(_raw(rows["text"]), window)))
         starts = [-(-(i << 64) // parts) for i in range(parts)]
         cuts = np.searchsorted(found, np.array(starts, dtype=np.uint64)).tolist() + [len(found)]
         own = [(i, _pack(found[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -178,17 +206,20 @@ def remove_repeats(
             order = np.argsort(known)
             known, holder = known[order], np.concatenate(holders)[order]
             new = np.ones(len(known), dtype=bool)  # each edge is asked for where it occurs first
-            for words in _split(rows["text"]):
-                edges = _words.runs(words, window)
-                at = np.minimum(np.searchsorted(known, edges), len(known) - 1)
-                here = np.flatnonzero((known[at] == edges) & new[at])
-                if not len(here):
+            texts = _raw(rows["text"])
+            edges = run_hashes(texts, window)
+            here, at = _found(known, np.concatenate(edges))
+            ends = np.cumsum([len(e) for e in edges])
+            cuts = np.searchsorted(here, ends)
+            for text, first, a, b in zip(texts, ends - [len(e) for e in edges], np.r_[0, cuts[:-1]], cuts):
+                fresh = np.flatnonzero(new[at[a:b]]) + a
+                if not len(fresh):
                     continue
-                new[at[here]] = False
-                source = holder[at[here]]
-                ends = np.flatnonzero((np.diff(here) > 1) | (np.diff(source) != 0))
-                for a, b in zip(np.r_[0, ends + 1].tolist(), np.r_[ends, len(here) - 1].tolist()):
-                    asked.setdefault(int(source[a]), []).append(b" ".join(words[here[a] : here[b] + window]))
+                new[at[fresh]] = False
+                words, source, found = text.split(), holder[at[fresh]], here[fresh] - first
+                stops = np.flatnonzero((np.diff(found) > 1) | (np.diff(source) != 0))
+                for i, j in zip(np.r_[0, stops + 1].tolist(), np.r_[stops, len(found) - 1].tolist()):
+                    asked.setdefault(int(source[i]), []).append(b" ".join(words[found[i] : found[j] + window]))
         return pa.table(
             {
                 "holder": pa.array(list(asked), pa.int32()),
@@ -201,8 +232,8 @@ def remove_repeats(
         """The edges whose words this range does not hold after all, by the range that asked."""
         found: list[tuple[int, bytes]] = []
         if rows.num_rows and questions.num_rows:
-            words = _split(rows["text"])
-            edges = [_words.runs(w, window) for w in words]
+            texts = _raw(rows["text"])
+            edges, words = run_hashes(texts, window), _Words(texts)
             known = np.empty(sum(map(len, edges)), dtype=[("edge", np.uint64), ("doc", np.int32), ("start", np.int32)])
             every = np.concatenate(edges)
             order = np.argsort(every)
@@ -211,9 +242,9 @@ def remove_repeats(
             known["start"] = np.concatenate([np.arange(len(e)) for e in edges])[order]
             for span, packed in zip(questions["span"].to_pylist(), questions["asked"]):
                 wrong = []
-                for path in zstandard.decompress(packed.as_py()).split(b"\n"):
+                paths = zstandard.decompress(packed.as_py()).split(b"\n")
+                for path, hashes in zip(paths, run_hashes(paths, window)):
                     asked = path.split(b" ")
-                    hashes = _words.runs(asked, window)
                     wrong += hashes[differing_edges(asked, hashes, words, known, window)].tolist()
                 if wrong:
                     found.append((span, _pack(np.unique(np.array(wrong, dtype=np.uint64)))))
@@ -223,8 +254,7 @@ def remove_repeats(
 
     def remove(rows: pa.Table, earlier: pa.Table) -> pa.Table:
         texts = rows["text"].cast(pa.binary()).to_pylist()
-        split = [(t or b"").split() for t in texts]
-        edges = [_words.runs(words, window) for words in split]
+        edges = run_hashes([t or b"" for t in texts], window)
         every = np.concatenate([np.empty(0, np.uint64), *edges])
         keys = np.repeat(rows["key"].to_numpy(), [len(e) for e in edges])
         # The first in order of hash and id holds the least id of its hash.
@@ -245,7 +275,8 @@ def remove_repeats(
             repeated[order] |= known[at] == ordered
         made: dict[str, list] = {"n_words": [], "n_removed": [], "kept": [], "paths": []}
         flags = np.split(repeated, np.cumsum([len(e) for e in edges])[:-1]) if edges else []
-        for text, words, flag in zip(texts, split, flags):
+        for text, flag in zip(texts, flags):
+            words = (text or b"").split()
             paths = _paths(np.flatnonzero(flag), window)
             kept, at = [], 0
             for start, end in paths:

@@ -93,3 +93,46 @@ class WordHashes(dict):
             made = made * _ODD + each[i : i + n]
         made ^= made >> np.uint64(31)
         return made * _ODD
+
+
+#: The lowest 0 to 8 bytes of a number.
+_LOWEST = np.array([(1 << 8 * i) - 1 for i in range(9)], dtype=np.uint64)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_LONG = 64
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its 64-bit hash, taken from eight bytes of all words at a time."""
+    padded = text + bytes(8)
+    raw = np.frombuffer(padded, dtype=np.uint8)[: len(text)]
+    ends = np.flatnonzero(np.diff((raw == 32) | (raw - np.uint8(9) < 5), prepend=True, append=True))
+    start, size = ends[::2], ends[1::2] - ends[::2]
+    eight = np.ndarray(len(text) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    made = size.astype(np.uint64)
+    left, done = np.flatnonzero(size <= _LONG), 0
+    while len(left):
+        part = eight[start[left] + done] & _LOWEST[np.minimum(size[left] - done, 8)]
+        mixed = (made[left] * _ODD ^ part) * _MIX
+        made[left] = mixed ^ mixed >> np.uint64(32)
+        done += 8
+        left = left[size[left] > done]
+    for i in np.flatnonzero(size > _LONG).tolist():
+        made[i] = xxhash.xxh64_intdigest(text[start[i] : start[i] + size[i]])
+    return start, made
+
+
+def run_hashes(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """For each text the hashes of all runs of ``length`` consecutive words, by their first word."""
+    found = []
+    for at in range(0, len(texts), GROUP):
+        group = texts[at : at + GROUP]
+        start, each = _word_hashes(b" ".join(group))
+        made = np.zeros(max(0, len(each) - length + 1), dtype=np.uint64)
+        for i in range(length):
+            made *= _ODD
+            made += each[i : i + len(made)]
+        made ^= made >> np.uint64(31)
+        made *= _ODD
+        ends = np.searchsorted(start, np.cumsum([len(t) + 1 for t in group])).tolist()
+        found += [made[a : max(a, b - length + 1)] for a, b in zip([0, *ends], ends)]
+    return found
