@@ -1,10 +1,10 @@
 """Licence notices recognised by their sentences.
 
-A text is cut into sentences; each is normalised and looked up among the known
-sentences of licence texts. A licence is reported where its sentences follow
-each other in the order of one of its rules, whatever unknown sentences stand
-between them. All of it is DataFrame functions within one row per document, so
-a scan needs no shuffle.
+The known sentences of licence texts are looked for wherever a sentence or a
+line begins, and compared word by word up to the end of a sentence or a line. A
+licence is reported where its sentences follow each other in the order of one
+of its rules, whatever unknown sentences stand between them. All of it is
+DataFrame functions within one row per document, so a scan needs no shuffle.
 """
 
 from __future__ import annotations
@@ -89,12 +89,14 @@ RULES = [
 
 #: Licences whose sentences another one's rule contains: the wider rule wins.
 _WIDER = {"BSD-2-Clause": "BSD-3-Clause"}
-#: A sentence ends at a stop followed by white space or at an empty line.
-_ENDS = r"(?<=[.:;!?])\s+|\n\s*\n"
+#: Where a known sentence may begin and end in a text in lower case: at a line's or sentence's first and last word.
+_BEGINS = r"(?:\A|\n|[.:;!?]\s)[^a-z0-9\n]{0,200}+"
+_ENDS = r"(?![a-z0-9])(?=[^a-z0-9\n]{0,200}?(?:[.:;!?]\s|\n|\z))"
 
 
-def _plain(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+def _pattern(sentence: str) -> str:
+    """Matches the words of a sentence, whatever stops, line ends and comment signs stand between them."""
+    return "[^a-z0-9]++".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
 def scan_licenses(
@@ -112,22 +114,14 @@ def scan_licenses(
     a-z and digits, characters are ignored. NULL and empty texts have neither.
     """
     known, rules = sentences or SENTENCES, rules or RULES
-    table = F.create_map(*(F.lit(x) for name, text in known.items() for x in (_plain(text), name)))
-    lengths = [len(_plain(text)) for text in known.values()]
+    patterns = {name: _pattern(text) for name, text in known.items()}
+    anywhere = F.lit(f"{_BEGINS}((?:{'|'.join(patterns.values())}){_ENDS})")
 
-    def parts(sentence: F.Column) -> F.Column:
-        lines = F.split(sentence, "\n")
-        return F.when(F.size(lines) > 1, F.concat(F.array(sentence), lines)).otherwise(F.array(sentence))
+    def name(found: F.Column) -> F.Column:
+        return F.coalesce(*[F.when(found.rlike(f"\\A{p}\\z"), F.lit(name)) for name, p in patterns.items()])
 
-    def name(part: F.Column) -> F.Column:
-        plain = F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
-        # Only normalise what can be long enough to be known.
-        return F.when(F.length(part) >= min(lengths), F.element_at(table, plain))
-
-    split = F.flatten(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), _ENDS), parts))
-    found = docs.select(
-        F.col(id_col).alias("doc_id"), F.filter(F.transform(split, name), lambda x: x.isNotNull()).alias("sentences")
-    )
+    matches = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), anywhere, F.lit(1))
+    found = docs.select(F.col(id_col).alias("doc_id"), F.transform(matches, name).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     held = [
         F.when(line.rlike(" " + " (?:.* )?".join(re.escape(s) for s in order) + " "), F.lit(licence))

@@ -188,6 +188,17 @@ def test_licenses(spark, empty):
     assert "Python" not in licenses.scan_licenses(rows)._jdf.queryExecution().toString()
 
 
+def _licenses(spark, texts: list[str]) -> list[list[str]]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r["licenses"] for r in licenses.scan_licenses(rows).orderBy("doc_id").collect()]
+
+
+def test_every_license_rule_holds_for_its_own_sentences(spark):
+    for between in (" ", "\n\n"):
+        texts = [between.join(licenses.SENTENCES[s] for s in order) for _, order in licenses.RULES]
+        assert _licenses(spark, texts) == [[licence] for licence, _ in licenses.RULES]
+
+
 def test_personal_data_is_labelled_alike(spark, docs, empty):
     phone = "+1 (555) 555-0142"  # made up, as all numbers here
     texts = [f"call {phone} or {i} mail a.b{i}@example.com from 10.0.0.{i} now" for i in range(50)]
