@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -199,6 +200,19 @@ def test_every_license_rule_holds_for_its_own_sentences(spark):
         assert _licenses(spark, texts) == [[licence] for licence, _ in licenses.RULES]
 
 
+def test_wrapped_licenses_in_comments_after_a_copyright_line(spark):
+    texts, want = [], []
+    for licence, order in licenses.RULES:
+        lines = ["Copyright (c) 2020 J. Doe"]  # made up
+        for name in order:
+            lines += [*textwrap.wrap(licenses.SENTENCES[name], 60), ""]
+        for sign in (" * ", "# ", "// ", ""):
+            for first in (lines[:1], [*lines[:1], ""], ["Some title", *lines[:1]]):
+                texts.append("\n".join(sign + line for line in first + lines[1:]))
+                want.append([licence])
+    assert _licenses(spark, texts) == want
+
+
 def test_personal_data_is_labelled_alike(spark, docs, empty):
     phone = "+1 (555) 555-0142"  # made up, as all numbers here
     texts = [f"call {phone} or {i} mail a.b{i}@example.com from 10.0.0.{i} now" for i in range(50)]
