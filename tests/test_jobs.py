@@ -234,10 +234,10 @@ def test_description_groups_against_brute_force(spark, data_dir):
         like = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         near = [(a, b) for a in sets for b in sets if a < b and like(a, b) >= 0.9]
         assert sum(got[a].group_id == got[b].group_id for a, b in near) >= 0.99 * len(near)
-        for members in groups.values():  # every member is reached over steps of at least 0.8
+        for members in groups.values():  # every member is reached over steps of at least 0.9
             reached, rest = [members[0]], set(members[1:])
             for k in reached:
-                found = {o for o in rest if like(k, o) >= 0.8}
+                found = {o for o in rest if like(k, o) >= 0.9}
                 reached += found
                 rest -= found
             assert not rest
