@@ -14,6 +14,16 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def _freedom(licence: str, version: str = "") -> str:
+    return (
+        f"you can redistribute it and/or modify it under the terms of the GNU {licence} as published by the Free Software "
+        f"Foundation; {version}"
+    )
+
+
+#: Stands for the owner's name, of up to 30 words, in a known sentence.
+OWNER = "<owner>"
 #: Known sentences by identifier, as the public licence texts and notices have them.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -49,22 +59,32 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution."
     ),
     "bsd-names": (
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission."
+        f"Neither the name of {OWNER} nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."
+    ),
+    "bsd-names-2": (
+        f"Neither the names of {OWNER} nor the names of their contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."
+    ),
+    "bsd-names-3": (
+        f"The name of {OWNER} may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission."
     ),
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-condition": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-freedom": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
-    "gpl-warranty": (
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
-    ),
+    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2.",
+    # What stands before the first stop of these notices names the program, so they are known from there on.
+    "gpl3-freedom": _freedom("General Public License", "either version 3 of the License, or (at your option) any later version."),
+    "gpl2-freedom": _freedom("General Public License", "either version 2 of the License, or (at your option) any later version."),
+    "gpl2-only-freedom": _freedom("General Public License", "version 2 of the License."),
+    "gpl2-only-freedom-2": _freedom("General Public License version 2"),
+    "lgpl3-freedom": _freedom("Lesser General Public License", "either version 3 of the License, or (at your option) any later version."),
+    "lgpl21-freedom": _freedom("Lesser General Public License", "either version 2.1 of the License, or (at your option) any later version."),
+    "agpl3-freedom": _freedom("Affero General Public License", "either version 3 of the License, or (at your option) any later version."),
+    "gnu-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "by-notice": "Licensed under CC BY 4.0.",
     "by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -77,11 +97,21 @@ RULES = [
     ("MIT", ["mit-notice-2"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-3"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-grant", "apache-condition"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-freedom", "gpl-warranty"]),
+    ("GPL-3.0-or-later", ["gpl3-freedom", "gnu-warranty"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
+    ("GPL-2.0-or-later", ["gpl2-freedom", "gnu-warranty"]),
+    ("GPL-2.0-only", ["gpl2-only-freedom", "gnu-warranty"]),
+    ("GPL-2.0-only", ["gpl2-only-freedom-2", "gnu-warranty"]),
+    ("GPL-2.0-only", ["gpl2-notice"]),
+    ("LGPL-3.0-or-later", ["lgpl3-freedom", "gnu-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl21-freedom", "gnu-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl3-freedom", "gnu-warranty"]),
+    ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-NC-4.0", ["by-nc-notice"]),
     ("CC-BY-4.0", ["by-notice"]),
     ("CC-BY-SA-4.0", ["by-sa-notice"]),
@@ -96,7 +126,9 @@ _ENDS = r"(?![a-z0-9])(?=[^a-z0-9\n]{0,200}?(?:[.:;!?]\s|\n|\z))"
 
 def _pattern(sentence: str) -> str:
     """Matches the words of a sentence, whatever stops, line ends and comment signs stand between them."""
-    return "[^a-z0-9]++".join(re.findall("[a-z0-9]+", sentence.lower()))
+    gap = "[^a-z0-9]++"
+    parts = (gap.join(re.findall("[a-z0-9]+", part.lower())) for part in sentence.split(OWNER))
+    return f"{gap}(?:[a-z0-9]++{gap}){{0,30}}?".join(parts)
 
 
 def scan_licenses(

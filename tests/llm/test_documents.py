@@ -213,6 +213,33 @@ def test_wrapped_licenses_in_comments_after_a_copyright_line(spark):
     assert _licenses(spark, texts) == want
 
 
+def test_licenses_of_named_owners_and_programs(spark):
+    bsd = [licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    owners = ["the copyright holder", "Example Corp", "Example, Inc.", "the University of\n * Examples"]  # made up
+    texts = [" ".join(bsd).replace(licenses.OWNER, owner) for owner in owners] + [" ".join(bsd[:3])]
+    assert _licenses(spark, texts) == [["BSD-3-Clause"]] * len(owners) + [["BSD-2-Clause"]]
+    notice = """# {0} is free software{1} you can redistribute it and/or modify
+# it under the terms of the GNU {2} as published by
+# the Free Software Foundation{3} either version {4} of the License, or
+# (at your option) any later version.
+#
+# {0} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {2} for more details."""
+    gpl = "General Public License"
+    texts = [
+        notice.format("This program", ":", gpl, ",", 3),
+        notice.format("This program", ";", gpl, ";", 2),
+        notice.format("This library", ";", f"Lesser {gpl}", ";", 2.1),
+        notice.format("Example", ":", f"Lesser {gpl}", ",", 3),
+        notice.format("Example", ":", f"Affero {gpl}", ",", 3),
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL",
+    ]
+    want = ["GPL-3.0-or-later", "GPL-2.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MPL-2.0"]
+    assert _licenses(spark, texts) == [[x] for x in want]
+
+
 def test_personal_data_is_labelled_alike(spark, docs, empty):
     phone = "+1 (555) 555-0142"  # made up, as all numbers here
     texts = [f"call {phone} or {i} mail a.b{i}@example.com from 10.0.0.{i} now" for i in range(50)]
