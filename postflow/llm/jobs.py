@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import licenses, packing, personal_data, quality, repeats, simhash, vectors, word_bpe
+from postflow.llm import licenses, packing, personal_data, pieces, quality, repeats, simhash, vectors, word_bpe
 from postflow.sources.tables import read_table
 
 
@@ -38,6 +38,19 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of each document in sentencepiece pieces, and digests of its token ids and of the text decoded from them."""
+    path = pieces.default_path()
+    decoded = pieces.decode_ids(pieces.encode_texts(read_table(spark, root, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        "corrected",
+    )
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the 13-word runs that an earlier document holds."""
     kept = repeats.remove_repeats(read_table(spark, root, "documents"), window=13)
