@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import licenses, packing, personal_data, pieces, quality, repeats, simhash, vectors, word_bpe
+from postflow.llm import alignment, licenses, packing, personal_data, pieces, quality, repeats, simhash, vectors, word_bpe
 from postflow.sources.tables import read_table
 
 
@@ -51,6 +51,11 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vocabulary_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the byte-level tokens of each document line up with its sentencepiece pieces."""
+    return alignment.align_vocabularies(read_table(spark, root, "documents"), packing.default_path(), pieces.default_path())
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the 13-word runs that an earlier document holds."""
     kept = repeats.remove_repeats(read_table(spark, root, "documents"), window=13)

@@ -9,9 +9,9 @@ agenda is empty. Letters without a piece are spelled in bytes.
 No piece has a space behind another sign, or letters beside signs. Nothing is
 ever joined across such borders, so texts are encoded in parts: words with the
 spaces before them, cut between letters and signs. The new parts of a batch
-share one agenda, on which each joins its best pair per turn. The encoding of
-every new word is compared with that of the sentencepiece library. Words and parts
-are remembered per task, up to ``MEMO`` of each.
+share one agenda, on which each joins its best pair per turn, and every encoding is
+compared with that of the sentencepiece library. Parts are remembered per task, up to
+``MEMO`` of them.
 """
 
 from __future__ import annotations
@@ -30,15 +30,12 @@ from sentencepiece import SentencePieceProcessor
 from postflow.llm.texts import add_columns, map_texts
 
 FILE = "piece_bpe_32k.model"
-MEMO = 500_000
+MEMO = 900_000
 #: How the vocabulary writes a space.
 _SPACE = "▁"
-#: Longer words have an agenda of their own.
+#: Longer parts have an agenda of their own.
 _LONG = 64
 _NEVER = np.iinfo(np.int64).max
-#: Spaces that do not stand alone between two words.
-_RUNS = re.compile(r"^ | $|  ")
-_WORD = re.compile(r" ( *[^ ]*)")
 #: Signs and digits: what lies below the letters of Latin-1, and general punctuation.
 _SIGNS = r"\x00-\x1f!-@\[-`{-\xbf\u2000-\u206f"
 #: A stretch of signs or of anything else, with the spaces before it.
@@ -62,8 +59,8 @@ class PieceBpe:
         self._bytes = {int(t[3:5], 16): i for i, t in enumerate(texts) if library.is_byte(i)}
         marks = {i for i in range(size) if library.is_control(i) or library.is_unknown(i) or library.is_unused(i)}
         ids = {t: i for i, t in enumerate(texts) if i not in marks and not library.is_byte(i)}
-        if any(len(_PART.findall(t)) > 1 for t in ids) or len(self._bytes) < 256:
-            raise ValueError("the vocabulary must spell unknown letters in bytes and keep words and signs apart")
+        if any(len(_PART.findall(t)) > 1 or "\n" in t for t in ids) or len(self._bytes) < 256:
+            raise ValueError("the vocabulary must keep words, signs and lines apart and spell unknown letters in bytes")
         self.end_id = library.eos_id()
         #: What each id stands for; nothing for control ids.
         self.spelled = [b""] * size
@@ -86,8 +83,7 @@ class PieceBpe:
         self._keys, self._formed = np.array([*sorted(self._pairs.items()), (_NEVER, -1)], dtype=np.int64).T
         scores = np.array([library.get_score(i) for i in range(size)])
         self._turn = np.unique(-scores, return_inverse=True)[1].astype(np.int64)  # equal scores share a turn
-        self._parts: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._memo: dict[str, bytes] = {}
         self._corrected: set[str] = set()
 
     def _forms(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -105,7 +101,7 @@ class PieceBpe:
         return self._letter[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")]
 
     def _merge(self, words: list[str]) -> list[bytes]:
-        """The encodings of words that share an agenda: in each turn every word joins its best pair."""
+        """The encodings of parts that share an agenda: in each turn every part joins its best pair."""
         if not words:
             return []
         found = [b""] * len(words)
@@ -137,7 +133,7 @@ class PieceBpe:
         return found
 
     def _merge_long(self, word: str) -> bytes:
-        """The same for one long word, whose agenda is a queue."""
+        """The same for one long part, whose agenda is a queue."""
         ids = self._letters(word).tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue: list[tuple[int, int, int, int]] = []
@@ -163,41 +159,32 @@ class PieceBpe:
             note(i, after[i])
         return self._packed(np.array([i for i in ids if i is not None]))
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each behind one space, and compare the results with the library's."""
-        split = [_PART.findall(" " + w) for w in words]
-        if len(self._parts) > MEMO:
-            self._parts = {}
-        new = set().union(*split).difference(self._parts)
-        short = [part for part in new if len(part) <= _LONG]
-        self._parts.update(zip(short, self._merge(short)))
-        self._parts |= {part: self._merge_long(part) for part in new if len(part) > _LONG}
-        made = [b"".join(map(self._parts.__getitem__, parts)) for parts in split]
-
-        expected = self._library.encode(words, num_threads=1)
-        if "" in words:  # the library puts no space before an empty text
-            expected[words.index("")] = np.frombuffer(self._parts[" "], dtype="<i4").tolist()
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts and compare the results with the library's."""
+        short = [part for part in parts if len(part) <= _LONG]
+        long = [part for part in parts if len(part) > _LONG]
+        made = [*self._merge(short), *map(self._merge_long, long)]
+        # The library puts a space before a text; behind a line's end, which joins with nothing, a part stays as it is.
+        before = len(self._library.encode("\n"))
+        expected = [ids[before:] for ids in self._library.encode(["\n" + part for part in short + long], num_threads=1)]
         if b"".join(made) != np.fromiter(chain.from_iterable(expected), dtype="<i4").tobytes():
             right = [np.array(ids, dtype="<i4").tobytes() for ids in expected]
-            self._corrected |= {w for w, a, b in zip(words, made, right) if a != b}
+            self._corrected |= {part for part, a, b in zip(short + long, made, right) if a != b}
             made = right
-        self._words.update(zip(words, made))
+        self._memo.update(zip(short + long, made))
 
     def encode(self, texts: list[str | None], end: bool = True) -> tuple[list[np.ndarray], list[int]]:
-        """The ids of each text, and how many of its words the library corrected."""
-        split = []
-        for text in texts:
-            text = (text or "").replace(_SPACE, " ")
-            split.append(_WORD.findall(" " + text) if _RUNS.search(text) else text.split(" ") if text else [])
+        """The ids of each text, and how many of its parts the library corrected."""
+        split = [_PART.findall(" " + text.replace(_SPACE, " ")) if text else [] for text in texts]
         met = set().union(*split)
-        new = met.difference(self._words)
-        if len(self._words) + len(new) > MEMO:
-            self._words, self._corrected, new = {}, set(), met
+        new = met.difference(self._memo)
+        if len(self._memo) + len(new) > MEMO:
+            self._memo, self._corrected, new = {}, set(), met
         if new:
             self._learn(list(new))
         ends = np.array([self.end_id] if end else [], dtype="<i4").tobytes()
-        ids = [np.frombuffer(b"".join([*map(self._words.__getitem__, words), ends]), dtype="<i4") for words in split]
-        return ids, [sum(w in self._corrected for w in words) if self._corrected else 0 for words in split]
+        ids = [np.frombuffer(b"".join([*map(self._memo.__getitem__, parts), ends]), dtype="<i4") for parts in split]
+        return ids, [sum(part in self._corrected for part in parts) if self._corrected else 0 for parts in split]
 
     def decode(self, ids: list[int] | None) -> str:
         """The text that the ids spell, without the space put before it."""
@@ -214,7 +201,7 @@ def load(path: str) -> PieceBpe:
 def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", end: bool = True) -> DataFrame:
     """(doc_id, ids, corrected) for every row; the ids end in the end id unless ``end`` is false.
 
-    NULL texts count as empty. corrected is the number of words on which the
+    NULL texts count as empty. corrected is the number of its parts on which the
     sentencepiece library disagreed; its encoding is then the one returned.
     """
 
