@@ -38,7 +38,7 @@ from postflow.llm.word_bpe import byte_letters
 from postflow.operators.skew import hot_split_join
 from postflow.session import checkpointed, run_folder
 
-MEMO = 300_000
+MEMO = 500_000
 #: A text's alignment has these columns; without tokens the numbers are 0 and the digest is empty.
 MEASURES = {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "n_links": "bigint", "groups_sha256": "string"}
 #: How the byte-level vocabulary splits a text before merging.

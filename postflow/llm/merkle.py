@@ -29,6 +29,9 @@ from postflow.session import checkpointed
 #: The siblings on the way from a node to the root: those of its run before and after it, level by level.
 PATH = "array<struct<before:binary,after:binary>>"
 
+#: So many levels are joined in one job on the way down, which bounds what the plan of a job takes.
+_JOINS = 4
+
 
 def field(value: Column) -> Column:
     """A value as it enters a leaf: its length in bytes, a colon and its text, so that no two rows read alike; - if NULL."""
@@ -106,11 +109,13 @@ def _grow(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
 
 def _descend(levels: list[DataFrame], top: DataFrame, arity: int, given: Sequence[str]) -> DataFrame:
     """The nodes of the lowest level with the columns ``given`` of their part's top node, and their whole path."""
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         run = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast(PATH))
         above = top.select("part", F.col("index").alias("_at"), F.col("path").alias("_above"), *given)
         found = level.withColumn("_at", F.floor(F.col("index") / arity)).join(above, ["part", "_at"])
         top = found.withColumn("path", F.concat(run, "_above")).drop("_at", "_above", "before", "after")
+        if height and height % _JOINS == 0:
+            top = checkpointed(top)
     return top
 
 
