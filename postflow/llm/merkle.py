@@ -9,7 +9,7 @@ a run of one is hashed like any other.
 Every level is one self-join: a node looks up its siblings by their computed
 indices, and the first node of each run then emits the parent. No task ever
 holds more than its share of a level, however large a group is. Levels are
-checkpointed, so a lost executor costs one level at most.
+written as tables, so a lost executor costs one level at most.
 
 A digest H is the SHA-256 of lower-case hexadecimal digests put together; they
 are kept as 32 bytes here.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.rows import with_positions
 from postflow.operators.skew import hot_split_join
-from postflow.session import checkpointed
+from postflow.session import run_folder
 
 #: The siblings on the way from a node to the root: those of its run before and after it, level by level.
 PATH = "array<struct<before:binary,after:binary>>"
@@ -59,12 +59,19 @@ def proof(path: Column) -> Column:
     return F.aggregate(path, F.lit(b""), lambda found, run: F.concat(found, run["before"], run["after"]))
 
 
+def _written(nodes: DataFrame) -> DataFrame:
+    """``nodes`` as a table in the shared folder. Unlike a checkpoint it brings no constraints along, which double with every level."""
+    folder = run_folder(nodes.sparkSession, "manifest")
+    nodes.write.parquet(folder)
+    return nodes.sparkSession.read.schema(nodes.schema).parquet(folder)
+
+
 def _numbered(leaves: DataFrame) -> DataFrame:
     """``leaves`` with their index within ``part`` and the number of leaves there."""
     placed = with_positions(leaves, ["part", "doc_id", "digest"])
     sizes = placed.groupBy("part").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("size"))
-    joined = hot_split_join(placed, checkpointed(sizes), "part")
-    return checkpointed(joined.withColumn("index", F.col("position") - F.col("first")).drop("position", "first"))
+    joined = hot_split_join(placed, _written(sizes), "part")
+    return _written(joined.withColumn("index", F.col("position") - F.col("first")).drop("position", "first"))
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
@@ -94,7 +101,7 @@ def _grow(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     levels = []
     most = nodes.agg(F.max("size")).first()[0] or 0
     while most > 1:
-        level = checkpointed(_with_siblings(nodes, arity))
+        level = _written(_with_siblings(nodes, arity))
         levels.append(level)
         parent = digest_of(F.concat("before", "digest", "after"))
         nodes = level.where(F.pmod("index", F.lit(arity)) == 0).select(
@@ -115,7 +122,7 @@ def _descend(levels: list[DataFrame], top: DataFrame, arity: int, given: Sequenc
         found = level.withColumn("_at", F.floor(F.col("index") / arity)).join(above, ["part", "_at"])
         top = found.withColumn("path", F.concat(run, "_above")).drop("_at", "_above", "before", "after")
         if height and height % _JOINS == 0:
-            top = checkpointed(top)
+            top = _written(top)
     return top
 
 
@@ -148,7 +155,7 @@ def manifest(
         F.struct(F.lit(0).alias("_"), *(c.alias(name) for name, c in extra.items())).alias("carried"),
     )
     levels, subroots = _grow(_numbered(leaves), arity)
-    subroots = checkpointed(subroots)
+    subroots = _written(subroots)
 
     groups = with_positions(subroots.select(F.lit(0).alias("part"), F.col("part").alias("group"), "digest"), ["group"], "index")
     groups = groups.withColumn("size", F.lit(subroots.count()))
