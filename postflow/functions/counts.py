@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits, optional point and digits, optional case-sensitive k/M suffix; blanks around.
-_EXACT = r"^\s*([0-9]+)(?:\.([0-9]+))?([kM]?)\s*$"
+# Digits, optional point and digits, optional case-sensitive k/M suffix; ASCII blanks around.
+_EXACT = r"^\s*([0-9]+)(?:\.([0-9]+))?([kM]?)\s*\z"
 # What the original conversion could cast: sign, digits, optional point and digits.
-_COMPAT = r"^\s*([+-]?)([0-9]+)(?:\.[0-9]+)?\s*$"
+_COMPAT = r"^\s*([+-]?)([0-9]+)(?:\.[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:

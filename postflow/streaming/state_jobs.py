@@ -7,6 +7,8 @@ updated rows are upserted into a keyed table (``sinks.epoch_writer``); the
 job returns the table's current content. State and offsets survive restarts
 through the checkpoint, and late messages count fully. Counts that can be added
 up keep no state at all: each micro-batch stores its own, and reading sums them.
+With the ``state`` folder of an earlier call a job goes on where that one ended;
+without it each call starts a new folder.
 """
 
 from __future__ import annotations
@@ -69,9 +71,9 @@ LATEST_STATE_SCHEMA = T.StructType(
 )
 
 
-def stream_latest_post_state(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_post_state(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keyed state of the latest record of every post id, upserted as messages arrive."""
-    folder = run_folder(spark, "stream_latest_post_state")
+    folder = state or run_folder(spark, "stream_latest_post_state")
     # Keeping the latest record is insensitive to copies, so the raw topic is read directly.
     messages = file_topic_stream(spark, topic_glob(root))
     _upsert(latest_state_stream(messages), f"{folder}/state", f"{folder}/checkpoint")
@@ -88,9 +90,9 @@ FIRST_SEEN_SCHEMA = T.StructType(
 )
 
 
-def stream_first_seen_posts(spark: SparkSession, root: str) -> DataFrame:
+def stream_first_seen_posts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Per post id: first and last time seen on the topic and how many distinct messages."""
-    folder = run_folder(spark, "stream_first_seen_posts")
+    folder = state or run_folder(spark, "stream_first_seen_posts")
     decoded = decode_messages(_landed_stream(spark, root, folder), keep=("timestamp",))
     agg = decoded.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("messages")
@@ -118,9 +120,11 @@ def messages_per_hour(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_burst_reposts(spark: SparkSession, root: str, min_messages: int = 3) -> DataFrame:
+def stream_burst_reposts(
+    spark: SparkSession, root: str, min_messages: int = 3, state: str | None = None
+) -> DataFrame:
     """Post ids with at least ``min_messages`` distinct messages within one UTC clock hour."""
-    folder = run_folder(spark, "stream_burst_reposts")
+    folder = state or run_folder(spark, "stream_burst_reposts")
     _add_up(_landed_stream(spark, root, folder), messages_per_hour, f"{folder}/counts", f"{folder}/checkpoint")
     table = read_summed(spark, f"{folder}/counts", ["unique_id", "hour"], BURST_SCHEMA)
     return table.where(F.col("messages") >= min_messages)
@@ -135,9 +139,9 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def stream_category_running_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_category_running_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Daily messages per category, with each category's running total since the topic began."""
-    folder = run_folder(spark, "stream_category_running_totals")
+    folder = state or run_folder(spark, "stream_category_running_totals")
     decoded = decode_messages(_landed_stream(spark, root, folder), keep=("timestamp",))
     counts = decoded.groupBy(utc_date(F.col("timestamp")).alias("day"), "category").agg(
         F.count(F.lit(1)).alias("messages")
@@ -182,9 +186,9 @@ def acceptance_per_minute(requests: DataFrame) -> DataFrame:
     )
 
 
-def stream_api_acceptance_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def stream_api_acceptance_per_minute(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Monitor the post API as a stream: requests, acceptances and rejections per minute."""
-    folder = run_folder(spark, "stream_api_acceptance_per_minute")
+    folder = state or run_folder(spark, "stream_api_acceptance_per_minute")
     path = table_path(root, "api_requests").replace(".parquet", ".[p]arquet")
     requests = spark.readStream.schema(API_SCHEMA).parquet(path)
     _add_up(requests, acceptance_per_minute, f"{folder}/counts", f"{folder}/checkpoint")

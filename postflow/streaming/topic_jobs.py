@@ -20,6 +20,7 @@ from postflow.functions.encode import indented_json, indented_variant_object
 from postflow.functions.payload import parse_payload
 from postflow.functions.timeparts import utc_date
 from postflow.operators.latest import latest_by_key
+from postflow.operators.rows import where_computed
 from postflow.operators.validate import with_validation
 from postflow.plans.lake import clean_lake_from
 from postflow.plans.serving import serving_rows_from
@@ -184,29 +185,40 @@ def stream_fan_out_lake_and_serving(spark: SparkSession, root: str) -> DataFrame
 # ---- resuming a consumer group -------------------------------------------------
 
 
-def stream_restart_from_commits(spark: SparkSession, root: str, group: str = "serving-writer") -> DataFrame:
-    """Resume ``group`` from its last committed offsets; commit new offsets once the sink holds all before them."""
-    folder = run_folder(spark, "stream_restart_from_commits")
-    resume = resume_points(read_table(spark, root, "offset_commits"), group)
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("consumer_group", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+RESUMED_SCHEMA = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in ("partition", "offset", "timestamp", "value")])
+
+
+def stream_restart_from_commits(
+    spark: SparkSession, root: str, group: str = "serving-writer", state: str | None = None
+) -> DataFrame:
+    """Resume ``group`` from its last committed offsets; commit new offsets once the sink holds all before them.
+
+    Commits are kept under ``state`` and count like those of the commit log, so
+    another call on the same folder reads only what was published since.
+    """
+    folder = state or run_folder(spark, "stream_restart_from_commits")
+    own = f"{folder}/commits"
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(own)
+    commits = read_table(spark, root, "offset_commits").unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(own))
     # On Kafka pass the points as startingOffsets instead.
-    unread = file_topic_stream(spark, topic_glob(root)).where(resume_filter(resume))
-    rows = deduplicated(unread).select("partition", "offset", "timestamp", "value")
+    unread = file_topic_stream(spark, topic_glob(root)).where(resume_filter(resume_points(commits, group)))
+    rows = deduplicated(unread).select(*RESUMED_SCHEMA.fieldNames())
     sink = f"{folder}/messages"
     run_available(finite(rows.writeStream.foreachBatch(epoch_writer(sink)), f"{folder}/checkpoint").start())
-    schema = T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("timestamp", T.TimestampType()),
-            T.StructField("value", T.BinaryType()),
-        ]
-    )
-    written = read_epochs(spark, sink, schema).drop("epoch")
+    written = read_epochs(spark, sink, RESUMED_SCHEMA).drop("epoch")
     # Files may arrive out of offset order, so nothing is committed before all that was available is stored.
     done = written.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
     done.select(
         F.lit(group).alias("consumer_group"), "partition", "committed_offset", F.current_timestamp().alias("committed_at")
-    ).write.mode("append").parquet(f"{folder}/commits")
+    ).write.mode("append").parquet(own)
     # A replayed batch may have appended copies; they share their position.
     return written.dropDuplicates(["partition", "offset"])
 
@@ -341,7 +353,7 @@ def agreement_from(spark: SparkSession, topic: str, folder: str) -> DataFrame:
     Batch side: the topic drained into an empty lake and cleaned with the
     count kept as text. Stream side: the cleaned serving rows of each post
     id's latest message. One row per (unique_id, column) whose values differ,
-    NULL equal to NULL; valid input gives no rows.
+    NULL equal to NULL.
     """
     empty_lake = spark.createDataFrame([], LAKE_OBJECT_SCHEMA)
     batch = drain_then_clean_from(spark, file_topic_stream(spark, topic), empty_lake, f"{folder}/batch", "raw")
@@ -366,3 +378,16 @@ def agreement_from(spark: SparkSession, topic: str, folder: str) -> DataFrame:
     )
     exploded = both.select("unique_id", F.inline(cells))
     return exploded.where(~F.col("batch_value").eqNullSafe(F.col("stream_value")))
+
+
+def batch_stream_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Compare both paths on all valid posts of the topic.
+
+    They read whole numbers that were sent as text differently: the batch path
+    takes the number, the stream path NULL. No other cell should ever be listed.
+    """
+    folder = run_folder(spark, "batch_stream_agreement")
+    messages = read_table(spark, root, "pin_messages")
+    checked = with_validation(messages, "value", messages.columns)
+    where_computed(checked, F.col("accepted")).select(*messages.columns).write.parquet(f"{folder}/topic")
+    return agreement_from(spark, f"{folder}/topic", folder)

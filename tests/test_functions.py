@@ -34,6 +34,12 @@ COUNT_VECTORS = [
     ("7.k", 7, None),
     ("12 k", None, None),
     ("１２k", None, None),
+    ("5k\u2028", None, None),
+    ("\u20285k", None, None),
+    ("5k\u0085", None, None),
+    ("\u00855k", None, None),
+    ("5\u2028k", None, None),
+    ("5k\n", None, 5000),
     ("User Info Error", None, None),
     ("", None, None),
     (None, None, None),

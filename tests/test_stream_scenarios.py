@@ -97,3 +97,36 @@ def test_rate_limited_backlog_runs_in_bounded_batches(spark, data_dir):
     topic_jobs.clean_to_serving_stream(unlimited, f"{folder}/all", f"{folder}/checkpoint-all", copies=False)
     limited_rows = sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/limited").collect()))
     assert limited_rows == sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/all").collect()))
+
+
+def test_keyed_streams_and_consumer_groups_go_on_where_they_ended(spark):
+    """A second call on the same state adds nothing; a third one counts what came since, late messages included."""
+    root, state = tempfile.mkdtemp(prefix="resumed-"), tempfile.mkdtemp(prefix="resumed-state-")
+    jobs = {
+        "latest": state_jobs.stream_latest_post_state,
+        "seen": state_jobs.stream_first_seen_posts,
+        "totals": state_jobs.stream_category_running_totals,
+        "group": topic_jobs.stream_restart_from_commits,
+    }
+    commits = [("serving-writer", 0, 1, dt.datetime(2026, 3, 2))]
+    spark.createDataFrame(commits, topic_jobs.COMMIT_SCHEMA).write.parquet(f"{root}/offset_commits.parquet")
+
+    def publish(messages):
+        spark.createDataFrame(messages, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/pin_messages.parquet")
+
+    def run():
+        rows = {name: job(spark, root, state=f"{state}/{name}").collect() for name, job in jobs.items()}
+        return (
+            sorted((r.unique_id, r.title) for r in rows["latest"]),
+            sorted((r.unique_id, r.messages) for r in rows["seen"]),
+            max(r.running_messages for r in rows["totals"]),
+            sorted(r.offset for r in rows["group"]),
+        )
+
+    publish([_message("A", "v1", 0), _message("B", "v1", 1), _message("A", "v2", 2)])
+    first = ([("A", "v2"), ("B", "v1")], [("A", 2), ("B", 1)], 3, [1, 2])
+    assert run() == first
+    assert run() == first
+    late = _message("B", "old", 3)
+    publish([(*late[:5], late[5] - dt.timedelta(days=2), late[6]), _message("A", "v3", 4)])
+    assert run() == ([("A", "v3"), ("B", "v1")], [("A", 3), ("B", 2)], 5, [1, 2, 3, 4])
