@@ -78,9 +78,8 @@ class _Conversation:
         recent = [t for t in self.past if since - t.before <= self.history]
         return system + [t for t in recent if t is not self.system]
 
-    def add(self, role: str, text: str, tokens: int) -> dict | None:
-        """Take the next turn; returns the window that it no longer fits in."""
-        written, start = _write(role, text)
+    def add(self, role: str, written: str, start: int, tokens: int) -> dict | None:
+        """Take the next turn as written; returns the window that it no longer fits in."""
         turn = _Turn(role, written, start, self.total, tokens)
         self.total += tokens
         full = None
@@ -130,20 +129,25 @@ def format_conversations(
     ``loss`` lists the texts to train on, in characters of ``text``. The
     windows of a conversation follow each other in one partition.
 
-    NULL roles and texts are empty. Turns with the same number are ordered by
-    role and text, and rows without a conversation id form one conversation.
+    No window has more than ``budget`` tokens, unless a single turn has.
+
+    NULL roles and texts are empty. Turns without a number come first, and those
+    with the same one are ordered by role and text. Rows without a conversation
+    id form one conversation. An empty table gives no windows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, now, made = load(path), None, []
         for batch in batches:
             rows = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
-            sizes = [len(ids) // 4 for ids in bpe.encode([text for *_, text in rows])]
-            for (conv_id, role, text), size in zip(rows, sizes):
+            written = [_write(role, text) for _, role, text in rows]
+            # Marks and escapes are counted too; no token spans the line's end between two turns.
+            sizes = [len(ids) // 4 for ids in bpe.encode([text for text, _ in written])]
+            for (conv_id, role, _), (text, start), size in zip(rows, written, sizes):
                 if now is None or now.conv_id != conv_id:
                     made += [now.close()] if now else []
                     now = _Conversation(conv_id, budget, history)
-                full = now.add(role, text, size + _MARKS)
+                full = now.add(role, text, start, size)
                 made += [full] if full else []
                 if len(made) >= _ROWS:
                     yield pa.RecordBatch.from_pylist(made, schema)
@@ -166,10 +170,6 @@ def format_conversations(
     return ordered.drop("turn").mapInArrow(run, WINDOW)
 
 
-#: Tokens that the marks and the role of a turn stand for.
-_MARKS = 5
-
-
 def read_back(windows: DataFrame) -> DataFrame:
     """One row per conversation, from its windows alone, in the order ``format_conversations`` leaves them.
 

@@ -24,10 +24,11 @@ def _freedom(licence: str, version: str = "") -> str:
 
 #: Stands for the owner's name, of up to 30 words, in a known sentence.
 OWNER = "<owner>"
+#: How a notice may begin; a choice between words stands in brackets, with bars.
+_IS = "(this project is|this software is|this work is|this program is|this code is|this library is|) (licensed|released|distributed) under (the|)"
 #: Known sentences by identifier, as the public licence texts and notices have them.
 SENTENCES = {
-    "mit-notice": "Released under the MIT License.",
-    "mit-notice-2": "Licensed under the MIT License.",
+    "mit-notice": f"{_IS} MIT License.",
     "mit-grant": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -43,7 +44,7 @@ SENTENCES = {
         "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
     ),
     "isc-grant": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "Permission to use, copy, modify, (and/or|and) distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "bsd-grant": (
@@ -70,11 +71,17 @@ SENTENCES = {
         f"The name of {OWNER} may not be used to endorse or promote products derived from this software without "
         "specific prior written permission."
     ),
-    "apache-notice": "Licensed under the Apache License, Version 2.0.",
+    "apache-notice": f"{_IS} (Apache License, Version 2.0|Apache License 2.0|Apache 2.0 License).",
+    "apache-title": "Apache License Version 2.0, January 2004",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-condition": "you may not use this file except in compliance with the License.",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2.",
+    "gpl3-notice": f"{_IS} GNU General Public License, (version 3|v3|v3.0).",
+    "gpl2-notice": f"{_IS} GNU General Public License, (version 2|v2|v2.0).",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     # What stands before the first stop of these notices names the program, so they are known from there on.
     "gpl3-freedom": _freedom("General Public License", "either version 3 of the License, or (at your option) any later version."),
     "gpl2-freedom": _freedom("General Public License", "either version 2 of the License, or (at your option) any later version."),
@@ -85,23 +92,36 @@ SENTENCES = {
     "agpl3-freedom": _freedom("Affero General Public License", "either version 3 of the License, or (at your option) any later version."),
     "gnu-warranty": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "by-nc-notice": "Licensed under CC BY-NC 4.0.",
-    "by-notice": "Licensed under CC BY 4.0.",
-    "by-sa-notice": "Licensed under CC BY-SA 4.0.",
+    "mpl2-title": "Mozilla Public License (Version|) 2.0",
+    "bsd3-notice": f"{_IS} BSD (3-Clause|3-Clause \"New\" or \"Revised\") License.",
+    "bsd2-notice": f"{_IS} BSD (2-Clause|2-Clause \"Simplified\") License.",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain.",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:"
+    ),
+    "boost-notice": f"{_IS} Boost Software License, Version 1.0.",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "by-nc-notice": f"{_IS} CC BY-NC 4.0.",
+    "by-notice": f"{_IS} CC BY 4.0.",
+    "by-sa-notice": f"{_IS} CC BY-SA 4.0.",
 }
 
 #: Licences (SPDX identifiers) and the sentences that state them, in order. The first rule that holds names a licence.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-2"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-2"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names-3"]),
+    ("BSD-3-Clause", ["bsd3-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-2-Clause", ["bsd2-notice"]),
     ("Apache-2.0", ["apache-grant", "apache-condition"]),
     ("Apache-2.0", ["apache-notice"]),
+    ("Apache-2.0", ["apache-title"]),
     ("GPL-3.0-or-later", ["gpl3-freedom", "gnu-warranty"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-2.0-or-later", ["gpl2-freedom", "gnu-warranty"]),
@@ -112,23 +132,55 @@ RULES = [
     ("LGPL-2.1-or-later", ["lgpl21-freedom", "gnu-warranty"]),
     ("AGPL-3.0-or-later", ["agpl3-freedom", "gnu-warranty"]),
     ("MPL-2.0", ["mpl2-notice"]),
+    # The full texts, without a notice that allows later versions.
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("Unlicense", ["unlicense-domain"]),
+    ("Zlib", ["zlib-warranty", "zlib-grant"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("BSL-1.0", ["boost-title"]),
     ("CC-BY-NC-4.0", ["by-nc-notice"]),
     ("CC-BY-4.0", ["by-notice"]),
     ("CC-BY-SA-4.0", ["by-sa-notice"]),
 ]
 
-#: Licences whose sentences another one's rule contains: the wider rule wins.
-_WIDER = {"BSD-2-Clause": "BSD-3-Clause"}
+# Source files name a licence in a line of its own.
+for _licence in dict.fromkeys(licence for licence, _ in RULES):
+    SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
+    RULES.append((_licence, [f"spdx-{_licence}"]))
+
 #: Where a known sentence may begin and end in a text in lower case: at a line's or sentence's first and last word.
 _BEGINS = r"(?:\A|\n|[.:;!?]\s)[^a-z0-9\n]{0,200}+"
 _ENDS = r"(?![a-z0-9])(?=[^a-z0-9\n]{0,200}?(?:[.:;!?]\s|\n|\z))"
 
 
+_GAP = "[^a-z0-9]++"
+
+
 def _pattern(sentence: str) -> str:
     """Matches the words of a sentence, whatever stops, line ends and comment signs stand between them."""
-    gap = "[^a-z0-9]++"
-    parts = (gap.join(re.findall("[a-z0-9]+", part.lower())) for part in sentence.split(OWNER))
-    return f"{gap}(?:[a-z0-9]++{gap}){{0,30}}?".join(parts)
+
+    def words(text: str) -> str:
+        return "".join(word + _GAP for word in re.findall("[a-z0-9]+", text.lower()))
+
+    def part(text: str) -> str:
+        if text == OWNER:
+            return f"(?:[a-z0-9]++{_GAP}){{0,30}}?"
+        return f"(?:{'|'.join(map(words, text[1:-1].split('|')))})" if "|" in text else words(text)
+
+    parts = re.split(rf"({re.escape(OWNER)}|\([^()]*\|[^()]*\))", sentence.rstrip(" .:;"))
+    made = "".join(map(part, parts))
+    # Nothing has to follow the last word.
+    return made.removesuffix(_GAP) if made.endswith(_GAP) else re.sub(re.escape(_GAP) + r"(?=[|)][^(]*$)", "", made)
+
+
+def _in_order(sentences: list[str]) -> str:
+    """Matches a list of identifiers that has these in this order, with others between them."""
+    return " " + " (?:.* )?".join(map(re.escape, sentences)) + " "
 
 
 def scan_licenses(
@@ -143,7 +195,8 @@ def scan_licenses(
     ``licenses`` lists the licences found, each once; ``sentences`` the known
     sentences in order of the text. A sentence may be wrapped over lines, and a
     line may hold a sentence after a line without a stop. Other than letters
-    a-z and digits, characters are ignored. NULL and empty texts have neither.
+    a-z and digits, characters are ignored, up to 200 in a row at either end of
+    a sentence. NULL and empty texts have neither.
     """
     known, rules = sentences or SENTENCES, rules or RULES
     patterns = {name: _pattern(text) for name, text in known.items()}
@@ -155,12 +208,13 @@ def scan_licenses(
     matches = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), anywhere, F.lit(1))
     found = docs.select(F.col(id_col).alias("doc_id"), F.transform(matches, name).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    held = [
-        F.when(line.rlike(" " + " (?:.* )?".join(re.escape(s) for s in order) + " "), F.lit(licence))
-        for licence, order in rules
-    ]
-    listed = found.withColumn("licenses", F.array_distinct(F.array_compact(F.array(*held))))
-    for narrow, wide in _WIDER.items():
-        without = F.array_remove("licenses", narrow)
-        listed = listed.withColumn("licenses", F.when(F.array_contains("licenses", wide), without).otherwise(F.col("licenses")))
-    return listed.select("doc_id", "licenses", "sentences")
+    # Sentences that a longer rule has used up, from the same first one on, state no shorter licence.
+    held = []
+    for licence, order in rules:
+        left = line
+        for other, longer in rules:
+            if other != licence and len(longer) > len(order) and longer[: len(order)] == order:
+                between = f"(?:(?!{re.escape(longer[0])} )\\S+ )*?"
+                left = F.regexp_replace(left, " " + f" {between}".join(map(re.escape, longer)) + "(?= )", " ")
+        held.append(F.when(left.rlike(_in_order(order)), F.lit(licence)))
+    return found.select("doc_id", F.array_distinct(F.array_compact(F.array(*held))).alias("licenses"), "sentences")

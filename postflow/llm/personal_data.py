@@ -2,18 +2,21 @@
 
 Patterns find addresses, IP numbers, payment cards and phone numbers that are
 written in full. The same number often comes back in another form that no
-strict pattern can accept. So every word with a digit or an at sign becomes a
+strict pattern can accept: without its plus sign, with other separators, or as
+its last digits only. So every number and every word with an at sign becomes a
 node of a random field over the labels none, email, ip, card and phone:
 
-* its own shape speaks for a label, with weights learned from the patterns' finds;
-* neighbouring words influence each other, as the parts of one number do;
-* words of a document that are equal, or end in the same seven digits, are
-  linked however far apart they are, each to the next one like it, so that a
-  number is labelled alike throughout the document.
-
-Loopy message passing settles the labels. Words that a pattern found keep their
-label; other words are added when the field is sure and they are linked to such
-a find.
+* its own shape speaks for a label;
+* nodes that follow each other closely influence each other;
+* nodes of a document that are equal, end in the same seven digits or name the
+  same mailbox are linked however far apart they are, each to the next one like
+  it, so that a number is labelled alike throughout the document.
+
+All weights are learned together, from texts whose finds are repeated in looser
+forms that keep their label, beside other numbers of the same looks that have
+none. Loopy message passing settles the labels of a document. What a pattern
+found keeps its label; other nodes are added when the field is sure and a chain
+of links leads to such a find.
 """
 
 from __future__ import annotations
@@ -36,8 +39,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile("[0-9@]")
-_WORD = re.compile(r"\S+")
+#: A word with an at sign, or digits with at most two separators between them.
+_NODE = re.compile(r"(?<!\S)[^\s@]*@\S*|[+(]*[0-9](?:[ ()./-]{0,2}[0-9])*")
 _SURE = 0.9
+#: Nodes with at most so many characters between them follow each other closely.
+_NEAR = 12
 
 
 def _digits(text: str) -> str:
@@ -75,11 +81,11 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-FEATURES = 14
+FEATURES = 13
 
 
 @dataclass
-class _Words:
+class _Nodes:
     """The nodes of one text and their links."""
 
     spans: list[tuple[int, int]]
@@ -89,38 +95,66 @@ class _Words:
     alike: list[tuple[int, int]]
 
 
-def _nodes(text: str, strict: list[tuple[int, int, int]]) -> _Words:
-    words = _Words([], [], [], [], [])
+def _nodes(text: str, strict: list[tuple[int, int, int]]) -> _Nodes:
+    nodes = _Nodes([], [], [], [], [])
     last: dict[str, int] = {}
     at = 0
-    for m in _WORD.finditer(text):
-        if not _ANY.search(m[0]):
-            continue
-        word = m[0].rstrip(".,;:!?\"'>").lstrip("\"'<")
+    for m in _NODE.finditer(text):
+        word = m[0].strip(".,;:!?\"'<>")
         if not word:
             continue
         start = m.start() + m[0].index(word)
-        end, i = start + len(word), len(words.spans)
+        end, i = start + len(word), len(nodes.spans)
         while at < len(strict) and strict[at][2] <= start:
             at += 1
         label = next((1 + kind for a, kind, b in strict[at : at + 4] if a < end and b > start), 0)
-        digits = _digits(word)
-        n, letters = len(digits), any(c.isalpha() for c in word)
-        near = bool(words.spans) and start - words.spans[-1][1] == 1
-        opened = near and text[words.spans[-1][0]] in "+("
-        words.features.append(
-            [1, "@" in word, letters, "=" in word, word[0] == "+", "(" in word, "-" in word, word.count(".") == 3]
-            + [n <= 4, 7 <= n <= 8, 9 <= n <= 11, 12 <= n <= 19 and not letters, 12 <= n <= 19 and _luhn(digits), opened]
+        digits, mail = _digits(word), "@" in word
+        n = 0 if mail else len(digits)
+        inner = text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()  # part of a name or code
+        nodes.features.append(
+            [1, mail, inner, word[0] == "+", "(" in word, "-" in word, not mail and word.count(".") == 3]
+            + [0 < n <= 6, 7 <= n <= 8, 9 <= n <= 11, 12 <= n <= 19, 12 <= n <= 19 and _luhn(digits), n > 19]
         )
-        words.spans.append((start, end))
-        words.labels.append(label)
-        if near:
-            words.beside.append((i - 1, i))
-        key = digits[-7:] if n >= 7 and not letters else word.lower()
+        if nodes.spans and start - nodes.spans[-1][1] <= _NEAR:
+            nodes.beside.append((i - 1, i))
+        nodes.spans.append((start, end))
+        nodes.labels.append(label)
+        key = word.lower().partition("@")[0] + "@" if mail else digits[-7:] if n >= 7 else word
         if key in last:
-            words.alike.append((last[key], i))
+            nodes.alike.append((last[key], i))
         last[key] = i
-    return words
+    return nodes
+
+
+def _looser(word: str, kind: int) -> list[str]:
+    """Other ways to write a find that no pattern accepts."""
+    if KINDS[kind] == "email":
+        name, _, domain = word.partition("@")
+        return [f"{name}@{domain.partition('.')[0]}", f"{name.upper()}@"]
+    digits = _digits(word)
+    if KINDS[kind] == "ip":
+        return [word.replace(".", "-")]
+    if KINDS[kind] == "card":
+        return ["/".join(digits[i : i + 4] for i in range(0, len(digits), 4)), digits[-8:]]
+    return [digits, "0" + digits[2:], f"{digits[-7:-4]}-{digits[-4:]}", f"0{digits[2:5]}/{digits[5:]}"]
+
+
+def _rewritten(text: str, most: int = 4) -> tuple[str, list[tuple[int, int, int]]]:
+    """``text`` with up to ``most`` finds repeated behind it in looser forms, and where which label belongs.
+
+    Beside each stands another number of the same form, its digits changed, which is nobody's.
+    """
+    strict = strict_spans(text)
+    labels = [*strict]
+    for turn, (start, kind, end) in enumerate(strict[:most]):
+        forms = _looser(text[start:end], kind)
+        form = forms[(start + turn) % len(forms)]
+        other = re.sub("[0-9]", lambda m: str((int(m[0]) * 3 + start + m.start()) % 10), form)
+        text += " and again "
+        labels.append((len(text), kind, len(text) + len(form)))
+        text += f"{form} while there are"
+        text += f" {other} more" if kind else " others"
+    return text, labels
 
 
 @dataclass
@@ -131,7 +165,7 @@ class SkipChain:
     beside: np.ndarray
     alike: np.ndarray
 
-    def marginals(self, words: _Words, turns: int = 12) -> np.ndarray:
+    def marginals(self, words: _Nodes, turns: int = 12) -> np.ndarray:
         """The probability of each label for each node, after loopy message passing."""
         own = np.array(words.features, dtype=float) @ self.shape
         known = np.array(words.labels)
@@ -153,42 +187,60 @@ class SkipChain:
         return belief / belief.sum(axis=1, keepdims=True)
 
 
-def _agreement(pairs: np.ndarray, labels: int) -> np.ndarray:
-    """How much more often than by chance two labels are linked, as a logarithm; unseen pairs count a little."""
-    counts = np.full((labels, labels), 0.5)
-    np.add.at(counts, (pairs[:, 0], pairs[:, 1]), 1)
-    share = counts / counts.sum()
-    return np.log(share / np.outer(share.sum(axis=1), share.sum(axis=0)))
+def _learned(x: np.ndarray, y: np.ndarray, beside: np.ndarray, alike: np.ndarray, turns: int = 400) -> SkipChain:
+    """Fit all potentials together: each label given its node's shape and the labels it is linked with."""
+    labels = 1 + len(KINDS)
+    truth = np.eye(labels)[y]
+    shape, near, far = np.zeros((FEATURES, labels)), np.zeros((labels, labels)), np.zeros((labels, labels))
+    before, after, linked = (np.zeros((len(x), labels)) for _ in range(3))
+    np.add.at(before, beside[:, 1], truth[beside[:, 0]])
+    np.add.at(after, beside[:, 0], truth[beside[:, 1]])
+    np.add.at(linked, alike[:, 1], truth[alike[:, 0]])
+    np.add.at(linked, alike[:, 0], truth[alike[:, 1]])
+    for _ in range(turns if len(x) else 0):
+        guess = x @ shape + before @ near + after @ near.T + linked @ far
+        guess = np.exp(guess - guess.max(axis=1, keepdims=True))
+        miss = (truth - guess / guess.sum(axis=1, keepdims=True)) / len(x)
+        shape += 2 * x.T @ miss - 1e-4 * shape
+        near += before.T @ miss + (after.T @ miss).T - 1e-4 * near
+        both = linked.T @ miss  # the order of a link's ends means nothing
+        far += both + both.T - 1e-4 * far
+    return SkipChain(shape, near, far)
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> SkipChain:
-    """Learn the field from the patterns' finds in at most ``sample`` texts with digits or at signs, chosen by hash."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    chosen = texts.orderBy(F.xxhash64("text"), "doc_id").limit(sample)
+    """Learn the field from at most ``sample`` different texts with digits or at signs, chosen by hash.
+
+    Texts are chosen by their hashes and ids alone; only the chosen ones are fetched.
+    """
+    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(-1)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.where(F.col("text").rlike("[0-9@]")).withColumn("hash", F.xxhash64("text"))
+    # One row per different text; no more than ``sample`` of them are sent to all tasks.
+    chosen = texts.groupBy("hash").agg(F.min("doc_id").alias("doc_id")).orderBy("hash").limit(sample)
+    fetched = texts.join(F.broadcast(chosen), ["hash", "doc_id"]).dropDuplicates(["hash"])
 
     def run(batch: list[str | None]) -> dict:
-        found = [_nodes(t, strict_spans(t)) for t in batch]
-        link = lambda w, pairs: [x for a, b in pairs for x in (w.labels[a], w.labels[b])]
+        found = []
+        for text in batch:
+            longer, labels = _rewritten(text)
+            found.append(_nodes(longer, sorted(labels)))
+        link = lambda pairs: [i for pair in pairs for i in pair]
         return {
-            "features": [[float(x) for row in w.features for x in row] for w in found],
-            "labels": [w.labels for w in found],
-            "beside": [link(w, w.beside) for w in found],
-            "alike": [link(w, w.alike) for w in found],
+            "features": [link(n.features) for n in found],
+            "labels": [n.labels for n in found],
+            "beside": [link(n.beside) for n in found],
+            "alike": [link(n.alike) for n in found],
         }
 
-    schema = "features array<double>, labels array<bigint>, beside array<bigint>, alike array<bigint>"
-    rows = map_texts(chosen, run, schema).collect()
-    joined = lambda name, kind: np.array([x for r in rows for x in r[name]], dtype=kind)
-    x, y = joined("features", float).reshape(-1, FEATURES), joined("labels", np.int64)
-    labels = 1 + len(KINDS)
-    weights = np.zeros((FEATURES, labels))
-    truth = np.eye(labels)[y]
-    for _ in range(300 if len(x) else 0):
-        guess = np.exp(x @ weights)
-        guess /= guess.sum(axis=1, keepdims=True)
-        weights += x.T @ (truth - guess) / len(x) - 1e-3 * weights
-    link = [_agreement(joined(name, np.int64).reshape(-1, 2), labels) for name in ("beside", "alike")]
-    return SkipChain(weights, *link)
+    rows = map_texts(fetched, run, "features array<float>, labels array<int>, beside array<int>, alike array<int>").collect()
+    begins = np.cumsum([0, *(len(r["labels"]) for r in rows)])
+
+    def pairs(name: str) -> np.ndarray:
+        return np.concatenate([np.empty((0, 2), int), *(np.array(r[name], int).reshape(-1, 2) + b for r, b in zip(rows, begins))])
+
+    x = np.array([v for r in rows for v in r["features"]], dtype=float).reshape(-1, FEATURES)
+    y = np.array([v for r in rows for v in r["labels"]], dtype=int)
+    return _learned(x, y, pairs("beside"), pairs("alike"))
 
 
 def all_spans(text: str | None, model: SkipChain) -> list[tuple[int, int, int, bool]]:
@@ -208,7 +260,7 @@ def all_spans(text: str | None, model: SkipChain) -> list[tuple[int, int, int, b
     return sorted(found)
 
 
-def _closed(words: _Words) -> list[tuple[int, int]]:
+def _closed(words: _Nodes) -> list[tuple[int, int]]:
     """Links between similar words of which at least one, or one they lead to, was found by a pattern."""
     root = list(range(len(words.labels)))
     for a, b in words.alike:  # links lead from each word to the next one like it

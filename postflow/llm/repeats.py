@@ -117,6 +117,37 @@ def differing_edges(
     return wrong
 
 
+def held_within(texts: list[bytes], edges: list[np.ndarray], keys: np.ndarray, window: int) -> np.ndarray:
+    """For the edges of all texts, whether a text with a smaller key has the same words.
+
+    ``keys`` has the key of each edge's text. Equal hashes propose; the words
+    at the source's place decide.
+    """
+    every = np.concatenate([np.empty(0, np.uint64), *edges])
+    # The first in order of hash and key is the source of its hash.
+    order = np.lexsort((keys, every))
+    ordered = every[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    least = np.repeat(keys[order][first], np.diff(np.r_[first, len(ordered)]))
+    repeated = np.zeros(len(every), dtype=bool)
+    repeated[order] = least < keys[order]
+    if not repeated.any():
+        return repeated
+    known = np.empty(len(first), dtype=[("edge", np.uint64), ("doc", np.int32), ("start", np.int32)])
+    known["edge"] = ordered[first]
+    known["doc"] = np.repeat(np.arange(len(edges)), [len(e) for e in edges])[order[first]]
+    known["start"] = np.concatenate([np.arange(len(e)) for e in edges])[order[first]]
+    words, begins = _Words(texts), 0
+    for i, own in enumerate(edges):
+        here = np.flatnonzero(repeated[begins : begins + len(own)])
+        stops = np.flatnonzero(np.diff(here) > 1)
+        for a, b in zip(here[np.r_[0, stops + 1]].tolist(), here[np.r_[stops, -1]].tolist()) if len(here) else ():
+            wrong = differing_edges(words[i][a : b + window], own[a : b + 1], words, known, window)
+            repeated[[begins + a + w for w in wrong]] = False
+        begins += len(own)
+    return repeated
+
+
 def _paths(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
     """(first word, end) of the maximal paths made of the given edges, by position; touching paths are one."""
     if not len(repeated):
@@ -257,13 +288,7 @@ def remove_repeats(
         edges = run_hashes([t or b"" for t in texts], window)
         every = np.concatenate([np.empty(0, np.uint64), *edges])
         keys = np.repeat(rows["key"].to_numpy(), [len(e) for e in edges])
-        # The first in order of hash and id holds the least id of its hash.
-        order = np.lexsort((keys, every))
-        ordered = every[order]
-        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
-        least = np.repeat(keys[order][first], np.diff(np.r_[first, len(ordered)]))
-        repeated = np.zeros(len(every), dtype=bool)
-        repeated[order] = least < keys[order]
+        repeated = held_within([t or b"" for t in texts], edges, keys, window)
         held, struck = ([np.empty(0, np.uint64)] for _ in range(2))
         for packed, wrong in zip(earlier["edges"].to_pylist(), earlier["refuted"].to_pylist()):
             (struck if wrong else held).append(_unpack(packed))
@@ -271,8 +296,9 @@ def remove_repeats(
         if len(struck) > 1:
             known = np.setdiff1d(known, np.concatenate(struck))
         if len(known):
-            at = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
-            repeated[order] |= known[at] == ordered
+            order = np.argsort(every)  # looked up in order, which is several times quicker
+            at = np.minimum(np.searchsorted(known, every[order]), len(known) - 1)
+            repeated[order] |= known[at] == every[order]
         made: dict[str, list] = {"n_words": [], "n_removed": [], "kept": [], "paths": []}
         flags = np.split(repeated, np.cumsum([len(e) for e in edges])[:-1]) if edges else []
         for text, flag in zip(texts, flags):

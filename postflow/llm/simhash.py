@@ -143,10 +143,7 @@ def near_duplicate_groups(
     component. An empty table gives an empty result.
     """
     marked = checkpointed(fingerprints(docs, id_col, text_col, shingle_words))
-    classes = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("head")).where("head IS NOT NULL"))
-    pairs = close_pairs(classes.select("bits"), max_bits)
-    heads = linked_components(pairs, "a", "b").withColumnsRenamed({"item": "bits", "component": "grp"})
-    grouped = classes.join(heads, "bits", "left").withColumn("grp", F.coalesce("grp", "bits"))
+    grouped = _grouped(marked, max_bits)
     least = grouped.groupBy("grp").agg(F.min("head").alias("component_id"))
     named = grouped.join(least, "grp").select("bits", "component_id")
     return marked.join(named, "bits", "left").select(
@@ -154,14 +151,31 @@ def near_duplicate_groups(
     )
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(bits, head, grp): the group of each fingerprint that a row with an id has, and the smallest such id."""
+    classes = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("head")).where("head IS NOT NULL"))
+    pairs = close_pairs(classes.select("bits"), max_bits)
+    heads = linked_components(pairs, "a", "b").withColumnsRenamed({"item": "bits", "component": "grp"})
+    return classes.join(heads, "bits", "left").withColumn("grp", F.coalesce("grp", "bits"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, one row per id.
+    """One row of ``docs`` for each group: one that has the group's smallest id.
 
-    Rows without an id cannot be named by a group and stay.
+    Rows that share an id but not a group are told apart by their fingerprints,
+    so neither text is lost. Rows without an id cannot be named and stay.
     """
-    groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, max_bits)
-    heads = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(heads, id_col, "left_semi").dropDuplicates([id_col])
+    named = docs.where(F.col(id_col).isNotNull())
+    marked = checkpointed(fingerprints(named, id_col, text_col, shingle_words))
+    first = _grouped(marked, max_bits).groupBy("grp").agg(F.min(F.struct("head", "bits")).alias("row"))
+    chosen = checkpointed(first.select(F.col("row.head").alias(id_col), F.col("row.bits").alias("_bits_")))
+    kept = named.join(chosen.select(id_col).distinct(), id_col, "left_semi")
+    repeated = checkpointed(marked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias(id_col)))
+    if not repeated.isEmpty():
+        again = kept.join(repeated, id_col, "left_semi").withColumn("_text_", F.xxhash64(F.col(text_col).cast("string")))
+        bits = fingerprints(again, "_text_", text_col, shingle_words).distinct().toDF("_text_", "_bits_")
+        told = again.join(bits, "_text_").join(chosen, [id_col, "_bits_"], "left_semi").dropDuplicates([id_col, "_bits_"])
+        kept = kept.join(repeated, id_col, "left_anti").unionByName(told.select(*docs.columns))
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -177,11 +178,15 @@ def test_sketches_estimate_containment(docs, empty):
     assert sketches.fingerprint_documents(empty).collect() == []
 
 
+#: The known sentences, with the first of the words to choose from.
+KNOWN = {name: re.sub(r"\(([^()|]*)\|[^()]*\)", r"\1", text) for name, text in licenses.SENTENCES.items()}
+
+
 def test_licenses(spark, empty):
-    mit = [licenses.SENTENCES[s] for s in ("mit-grant", "mit-condition", "mit-warranty")]
+    mit = [KNOWN[s] for s in ("mit-grant", "mit-condition", "mit-warranty")]
     wrapped = " ".join(mit).replace(" of ", "\nof ")
     texts = ["Some line without a stop\nReleased under the MIT license.", wrapped, mit[2] + " " + mit[0], "", None]
-    texts.append(" ".join(licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")))
+    texts.append(" ".join(KNOWN[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")))
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, licenses string")
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(rows).collect()}
     assert got == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["BSD-3-Clause"]}
@@ -196,7 +201,7 @@ def _licenses(spark, texts: list[str]) -> list[list[str]]:
 
 def test_every_license_rule_holds_for_its_own_sentences(spark):
     for between in (" ", "\n\n"):
-        texts = [between.join(licenses.SENTENCES[s] for s in order) for _, order in licenses.RULES]
+        texts = [between.join(KNOWN[s] for s in order) for _, order in licenses.RULES]
         assert _licenses(spark, texts) == [[licence] for licence, _ in licenses.RULES]
 
 
@@ -205,7 +210,7 @@ def test_wrapped_licenses_in_comments_after_a_copyright_line(spark):
     for licence, order in licenses.RULES:
         lines = ["Copyright (c) 2020 J. Doe"]  # made up
         for name in order:
-            lines += [*textwrap.wrap(licenses.SENTENCES[name], 60), ""]
+            lines += [*textwrap.wrap(KNOWN[name], 60), ""]
         for sign in (" * ", "# ", "// ", ""):
             for first in (lines[:1], [*lines[:1], ""], ["Some title", *lines[:1]]):
                 texts.append("\n".join(sign + line for line in first + lines[1:]))
@@ -213,8 +218,25 @@ def test_wrapped_licenses_in_comments_after_a_copyright_line(spark):
     assert _licenses(spark, texts) == want
 
 
+def test_repeats_within_a_range_are_compared_word_by_word():
+    """Forced equal hashes for different words, and true repeats beside them."""
+    texts = [b"a b c d e", b"p q r s t", b"x a b c d"]
+    edges = [np.array(e, dtype=np.uint64) for e in ([1, 2, 3], [1, 2, 3], [9, 1, 2])]
+    keys = np.repeat([5, 6, 7], 3)
+    assert repeats.held_within(texts, edges, keys, 3).tolist() == [False] * 7 + [True, True]
+
+
+@pytest.mark.parametrize("repeat", [1, 2])
+def test_documents_that_share_an_id_are_both_kept(spark, repeat):
+    rows = [(5, "one text about rivers and hills"), (5, "quite another story of ships at sea"), (7, "one text about rivers and hills"), (None, "no id")]
+    docs = spark.createDataFrame(rows * repeat, "doc_id bigint, text string")
+    kept = sorted(tuple(r) for r in simhash.drop_near_duplicates(docs.where("doc_id IS NOT NULL")).collect())
+    assert kept == sorted(rows[:2])
+    assert simhash.drop_near_duplicates(docs).count() == 2 + repeat
+
+
 def test_licenses_of_named_owners_and_programs(spark):
-    bsd = [licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    bsd = [KNOWN[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     owners = ["the copyright holder", "Example Corp", "Example, Inc.", "the University of\n * Examples"]  # made up
     texts = [" ".join(bsd).replace(licenses.OWNER, owner) for owner in owners] + [" ".join(bsd[:3])]
     assert _licenses(spark, texts) == [["BSD-3-Clause"]] * len(owners) + [["BSD-2-Clause"]]
@@ -240,6 +262,55 @@ def test_licenses_of_named_owners_and_programs(spark):
     assert _licenses(spark, texts) == [[x] for x in want]
 
 
+def test_license_notices_in_other_words(spark):
+    want = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": ["Apache-2.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0-only"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone": ["Unlicense"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "The museum is licensed under the city's rules.": [],
+    }
+    assert dict(zip(want, _licenses(spark, list(want)))) == want
+    bsd = [KNOWN[s].replace(licenses.OWNER, "Example Corp") for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    two, three = " ".join(bsd[:3]), " ".join(bsd)
+    assert _licenses(spark, [f"{two}\n\n{three}", f"{three}\n\n{two}"]) == [["BSD-3-Clause", "BSD-2-Clause"]] * 2
+
+
+#: Texts with a find, the same in a looser form, and a number that is nobody's. All are made up.
+REPEATED = [
+    ("Call +1 555 010 4477 before noon. If nobody answers, {} is the same line; order {} is not.", "phone", "5550104477", "5550198231"),
+    ("Call +49 30 901 820 11 today, or {} from the city, and quote {} there.", "phone", "030/90182011", "030/77182654"),
+    ("Pay with 4111 1111 1111 1111 now. The card {} was charged for item {} twice.", "card", "4111/1111/1111/1111", "4929/5010/2201/7743"),
+    ("Write to jo.doe@example.com soon. The mailbox {} is full since {} o'clock.", "email", "jo.doe@example", "12"),
+]
+
+
+@pytest.mark.parametrize("text, kind, again, other", REPEATED)
+def test_a_find_is_also_found_in_another_form(spark, data_dir, text, kind, again, other):
+    model = _personal_model(spark, data_dir)
+    text = text.format(again, other)
+    added = [(text[a:b], personal_data.KINDS[k]) for a, k, b, strict in personal_data.all_spans(text, model) if not strict]
+    assert added == [(again, kind)]
+    # Without links nothing is added, nor where the full form is missing.
+    unlinked = personal_data.SkipChain(model.shape, model.beside, 0 * model.alike)
+    assert all(strict for *_, strict in personal_data.all_spans(text, unlinked))
+    assert personal_data.all_spans(f"only {again} and {other}", model) == []
+
+
+_MODELS: list = []
+
+
+def _personal_model(spark, data_dir):
+    if not _MODELS:
+        _MODELS.append(personal_data.train(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")))
+    return _MODELS[0]
+
+
 def test_personal_data_is_labelled_alike(spark, docs, empty):
     phone = "+1 (555) 555-0142"  # made up, as all numbers here
     texts = [f"call {phone} or {i} mail a.b{i}@example.com from 10.0.0.{i} now" for i in range(50)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tokenizers import Tokenizer
+
 from postflow.llm import chat, packing, vectors
 
 
@@ -46,3 +48,15 @@ def test_windows_hold_each_turn_once(spark):
     back = {r["conv_id"]: r for r in chat.read_back(windows).collect()}
     assert {c: r["n_turns"] for c, r in back.items()} == {1: 40, 2: 2, None: 1}
     assert back[2]["loss_chars"] == len(turns[-2][3])
+
+
+def test_windows_keep_to_their_budget(spark):
+    """Many short turns, escapes and one turn that is too large by itself; tokens counted by the library."""
+    turns = [(1, i, ("user", "assistant")[i % 2], f"ok <|{i}") for i in range(600)] + [(1, 600, "user", "word " * 900)]
+    rows = spark.createDataFrame([*turns, (2, None, "user", "no number")], "conv_id bigint, turn int, role string, text string")
+    windows = chat.format_conversations(rows, packing.default_path(), budget=400, history=100).collect()
+    count = Tokenizer.from_file(packing.default_path())
+    sizes = [(len(count.encode(w["text"], add_special_tokens=False).ids), w["n_turns"]) for w in windows]
+    assert all(size <= 400 or n == 1 for size, n in sizes) and sum(size > 400 for size, _ in sizes) == 1
+    assert sum(n for _, n in sizes) == len(turns) + 1
+    assert chat.format_conversations(rows.limit(0), packing.default_path()).collect() == []
