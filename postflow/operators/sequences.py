@@ -88,3 +88,18 @@ def change_versions(
     return out.withColumn("version", version.cast("bigint")).drop(
         "_content", "_chunk", "_prev", "_pos", "_inner_new", "_inner_running", "_first_new", "_before"
     )
+
+
+def running_sum(df: DataFrame, key: str, order: str, value: Column, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including each one.
+
+    ``order`` must be unique within a key, and ``chunk`` non-decreasing along it.
+    """
+    base = df.withColumn("_value", value).withColumn("_chunk", chunk)
+    here = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumn("_here", F.sum("_value").over(here))
+    sums = base.groupBy(key, "_chunk").agg(F.sum("_value").alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(key, "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    joined = local.join(carry, [key, "_chunk"])
+    return joined.withColumn(out, F.col("_before") + F.col("_here")).drop("_value", "_chunk", "_here", "_before")

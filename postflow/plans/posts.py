@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import split_tags, url_host, word_set
 from postflow.operators.components import connected_components
+from postflow.operators.quantiles import exact_medians
 from postflow.operators.rows import preview_rows
 from postflow.operators.similarity import similar_groups, similar_pairs
 from postflow.plans.lake import CLEANED_LAKE_SCHEMA, clean_lake_from
@@ -113,6 +114,11 @@ def approx_follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10
     )
 
 
+def exact_follower_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median follower count per category, with the number of posts it is taken from."""
+    return exact_medians(cleaned_posts(spark, root), "category", "follower_count").withColumnRenamed("rows", "posts")
+
+
 def near_duplicate_descriptions(
     spark: SparkSession, root: str, min_words: int = 10, min_jaccard: float = 0.9
 ) -> DataFrame:
