@@ -152,6 +152,10 @@ RULES = [
 for _licence in dict.fromkeys(licence for licence, _ in RULES):
     SENTENCES[f"spdx-{_licence}"] = f"SPDX-License-Identifier: {_licence}"
     RULES.append((_licence, [f"spdx-{_licence}"]))
+    if _licence.endswith("-only"):  # older lines leave this word out
+        _older = _licence.removesuffix("-only")
+        SENTENCES[f"spdx-{_older}"] = f"SPDX-License-Identifier: {_older}"
+        RULES.append((_licence, [f"spdx-{_older}"]))
 
 #: Where a known sentence may begin and end in a text in lower case: at a line's or sentence's first and last word.
 _BEGINS = r"(?:\A|\n|[.:;!?]\s)[^a-z0-9\n]{0,200}+"
@@ -178,6 +182,20 @@ def _pattern(sentence: str) -> str:
     return made.removesuffix(_GAP) if made.endswith(_GAP) else re.sub(re.escape(_GAP) + r"(?=[|)][^(]*$)", "", made)
 
 
+_TAG = "spdx-license-identifier:"
+
+
+def _one_licence_a_line(text: F.Column) -> F.Column:
+    """Lower-case text in which each licence of an SPDX expression has a line of its own.
+
+    Exceptions (``with``) are left out, and a plus sign is written as ``-or-later``.
+    """
+    single = F.regexp_replace(text, rf"({_TAG}|(?!\A)\G)([^\n]*?)[ \t)]+(?:and|or)[ \t(]+", f"$1$2\n{_TAG} ")
+    plain = F.regexp_replace(single, rf"({_TAG}[^\n]*?) with [a-z0-9.-]+", "$1")
+    later = F.regexp_replace(plain, rf"({_TAG}[ \t(]*[a-z0-9.-]+)\+", "$1-or-later")
+    return F.when(text.contains(_TAG), later).otherwise(text)
+
+
 def _in_order(sentences: list[str]) -> str:
     """Matches a list of identifiers that has these in this order, with others between them."""
     return " " + " (?:.* )?".join(map(re.escape, sentences)) + " "
@@ -196,7 +214,8 @@ def scan_licenses(
     sentences in order of the text. A sentence may be wrapped over lines, and a
     line may hold a sentence after a line without a stop. Other than letters
     a-z and digits, characters are ignored, up to 200 in a row at either end of
-    a sentence. NULL and empty texts have neither.
+    a sentence. An SPDX line states every licence of its expression. NULL and
+    empty texts have neither.
     """
     known, rules = sentences or SENTENCES, rules or RULES
     patterns = {name: _pattern(text) for name, text in known.items()}
@@ -205,7 +224,8 @@ def scan_licenses(
     def name(found: F.Column) -> F.Column:
         return F.coalesce(*[F.when(found.rlike(f"\\A{p}\\z"), F.lit(name)) for name, p in patterns.items()])
 
-    matches = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), anywhere, F.lit(1))
+    text = _one_licence_a_line(F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+    matches = F.regexp_extract_all(text, anywhere, F.lit(1))
     found = docs.select(F.col(id_col).alias("doc_id"), F.transform(matches, name).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     # Sentences that a longer rule has used up, from the same first one on, state no shorter licence.

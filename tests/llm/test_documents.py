@@ -281,6 +281,20 @@ def test_license_notices_in_other_words(spark):
     assert _licenses(spark, [f"{two}\n\n{three}", f"{three}\n\n{two}"]) == [["BSD-3-Clause", "BSD-2-Clause"]] * 2
 
 
+def test_licenses_of_spdx_expressions(spark):
+    want = {
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nx = 1": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": ["GPL-2.0-only"],
+        "// SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "SPDX-License-Identifier: MIT AND (Zlib OR ISC)": ["MIT", "ISC", "Zlib"],
+        "SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1-only"],
+        "SPDX-License-Identifier: MIT\nor Zlib and more": ["MIT"],
+        "SPDX-License-Identifier: Unheard-Of-1.0": [],
+        "Choose this or that and go with MIT": [],
+    }
+    assert dict(zip(want, _licenses(spark, list(want)))) == want
+
+
 #: Texts with a find, the same in a looser form, and a number that is nobody's. All are made up.
 REPEATED = [
     ("Call +1 555 010 4477 before noon. If nobody answers, {} is the same line; order {} is not.", "phone", "5550104477", "5550198231"),
