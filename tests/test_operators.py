@@ -148,6 +148,39 @@ def test_similar_pairs_against_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_similar_sets_always_share_a_part(spark):
+    """Made-up sets at and around the threshold, of sizes on both sides of a level; none may be missed."""
+    import itertools
+    import random
+
+    rng = random.Random(11)
+    sets = {}
+    for n in (10, 11, 18, 19, 20, 21, 40, 95):
+        for t in range(6):
+            base = [f"b{n}-{t}-{i}" for i in range(n)]
+            for c in range(4):
+                cut = rng.randint(0, n // 10)
+                sets[f"{n}-{t}-{c}"] = base[cut:] + [f"x{n}-{t}-{c}-{i}" for i in range(rng.randint(0, n // 10))]
+    like = lambda a, b: len(set(a) & set(b)) / len(set(a) | set(b))
+    want = {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if like(sets[a], sets[b]) >= 0.9}
+    df = spark.createDataFrame(list(sets.items()), "key string, words array<string>")
+    got = [(r.key_a, r.key_b) for r in similar_pairs(df, "key", "words", 0.9).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_unlike_sets_of_a_small_vocabulary_rarely_meet(spark):
+    """Texts drawn from few words (made up) share many words by chance; their number of meetings must stay small."""
+    import random
+
+    from postflow.operators.similarity import with_parts, word_hashes
+
+    rng = random.Random(3)
+    rows = [(i, rng.sample([f"w{k}" for k in range(160)], 30)) for i in range(6000)]
+    sets = spark.createDataFrame(rows, "set_id long, words array<string>").withColumn("words", word_hashes(F.col("words")))
+    met = with_parts(sets, 0.9).groupBy("level", "mark").count()
+    assert met.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 600
+
+
 def test_hot_split_join_equals_plain_join(spark):
     from postflow.operators.skew import hot_keys, hot_split_join
 
