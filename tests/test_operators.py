@@ -181,6 +181,15 @@ def test_unlike_sets_of_a_small_vocabulary_rarely_meet(spark):
     assert met.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 600
 
 
+def test_similar_pairs_are_not_shuffled(spark):
+    """Once found, pairs are returned where they were found: nothing is exchanged above the join."""
+    docs = spark.createDataFrame([("a", ["x", "y"]), ("b", ["y", "x"])], "key string, words array<string>")
+    pairs = similar_pairs(docs, "key", "words", 0.9)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1.0)]
+
+
 def test_hot_split_join_equals_plain_join(spark):
     from postflow.operators.skew import hot_keys, hot_split_join
 
