@@ -114,18 +114,31 @@ def file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def write_file_topic(messages: DataFrame, path: str, offsets_per_file: int, files: int | None = None) -> None:
+def write_file_topic(
+    messages: DataFrame, path: str, offsets_per_file: int, files: int | None = None, shares: int | None = None
+) -> None:
     """Lay a topic dump out as Parquet files of at most ``offsets_per_file`` messages each.
 
     A file stream over the folder with ``maxFilesPerTrigger`` then admits a
     bounded number of offsets per micro-batch, the file counterpart of
-    Kafka's ``maxOffsetsPerTrigger``.
+    Kafka's ``maxOffsetsPerTrigger``. With ``shares``, runs of offsets are dealt
+    out to that many folders (``share_path``), one for each of several streams.
     """
     n = files or int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        messages.repartitionByRange(n, "partition", "offset")
-        .sortWithinPartitions("partition", "offset")
+    order = ["partition", "offset"]
+    if shares:
+        run = F.floor(F.col("offset") / offsets_per_file)
+        messages = messages.withColumn("share", F.pmod(F.xxhash64("partition", run), F.lit(shares)))
+        order = ["share", *order]
+    writer = (
+        messages.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", str(offsets_per_file))
-        .parquet(path)
     )
+    (writer.partitionBy("share") if shares else writer).parquet(path)
+
+
+def share_path(path: str, share: int) -> str:
+    """The files of one share of a topic written with ``shares``; a glob, as a share may have none."""
+    return f"{path}/share={{{share}}}"

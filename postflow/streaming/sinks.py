@@ -111,6 +111,16 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
 
 
+def run_all_available(queries: Sequence[StreamingQuery]) -> None:
+    """``run_available`` for queries that run at the same time; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            run_available(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def finite(writer, checkpoint: str, name: str | None = None):
     """Configure a stream writer to process everything available now, with a durable checkpoint."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)

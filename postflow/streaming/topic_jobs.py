@@ -12,9 +12,13 @@ offset), which no message is ever too late for.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.encode import indented_json, indented_variant_object
 from postflow.functions.payload import parse_payload
@@ -28,9 +32,16 @@ from postflow.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, LAKE_OBJECT_SCHEM
 from postflow.session import run_folder
 from postflow.sources.lake import object_key_for
 from postflow.sources.tables import read_table, table_path
-from postflow.sources.topic import distinct_messages, file_topic_stream, resume_filter, resume_points, write_file_topic
+from postflow.sources.topic import (
+    distinct_messages,
+    file_topic_stream,
+    resume_filter,
+    resume_points,
+    share_path,
+    write_file_topic,
+)
 from postflow.sources.jdbc import append as jdbc_append
-from postflow.streaming.sinks import epoch_writer, finite, read_epochs, run_available
+from postflow.streaming.sinks import epoch_writer, finite, read_epochs, run_all_available, run_available
 
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
@@ -109,13 +120,13 @@ def stream_topic_source(spark: SparkSession, root: str, state: str | None = None
 # ---- cleaning to the serving table ------------------------------------------
 
 
-def clean_to_serving_stream(
+def start_clean_to_serving(
     stream: DataFrame,
     table: str,
     checkpoint: str,
     jdbc: dict[str, str] | None = None,
     copies: bool = True,
-) -> None:
+) -> StreamingQuery:
     """Decode and clean each distinct message and append it once to the serving table.
 
     With ``jdbc`` (``url``, ``dbtable`` and connection properties) every
@@ -134,11 +145,28 @@ def clean_to_serving_stream(
         writer = rows.writeStream.foreachBatch(append_batch)
     else:
         writer = rows.writeStream.format("parquet").option("path", table)
-    run_available(finite(writer, checkpoint).start())
+    return finite(writer, checkpoint).start()
+
+
+def clean_to_serving_stream(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    jdbc: dict[str, str] | None = None,
+    copies: bool = True,
+) -> None:
+    """``start_clean_to_serving``, waiting until everything available is in the serving table."""
+    run_available(start_clean_to_serving(stream, table, checkpoint, jdbc, copies))
 
 
 def read_serving(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SERVING_ROW_SCHEMA).parquet(table)
+    """The serving table (empty when its stream found nothing to write)."""
+    try:
+        return spark.read.schema(SERVING_ROW_SCHEMA).parquet(table)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SERVING_ROW_SCHEMA)
 
 
 def stream_clean_to_serving(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -148,18 +176,35 @@ def stream_clean_to_serving(spark: SparkSession, root: str, state: str | None =
     return read_serving(spark, f"{folder}/serving")
 
 
-def stream_backlog_rate_limited(spark: SparkSession, root: str, max_offsets_per_batch: int = 10_000) -> DataFrame:
-    """First start of the cleaning stream on a full topic, at most ``max_offsets_per_batch`` per micro-batch."""
+def stream_backlog_rate_limited(
+    spark: SparkSession, root: str, max_offsets_per_batch: int = 10_000, consumers: int = 4
+) -> DataFrame:
+    """First start of the cleaning stream on a full topic, at most ``max_offsets_per_batch`` per micro-batch.
+
+    Planning, committing and checkpointing a small micro-batch take longer than
+    cleaning it. So ``consumers`` streams share the topic, each with its own
+    checkpoint and its own part of the serving table, and do so at the same time.
+    """
     folder = run_folder(spark, "stream_backlog_rate_limited")
     per_file = max(1, min(max_offsets_per_batch, 1000))
     # The replayed topic holds each message once, like a Kafka log, so the
     # bounded micro-batches need no event-time de-duplication and cannot drop
     # a message because the batches are not in time order.
     topic = distinct_messages(read_table(spark, root, "pin_messages"))
-    write_file_topic(topic, f"{folder}/topic", per_file)
-    stream = file_topic_stream(spark, f"{folder}/topic", max_files_per_trigger=max(1, max_offsets_per_batch // per_file))
-    clean_to_serving_stream(stream, f"{folder}/serving", f"{folder}/checkpoint", copies=False)
-    return read_serving(spark, f"{folder}/serving")
+    write_file_topic(topic, f"{folder}/topic", per_file, shares=consumers)
+    files = max(1, max_offsets_per_batch // per_file)
+    run_all_available(
+        [
+            start_clean_to_serving(
+                file_topic_stream(spark, share_path(f"{folder}/topic", i), max_files_per_trigger=files),
+                f"{folder}/serving-{i}",
+                f"{folder}/checkpoint-{i}",
+                copies=False,
+            )
+            for i in range(consumers)
+        ]
+    )
+    return reduce(DataFrame.unionByName, [read_serving(spark, f"{folder}/serving-{i}") for i in range(consumers)])
 
 
 def stream_fan_out_lake_and_serving(spark: SparkSession, root: str) -> DataFrame:

@@ -99,6 +99,28 @@ def test_rate_limited_backlog_runs_in_bounded_batches(spark, data_dir):
     assert limited_rows == sorted(map(repr, topic_jobs.read_serving(spark, f"{folder}/all").collect()))
 
 
+def test_backlog_is_shared_by_bounded_streams_that_run_together(spark, data_dir, monkeypatch):
+    started, wait = [], topic_jobs.run_all_available
+    monkeypatch.setattr(topic_jobs, "run_all_available", lambda queries: (started.extend(queries), wait(queries)))
+    root = f"{data_dir}/sf0.01"
+    rows = topic_jobs.stream_backlog_rate_limited(spark, root, max_offsets_per_batch=300, consumers=3).collect()
+    read = [[p.numInputRows for p in query.recentProgress if p.numInputRows] for query in started]
+    messages = spark.read.parquet(f"{root}/pin_messages.parquet").select("partition", "offset").distinct().collect()
+    assert sorted((r.partition, r.offset) for r in rows) == sorted(map(tuple, messages))
+    assert len(read) == 3 and sum(map(sum, read)) == len(messages)
+    assert all(0 < max(batches) <= 300 and sum(batches) < len(messages) * 2 / 3 for batches in read)
+
+
+def test_backlog_smaller_than_its_streams(spark):
+    """One message for four streams, and none at all."""
+    for messages in ([_message("A", "only", 0)], []):
+        root = tempfile.mkdtemp(prefix="small-backlog-")
+        spark.createDataFrame(messages, ENVELOPE_SCHEMA).write.parquet(f"{root}/pin_messages.parquet")
+        served = topic_jobs.stream_backlog_rate_limited(spark, root)
+        assert served.schema.fieldNames() == topic_jobs.SERVING_ROW_SCHEMA.fieldNames()
+        assert [r.title for r in served.collect()] == ["only"] * len(messages)
+
+
 def test_keyed_streams_and_consumer_groups_go_on_where_they_ended(spark):
     """A second call on the same state adds nothing; a third one counts what came since, late messages included."""
     root, state = tempfile.mkdtemp(prefix="resumed-"), tempfile.mkdtemp(prefix="resumed-state-")
