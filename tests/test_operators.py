@@ -190,6 +190,14 @@ def test_similar_pairs_are_not_shuffled(spark):
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1.0)]
 
 
+def test_similar_pairs_intersect_words_once_per_check(spark):
+    """Intersecting is the costly step: once to check a pair, once more only for a pair that is returned."""
+    docs = spark.createDataFrame([("a", list("abcdefghi")), ("b", list("abcdefghij"))], "key string, words array<string>")
+    pairs = similar_pairs(docs, "key", "words", 0.9)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("array_intersect") == 2
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 0.9)]  # exactly at the limit
+
+
 def test_hot_split_join_equals_plain_join(spark):
     from postflow.operators.skew import hot_keys, hot_split_join
 
