@@ -238,7 +238,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
-RESUMED_SCHEMA = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in ("partition", "offset", "timestamp", "value")])
+RESUMED_SCHEMA = T.StructType([ENVELOPE_SCHEMA[f] for f in ("partition", "offset", "timestamp", "value")])
 
 
 def stream_restart_from_commits(
