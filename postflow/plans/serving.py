@@ -17,15 +17,16 @@ from postflow.sources.topic import decode_messages
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
 
 
-def serving_rows_from(messages: DataFrame) -> DataFrame:
+def serving_rows_from(messages: DataFrame, timed: bool = False) -> DataFrame:
     """The stream's cleaning as a DataFrame function: one serving row per distinct message.
 
     Works on batch and streaming DataFrames alike (de-duplicate a stream
     before calling it). Placeholders become NULL, the count stays text and
-    ``partition``/``offset`` are kept so readers can drop replays.
+    ``partition``/``offset`` are kept so readers can drop replays. With
+    ``timed`` the message's ``timestamp`` is kept too.
     """
     decoded = decode_messages(messages, keep=("partition", "offset", "timestamp"))
-    return clean_posts(decoded, "raw", keep=("partition", "offset"))
+    return clean_posts(decoded, "raw", keep=("partition", "offset", *["timestamp"] * timed))
 
 
 def query_serving_titles(spark: SparkSession, root: str) -> DataFrame:

@@ -67,6 +67,7 @@ SERVING_ROW_SCHEMA = T.StructType(
         ],
     ]
 )
+TIMED_ROW_SCHEMA = T.StructType([*SERVING_ROW_SCHEMA.fields, ENVELOPE_SCHEMA["timestamp"]])
 LANDED_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])
 
 
@@ -126,6 +127,7 @@ def start_clean_to_serving(
     checkpoint: str,
     jdbc: dict[str, str] | None = None,
     copies: bool = True,
+    timed: bool = False,
 ) -> StreamingQuery:
     """Decode and clean each distinct message and append it once to the serving table.
 
@@ -133,8 +135,9 @@ def start_clean_to_serving(
     micro-batch is appended over JDBC in batches; that sink is at least once,
     so rows keep partition and offset for readers to drop replays. Without it
     the table is a Parquet folder written by Spark's exactly-once file sink.
+    With ``timed`` each row also keeps the timestamp of its message.
     """
-    rows = serving_rows_from(deduplicated(stream, copies))
+    rows = serving_rows_from(deduplicated(stream, copies), timed)
     if jdbc:
         options = dict(jdbc)
         url, dbtable = options.pop("url"), options.pop("dbtable")
@@ -154,19 +157,21 @@ def clean_to_serving_stream(
     checkpoint: str,
     jdbc: dict[str, str] | None = None,
     copies: bool = True,
+    timed: bool = False,
 ) -> None:
     """``start_clean_to_serving``, waiting until everything available is in the serving table."""
-    run_available(start_clean_to_serving(stream, table, checkpoint, jdbc, copies))
+    run_available(start_clean_to_serving(stream, table, checkpoint, jdbc, copies, timed))
 
 
-def read_serving(spark: SparkSession, table: str) -> DataFrame:
-    """The serving table (empty when its stream found nothing to write)."""
+def read_serving(spark: SparkSession, table: str, timed: bool = False) -> DataFrame:
+    """The serving table (empty when its stream found nothing to write), with timestamps if written ``timed``."""
+    schema = TIMED_ROW_SCHEMA if timed else SERVING_ROW_SCHEMA
     try:
-        return spark.read.schema(SERVING_ROW_SCHEMA).parquet(table)
+        return spark.read.schema(schema).parquet(table)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], SERVING_ROW_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
 def stream_clean_to_serving(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -402,11 +407,12 @@ def agreement_from(spark: SparkSession, topic: str, folder: str) -> DataFrame:
     """
     empty_lake = spark.createDataFrame([], LAKE_OBJECT_SCHEMA)
     batch = drain_then_clean_from(spark, file_topic_stream(spark, topic), empty_lake, f"{folder}/batch", "raw")
-    clean_to_serving_stream(file_topic_stream(spark, topic), f"{folder}/serving", f"{folder}/checkpoint-serving")
-    served = read_serving(spark, f"{folder}/serving")
-    times = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic).select("partition", "offset", "timestamp").distinct()
-    timed = served.join(times, ["partition", "offset"]).where(F.col("unique_id").isNotNull())
-    stream = latest_by_key(timed, ["unique_id"], list(MESSAGE_ORDER)).drop(*MESSAGE_ORDER)
+    clean_to_serving_stream(
+        file_topic_stream(spark, topic), f"{folder}/serving", f"{folder}/checkpoint-serving", timed=True
+    )
+    # Rows without a post id or a position belong to no message that can be compared.
+    served = read_serving(spark, f"{folder}/serving", timed=True).dropna(subset=["unique_id", "partition", "offset"])
+    stream = latest_by_key(served, ["unique_id"], list(MESSAGE_ORDER)).drop(*MESSAGE_ORDER)
     columns = [c for c in SERVING_ROW_SCHEMA.fieldNames() if c not in ("partition", "offset", "unique_id")]
     b = batch.select("unique_id", *[F.col(c).cast("string").alias(f"b_{c}") for c in columns])
     s = stream.select("unique_id", *[F.col(c).cast("string").alias(f"s_{c}") for c in columns])

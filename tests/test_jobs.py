@@ -321,6 +321,22 @@ def test_agreement_check_reports_a_difference(spark):
     assert [tuple(r) for r in found] == [("u1", "index_id", "8", None)]
 
 
+def test_agreement_check_takes_times_from_the_served_rows(spark):
+    """Made-up posts: redelivered copies, an older version at a later offset, and a message without an offset."""
+    folder = tempfile.mkdtemp(prefix="agreement-")
+    rows = []
+    for offset, minute, uid, index in [(0, 9, "late", "1"), (1, 5, "late", 2), (1, 5, "late", 2), (2, 7, "tie", 3), (3, 7, "tie", "4"), (None, 8, "lost", 5)]:
+        post = dict.fromkeys(POST_FIELDS, "x") | {"unique_id": uid, "index": index, "downloaded": 1}
+        rows.append((None, json.dumps(post).encode(), "posts_raw", 0, offset, dt.datetime(2026, 3, 2, 12, minute), 0))
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{folder}/topic")
+    found = topic_jobs.agreement_from(spark, f"{folder}/topic", folder)
+    assert not [f for f in found.inputFiles() if f"{folder}/topic/" in f]
+    got = {tuple(r) for r in found.collect()}
+    assert {r for r in got if r[0] != "lost"} == {("late", "index_id", "1", None), ("tie", "index_id", "4", None)}
+    # The stream side does not count a message without a position, so all cells of its post differ.
+    assert {r[1:] for r in got if r[0] == "lost"} >= {("index_id", "5", None), ("title", "x", None)}
+
+
 def test_deep_pages_hold_the_same_rows(spark, data_dir, monkeypatch):
     page = lambda: sorted(source.page_source_rows(spark, f"{data_dir}/sf0.01", position=150, count=40).collect())
     shallow = page()
