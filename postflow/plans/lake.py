@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from postflow.functions.payload import DIGITS, decode_fields, field, is_integer_
 from postflow.operators.clean import clean_posts
 from postflow.operators.rows import where_computed
 from postflow.schema import INT_FIELDS
-from postflow.sources.lake import current_versions, post_documents, stray_objects, with_parsed_body
+from postflow.sources.lake import VERSION_ORDER, current_versions, post_documents, stray_objects, with_parsed_body
 from postflow.sources.tables import read_table
 
 
@@ -32,9 +34,11 @@ def document_fields(v: Column) -> dict[str, Column]:
     return fields
 
 
-def clean_lake_from(objects: DataFrame, count_mode: str = "exact") -> DataFrame:
+def clean_lake_from(
+    objects: DataFrame, count_mode: str = "exact", order: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
     """One cleaned post per current post document of the lake, keyed by object_key."""
-    docs = post_documents(current_versions(objects))
+    docs = post_documents(current_versions(objects, order=order))
     decoded = docs.select("object_key", *[c.alias(n) for n, c in document_fields(F.col("doc")).items()])
     return clean_posts(decoded, count_mode, keep=("object_key",))
 

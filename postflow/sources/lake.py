@@ -10,6 +10,7 @@ JSON object; anything else is a stray object.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from postflow.operators.latest import latest_by_key
 from postflow.operators.rows import where_computed
 from postflow.schema import LAKE_KEY_PREFIX, LAKE_KEY_SUFFIX
 
+#: What makes a version of an object newer than another.
+VERSION_ORDER = ("last_modified", "version_id")
+
 
 def is_post_key(object_key: Column) -> Column:
     return object_key.startswith(LAKE_KEY_PREFIX) & object_key.endswith(LAKE_KEY_SUFFIX)
@@ -29,9 +33,11 @@ def object_key_for(unique_id: Column) -> Column:
     return F.concat(F.lit(LAKE_KEY_PREFIX), unique_id, F.lit(LAKE_KEY_SUFFIX))
 
 
-def current_versions(objects: DataFrame, count_as: str | None = None) -> DataFrame:
-    """The version a reader sees for every object key (latest last_modified, then greatest version_id)."""
-    return latest_by_key(objects, ["object_key"], ["last_modified", "version_id"], count_as=count_as)
+def current_versions(
+    objects: DataFrame, count_as: str | None = None, order: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
+    """The version a reader sees for every object key: the greatest by ``order``, last_modified first by default."""
+    return latest_by_key(objects, ["object_key"], order, count_as=count_as)
 
 
 def with_parsed_body(objects: DataFrame) -> DataFrame:

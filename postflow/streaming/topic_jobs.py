@@ -362,18 +362,23 @@ def land_valid_stream(stream: DataFrame, landed: str, quarantine: str, checkpoin
     run_available(finite(checked.writeStream.foreachBatch(write), checkpoint).start())
 
 
-def landed_as_lake_objects(spark: SparkSession, landed: str, landed_at: F.Column) -> DataFrame:
-    """Landed documents as lake versions: the latest message per key, all newer than ``landed_at``'s lake."""
-    versions = read_epochs(spark, landed, LANDED_VERSION_SCHEMA).drop("epoch")
-    current = latest_by_key(versions, ["object_key"], list(MESSAGE_ORDER))
-    return current.select(
+#: Landed documents are newer than the whole lake, and among themselves follow their messages.
+EXTENDED_LAKE_ORDER = ("landed", "last_modified", "partition", "offset", "version_id")
+
+
+def landed_as_lake_objects(spark: SparkSession, landed: str) -> DataFrame:
+    """Every landed document as a lake version, with the columns that ``EXTENDED_LAKE_ORDER`` needs."""
+    return read_epochs(spark, landed, LANDED_VERSION_SCHEMA).select(
         F.concat_ws("-", F.lit("landed"), F.col("partition").cast("string"), F.col("offset").cast("string")).alias(
             "version_id"
         ),
         "object_key",
-        landed_at.alias("last_modified"),
+        F.col("timestamp").alias("last_modified"),
         F.octet_length("body").cast("bigint").alias("size_bytes"),
         "body",
+        F.lit(True).alias("landed"),
+        "partition",
+        "offset",
     )
 
 
@@ -382,11 +387,9 @@ def drain_then_clean_from(
 ) -> DataFrame:
     """Land everything the topic holds now, then clean the lake extended by the landed documents."""
     land_valid_stream(stream, f"{folder}/landed", f"{folder}/quarantine", f"{folder}/checkpoint")
-    newest = lake_objects.agg(F.max("last_modified").alias("m")).first()["m"]
-    landed_at = F.greatest(F.current_timestamp(), F.lit(newest) + F.expr("INTERVAL 1 SECOND")) if newest else F.current_timestamp()
-    landed = landed_as_lake_objects(spark, f"{folder}/landed", landed_at)
-    extended = lake_objects.select(*[f.name for f in LAKE_OBJECT_SCHEMA.fields]).unionByName(landed)
-    return clean_lake_from(extended, count_mode)
+    existing = lake_objects.select(*LAKE_OBJECT_SCHEMA.fieldNames(), F.lit(False).alias("landed"))
+    extended = existing.unionByName(landed_as_lake_objects(spark, f"{folder}/landed"), allowMissingColumns=True)
+    return clean_lake_from(extended, count_mode, EXTENDED_LAKE_ORDER)
 
 
 def drain_then_clean(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postflow.operators import rows as rows_module
 from postflow.operators.similarity import similar_groups
 from postflow.plans import api, daily, lake, posts, source, topic
-from postflow.schema import ENVELOPE_SCHEMA, POST_FIELDS
+from postflow.schema import ENVELOPE_SCHEMA, LAKE_OBJECT_SCHEMA, POST_FIELDS
 from postflow.streaming import topic_jobs
 from postflow.functions.payload import decode_post, parse_payload
 
@@ -308,6 +308,29 @@ def test_drain_then_clean_rerun_changes_nothing(spark, data_dir):
     assert set(untouched) <= set(got)
 
 
+def test_drain_reads_the_lake_once_and_landed_posts_win(spark):
+    """A made-up lake with a version dated far ahead, an unreadable document and an object that is no post."""
+    folder = tempfile.mkdtemp(prefix="drain-")
+    post = lambda uid, title: json.dumps(dict.fromkeys(POST_FIELDS, "x") | {"unique_id": uid, "title": title, "index": 1, "downloaded": 1})
+    at = dt.datetime(2026, 3, 2, 12)
+    sent = [("a", "first", 0), ("a", "second", 1), ("a", "second", 1), ("new", "new", 2), ("bad", "repaired", 3)]
+    topic_rows = [(None, post(u, t).encode(), "posts_raw", 0, o, at + dt.timedelta(minutes=o), 0) for u, t, o in sent]
+    spark.createDataFrame([*topic_rows, (None, None, "posts_raw", 0, 4, at, 0)], ENVELOPE_SCHEMA).write.parquet(f"{folder}/topic")
+    kept = [("a", post("a", "ahead"), 2999), ("b", post("b", "old"), 2024), ("b", post("b", "kept"), 2025), ("bad", "{", 2025), ("worse", "{", 2025)]
+    versions = [(f"v{i}", f"events/event-{u}.json", at.replace(year=y), 1, body) for i, (u, body, y) in enumerate(kept)]
+    versions.append(("v9", "notes.txt", at, 1, post("n", "stray")))
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda t: read.add(1) or t, "timestamp")
+    objects = spark.createDataFrame(versions, LAKE_OBJECT_SCHEMA).withColumn("last_modified", counted("last_modified"))
+
+    stream = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/topic")
+    cleaned = topic_jobs.drain_then_clean_from(spark, stream, objects, f"{folder}/drain").collect()
+    assert {(r.object_key, r.title) for r in cleaned} == {
+        (f"events/event-{u}.json", t) for u, t in [("a", "second"), ("b", "kept"), ("new", "new"), ("bad", "repaired")]
+    }
+    assert len(cleaned) == 4 and read.value <= len(versions)
+
+
 def test_agreement_check_reports_a_difference(spark):
     """A made-up post whose index is sent as text: the lake reads it as a number, the stream does not."""
     folder = tempfile.mkdtemp(prefix="agreement-")
