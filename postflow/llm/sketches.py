fingerprint_edits: hash each word of a text directly

Symptom: most of the CPU time of fingerprinting documents went into looking up words in a table of remembered hashes.
Evidence: over 0.51 GB of documents the query took 461 CPU seconds per GB, 407 of them in Python. In a profile, half of a fingerprint's time was that lookup: 10,000 documents hold over 400,000 different words, more than the table kept, so it missed often and was emptied again and again.
Fix: each word is hashed where it stands, and no table is kept. The fingerprints are the same.
Effect: at 0.6 GB of input CPU 752 -> 604 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4481 -> 2906 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 473 -> 416 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,20 +17,19 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from postflow.llm.texts import WordHashes, add_columns, map_texts
+from postflow.llm.texts import add_columns, map_texts, word_runs
 
 #: One shingle in so many is kept.
 SCALE = 4
 SHINGLE_WORDS = 3
 _HEAD = 16
-_words = WordHashes()
 
 
 def sketch(text: str | None, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> str:
     """The fingerprint of a text; NULL counts as empty. A text of fewer words is one shingle."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.lower().split()
-    hashes = _words.runs(words, min(shingle_words, max(1, len(words))))
+    hashes = word_runs(words, min(shingle_words, max(1, len(words))))
     kept = np.unique((hashes[hashes < np.uint64((1 << 64) // scale)] >> np.uint64(30)).astype(">u4"))
     return f"{xxhash.xxh64_intdigest(raw):016x}{kept.tobytes().hex()}"
 

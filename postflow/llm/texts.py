@@ -69,30 +69,21 @@ def add_columns(rows: DataFrame, inputs: list[str], run: Callable[..., dict], sc
     return rows.mapInArrow(batches, StructType([*rows.schema.fields, *added.fields]))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to ``limit`` of them."""
-
-    def __init__(self, limit: int = 300_000) -> None:
-        super().__init__()
-        self._limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self._limit:
-            self.clear()
-        made = self[word] = xxhash.xxh64_intdigest(word)
-        return made
-
-    def runs(self, words: list[bytes], length: int) -> np.ndarray:
-        """The hash of every run of ``length`` consecutive words, by its first word."""
-        if len(words) < length:
-            return np.empty(0, dtype=np.uint64)
-        each = np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
-        n = len(words) - length + 1
-        made = np.zeros(n, dtype=np.uint64)
-        for i in range(length):
-            made = made * _ODD + each[i : i + n]
-        made ^= made >> np.uint64(31)
-        return made * _ODD
+def word_runs(words: list[bytes], length: int) -> np.ndarray:
+    """The 64-bit hash of every run of ``length`` consecutive words, by its first word.
+
+    Each word is hashed where it stands: looking it up among remembered hashes
+    takes longer, as texts hold too many different words.
+    """
+    if len(words) < length:
+        return np.empty(0, dtype=np.uint64)
+    each = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    n = len(words) - length + 1
+    made = np.zeros(n, dtype=np.uint64)
+    for i in range(length):
+        made = made * _ODD + each[i : i + n]
+    made ^= made >> np.uint64(31)
+    return made * _ODD
 
 
 #: The lowest 0 to 8 bytes of a number.

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -165,6 +166,31 @@ def test_word_bpe_equals_the_library(docs, empty):
     assert word_bpe.encode_texts(empty, path).collect() == []
 
 
+def _plain_sketch(text):
+    """The fingerprint in plain integers: shingles of three words, one in four kept."""
+    raw, odd, top = (text or "").encode(), 0x9E3779B97F4A7C15, 1 << 64
+    words = [xxhash.xxh64_intdigest(w) for w in raw.lower().split()]
+    length, kept = min(3, max(1, len(words))), set()
+    for at in range(len(words) - length + 1):
+        made = 0
+        for word in words[at : at + length]:
+            made = (made * odd + word) % top
+        made = (made ^ made >> 31) * odd % top
+        kept |= {made >> 30 & 0xFFFFFFFF} if made < top // 4 else set()
+    return f"{xxhash.xxh64_intdigest(raw):016x}" + "".join(f"{k:08x}" for k in sorted(kept))
+
+
+def test_sketches_are_exact_and_keep_no_words():
+    many = " ".join(f"Word{i}" for i in range(50_000))
+    for text in (None, "", " \n", "One", "one TWO", "a b c a b c a b c", "\u00c9t\u00e9 \u00e9t\u00e9\x0b\x1c x \u00a0 y", many[:5000]):
+        assert sketches.sketch(text) == _plain_sketch(text)
+    tracemalloc.start()
+    sketches.sketch(many)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_sketches_estimate_containment(docs, empty):
     draw = random.Random(3)
     words = [f"w{draw.randrange(10**6)}" for _ in range(8000)]
